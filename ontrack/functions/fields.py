@@ -100,18 +100,12 @@ def materialize(df, columns: list[Column]):
 def with_fields(df, line_col: str = "line"):
     """Add the raw field array, the field count and the open-quote flag.
 
-    A null line is treated like an empty one: one empty field.
+    A null line is treated like an empty one: one empty field. The split runs
+    once per line; the count is read off the materialized array.
     """
     line = F.coalesce(F.col(line_col), F.lit(""))
-    parts = split_fields(line)
-    return materialize(
-        df,
-        [
-            parts.alias(FIELDS_COL),
-            F.size(parts).alias(N_FIELDS_COL),
-            has_open_quote(line).alias(OPEN_QUOTE_COL),
-        ],
-    )
+    split = materialize(df, [split_fields(line).alias(FIELDS_COL), has_open_quote(line).alias(OPEN_QUOTE_COL)])
+    return split.withColumn(N_FIELDS_COL, F.size(FIELDS_COL))
 
 
 def field(index: int) -> Column:

@@ -28,9 +28,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it has fewer input splits than cores.
+
+    Parsing a line costs far more than moving it, so a small table stored in
+    a few large row groups is worth one round-robin shuffle. A large table
+    already has many more splits than cores and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Delivered lines: one row per physical line of a delivered file."""
-    return spark.read.parquet(path).select(*LINE_COLUMNS)
+    return spread(spark.read.parquet(path).select(*LINE_COLUMNS))
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
