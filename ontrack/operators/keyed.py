@@ -50,6 +50,29 @@ def table_rows(lines: DataFrame) -> DataFrame:
     )
 
 
+def classified_rows(lines: DataFrame) -> DataFrame:
+    """Every line parsed once: its refusal reason (null when loadable) and its table row.
+
+    Lets a load write its quarantine and its table rows from one parse.
+    """
+    from ontrack.operators.cleaning import unloadable_reason
+
+    parsed = parse_lines(lines)
+    return parsed.select(
+        "line_id", unloadable_reason().alias("reason"), *promoted_cells(), "landed_at", "file_name", "line_no"
+    )
+
+
+def refused(classified: DataFrame) -> DataFrame:
+    """The quarantine rows of classified lines: line_id, file_name, line_no, reason."""
+    return classified.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "reason")
+
+
+def accepted(classified: DataFrame) -> DataFrame:
+    """The table rows of classified lines, as ``table_rows`` gives them."""
+    return classified.where(F.col("reason").isNull()).drop("reason")
+
+
 def latest_per_key(rows: DataFrame, key: str = "row_key", order: Column | None = None,
                    count_as: str | None = None) -> DataFrame:
     """One row per key: the row with the greatest ``order`` (last in input order)."""

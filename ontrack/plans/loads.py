@@ -13,11 +13,21 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontrack.operators.cleaning import unloadable_lines
-from ontrack.operators.keyed import INPUT_ORDER, latest_per_key, merge_rows, table_diff, table_rows
+from ontrack.operators.keyed import (
+    INPUT_ORDER,
+    accepted,
+    classified_rows,
+    latest_per_key,
+    merge_rows,
+    refused,
+    table_diff,
+    table_rows,
+)
 from ontrack.operators.ordering import with_global_row_number
 from ontrack.plans.workspace import fresh_dir
 from ontrack.sources import flight_table as ft
@@ -77,12 +87,14 @@ def upsert_table(spark: SparkSession, lines: DataFrame, table_root: str,
     The merged table becomes current in one commit; a second run with the
     same lines yields the same table.
     """
-    unloadable_lines(lines).write.mode("errorifexists").parquet(quarantine_path)
+    classified = classified_rows(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    refused(classified).write.mode("errorifexists").parquet(quarantine_path)
     current = ft.read_table(spark, table_root)
-    latest = latest_per_key(table_rows(lines))
+    latest = latest_per_key(accepted(classified))
     updates = latest.withColumn("written_at", F.col("landed_at").cast("timestamp_ntz"))
     merged = merge_rows(current, updates)
     ft.replace_table(spark, merged, table_root)
+    classified.unpersist()
     return ft.read_table(spark, table_root)
 
 
@@ -127,11 +139,12 @@ def resume_load(spark: SparkSession, lines: DataFrame, load_log: DataFrame, tabl
     """
     todo = pending(lines, load_log).select("landing_id", "apply_order")
     todo_lines = lines.join(todo.select("landing_id"), "landing_id", "left_semi")
-    unloadable_lines(todo_lines).write.mode("errorifexists").parquet(rejected_path)
+    classified = classified_rows(todo_lines).persist(StorageLevel.MEMORY_AND_DISK)
+    refused(classified).write.mode("errorifexists").parquet(rejected_path)
     started = dt.datetime.now()
     try:
         current = ft.read_table(spark, table_root)
-        latest = latest_per_key(table_rows(todo_lines))
+        latest = latest_per_key(accepted(classified))
         updates = latest.withColumn("written_at", F.col("landed_at").cast("timestamp_ntz"))
         ft.replace_table(spark, merge_rows(current, updates), table_root)
         outcome = "applied"

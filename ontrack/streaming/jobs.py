@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 
 from ontrack.functions import fields as fl
 from ontrack.operators import aggregates as agg
-from ontrack.operators.cleaning import eligible, flights, malformed_reason, report_rules, unloadable_lines
-from ontrack.operators.keyed import INPUT_ORDER, latest_per_key, merge_rows, table_rows
+from ontrack.operators.cleaning import eligible, flights, malformed_reason, report_rules
+from ontrack.operators.keyed import INPUT_ORDER, accepted, classified_rows, latest_per_key, merge_rows, refused
 from ontrack.sources import flight_table as ft
 
 LINE_SCHEMA = T.StructType([
@@ -109,13 +109,13 @@ def flight_table_stream(lines: DataFrame, table_root: str, quarantine_path: str,
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        _write_batch(unloadable_lines(batch), quarantine_path, batch_id)
-        latest = latest_per_key(table_rows(batch))
+        classified = classified_rows(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        _write_batch(refused(classified), quarantine_path, batch_id)
+        latest = latest_per_key(accepted(classified))
         updates = latest.withColumn("written_at", F.col("landed_at").cast("timestamp_ntz"))
         current = ft.read_table(spark, table_root)
         ft.replace_table(spark, merge_rows(current, updates), table_root)
-        batch.unpersist()
+        classified.unpersist()
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _run(writer, once)
