@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ontrack.plans.workspace import checkpoint_root
+from ontrack.workspace import checkpoint_root
 
 MAX_ROUNDS = 200
 

@@ -21,7 +21,7 @@ from ontrack.operators.cleaning import (
     quarantine_malformed,
 )
 from ontrack.operators.keyed import input_order
-from ontrack.plans.workspace import fresh_dir
+from ontrack.workspace import fresh_dir
 from ontrack.sources.tables import (
     LINES_TABLE,
     LOAD_LOG_TABLE,

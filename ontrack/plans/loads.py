@@ -29,7 +29,7 @@ from ontrack.operators.keyed import (
     table_rows,
 )
 from ontrack.operators.ordering import with_global_row_number
-from ontrack.plans.workspace import fresh_dir
+from ontrack.workspace import fresh_dir
 from ontrack.sources import flight_table as ft
 from ontrack.sources.tables import (
     FLIGHT_CELLS_TABLE,

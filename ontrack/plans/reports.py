@@ -17,7 +17,7 @@ from ontrack.operators import aggregates as agg
 from ontrack.operators.cleaning import eligible, flights, read_flight_csv, report_rules, typed_flights
 from ontrack.operators.cleaning import eligible_flights as eligible_flight_rows
 from ontrack.operators.keyed import latest_per_key, table_rows
-from ontrack.plans.workspace import fresh_dir
+from ontrack.workspace import fresh_dir
 from ontrack.sources.reports import write_report
 from ontrack.sources.tables import LINES_TABLE, read_lines, table_path
 
@@ -282,3 +282,27 @@ def typed_flight_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_csv_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-formed delivered lines as the 56 named fields of the layout."""
     return read_flight_csv(lines_of(spark, data_dir))
+
+
+def running_month_vector(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Per carrier and month, the carrier's ceiling-mean vector filled up to that month."""
+    return agg.running_month_vector(monthly_means(lines_of(spark, data_dir), year), "ceil_mean")
+
+
+def report_text_lines(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR,
+                      output: str | None = None) -> DataFrame:
+    """Write the CSV report with the text sink and read back what it wrote.
+
+    Returns one row per written line: its shard folder, its position in the
+    shard's file and the ``carrier<TAB>text`` value.
+    """
+    from pyspark.sql import functions as F
+
+    path = output or fresh_dir(spark, "report-text")
+    write_report(csv_report(lines_of(spark, data_dir), year), path)
+    # Each shard is one small file read by one task, so ids follow file order.
+    written = spark.read.text(path).select(
+        "shard", F.col("value"), F.monotonically_increasing_id().alias("_pos"), F.input_file_name().alias("_f")
+    )
+    by_shard = Window.partitionBy("shard").orderBy("_f", "_pos")
+    return written.select("shard", F.row_number().over(by_shard).alias("line_no"), "value")

@@ -15,7 +15,7 @@ from ontrack.functions import fields as fl
 from ontrack.functions.keys import KEY_RANGE_SPLITS, key_part, key_range, row_key
 from ontrack.operators import aggregates as agg
 from ontrack.operators.cleaning import flights, parse_lines
-from ontrack.plans.workspace import fresh_dir
+from ontrack.workspace import fresh_dir
 from ontrack.sources import flight_table as ft
 from ontrack.sources.reports import write_report
 from ontrack.sources.tables import FLIGHT_CELLS_TABLE, read_flight_cells, table_path
@@ -180,3 +180,8 @@ def stored_key_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month read back out of each row key's third piece."""
     cells = cells_of(spark, data_dir)
     return cells.select("row_key", fl.integer_value(key_part(F.col("row_key"), 2)).alias("key_month"))
+
+
+def single_month_vector(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Per carrier and month, a vector holding only that month's rounded mean, through the table."""
+    return agg.single_month_vector(table_monthly_means(cells_of(spark, data_dir), year), "rounded")

@@ -141,3 +141,27 @@ def test_latest_per_key_is_idempotent(spark):
     once = latest_per_key(rows)
     twice = latest_per_key(once)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.select(*once.columns).collect()))
+
+
+def test_vector_invariants(spark, data_root):
+    from ontrack.plans import table_reports as tr
+
+    folder = f"{data_root}/sf0.001"
+    full = {r.carrier: r.vector for r in reports.carrier_year_vector(spark, folder).collect()}
+    running = reports.running_month_vector(spark, folder).collect()
+    last = {}
+    for r in sorted(running, key=lambda r: r.month):
+        last[r.carrier] = r.vector
+    assert last == full
+    singles = tr.single_month_vector(spark, folder).collect()
+    rounded = {(r.carrier, r.month): r.rounded for r in tr.monthly_mean_from_table(spark, folder).collect()}
+    for r in singles:
+        assert sum(r.vector) == rounded[(r.carrier, r.month)]
+        assert [k + 1 for k, x in enumerate(r.vector) if x != 0] in ([], [r.month])
+
+
+def test_report_sink_writes_report_lines_in_order(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    written = [tuple(r) for r in reports.report_text_lines(spark, folder).orderBy("shard", "line_no").collect()]
+    report = reports.csv_report(reports.lines_of(spark, folder)).orderBy("shard", "line_no").collect()
+    assert written == [(r.shard, r.line_no, f"{r.carrier}\t{r.text}") for r in report]
