@@ -43,6 +43,9 @@ def assert_same_rows(spark_df, data_dir: str, sql: str) -> None:
     got_df = spark_df.select(*cols)
     got = [tuple(r) for r in got_df.collect()]
     assert len(got) == len(expected), f"{len(got)} rows from Spark, {len(expected)} expected"
-    key = lambda row: tuple(("n", None) if v is None else _norm(v) for v in row)
+
+    def key(row):
+        return tuple(("n", None) if v is None else _norm(v) for v in row)
+
     for g, e in zip(sorted(got, key=key), sorted(expected, key=key)):
         assert all(_close(a, b) for a, b in zip(g, e)), f"{g} != {e}"

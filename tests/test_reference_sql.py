@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same_rows
-from ontrack.plans import reports, reports_sql
+from ontrack.plans import audits, feed_sql, loads, reports, reports_sql, table_reports
 
 CASES = {
     "monthly_mean": (reports.monthly_mean, reports_sql.MONTHLY_MEAN_SQL),
@@ -35,9 +35,6 @@ def test_matches_reference_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(job(spark, data_dir), data_dir, sql)
 
-
-from ontrack.plans import audits, feed_sql, loads, table_reports  # noqa: E402
-
 FEED_CASES = {
     "check_loadable_lines": (loads.check_loadable_lines, feed_sql.CHECK_LOADABLE_LINES_SQL),
     "quarantine_malformed_lines": (audits.quarantine_malformed_lines, feed_sql.QUARANTINE_MALFORMED_LINES_SQL),
