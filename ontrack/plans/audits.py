@@ -8,6 +8,8 @@ delivery-sized keys.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,9 @@ from ontrack.sources.tables import (
 )
 
 
+log = logging.getLogger(__name__)
+
+
 def _lines(spark, data_dir):
     return read_lines(spark, table_path(data_dir, LINES_TABLE))
 
@@ -88,6 +93,14 @@ def validate_landed_files(spark: SparkSession, data_dir: str, fail_on_problem: b
     return result
 
 
+def alert_on_problems(result: DataFrame) -> int:
+    """Log an alert for every delivery whose status is not ok; returns how many there are."""
+    problems = result.where(F.col("status") != "ok").groupBy("status").count().collect()
+    for row in problems:
+        log.warning("manifest check: %d deliveries %s", row["count"], row["status"])
+    return sum(row["count"] for row in problems)
+
+
 def quarantine_malformed_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write lines the monthly report cannot parse, with the first reason, as their own table."""
     path = output or fresh_dir(spark, "quarantine")

@@ -198,6 +198,10 @@ def load_flight_table(spark: SparkSession, data_dir: str, table_root: str | None
     if ft.current_snapshot(spark, root) is None:
         import_flat_table(spark, _cells(spark, data_dir), root)
     outcome = load_table(spark, _lines(spark, data_dir), root)
+    if not outcome.applied:
+        refused_path = f"{root}/refused/{_run_id()}"
+        outcome.rejected.write.mode("errorifexists").parquet(refused_path)
+        log.warning("refused lines written to %s", refused_path)
     return outcome.table.select(*TABLE_OUTPUT)
 
 
