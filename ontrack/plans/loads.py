@@ -62,14 +62,19 @@ def import_flat_table(spark: SparkSession, cells: DataFrame, table_root: str) ->
     return ft.read_table(spark, table_root)
 
 
-def load_table(spark: SparkSession, lines: DataFrame, table_root: str) -> LoadOutcome:
+def load_table(spark: SparkSession, lines: DataFrame, table_root: str,
+               refused_path: str | None = None) -> LoadOutcome:
     """Replace the table with the latest row per key of ``lines``, or refuse the load.
 
     Every line is checked before the table is touched; if any is blank,
     short or ends in an open quote, the current table stays and the refused
-    lines are returned.
+    lines are returned. With ``refused_path`` the check writes the refused
+    lines there in the same pass.
     """
     rejected = unloadable_lines(lines)
+    if refused_path is not None:
+        rejected.write.mode("errorifexists").parquet(refused_path)
+        rejected = spark.read.parquet(refused_path)
     if not rejected.isEmpty():
         log.warning("load refused: delivered lines cannot be loaded; table left unchanged")
         return LoadOutcome(False, ft.read_table(spark, table_root), rejected)
@@ -197,10 +202,9 @@ def load_flight_table(spark: SparkSession, data_dir: str, table_root: str | None
     root = table_root or fresh_dir(spark, "flight-table")
     if ft.current_snapshot(spark, root) is None:
         import_flat_table(spark, _cells(spark, data_dir), root)
-    outcome = load_table(spark, _lines(spark, data_dir), root)
+    refused_path = f"{root}/refused/{_run_id()}"
+    outcome = load_table(spark, _lines(spark, data_dir), root, refused_path)
     if not outcome.applied:
-        refused_path = f"{root}/refused/{_run_id()}"
-        outcome.rejected.write.mode("errorifexists").parquet(refused_path)
         log.warning("refused lines written to %s", refused_path)
     return outcome.table.select(*TABLE_OUTPUT)
 
