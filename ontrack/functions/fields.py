@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field: runs of characters that are neither comma nor quote, or quoted
-# segments (which may hold commas). Possessive quantifiers keep the match
-# linear and free of deep recursion even for fields thousands of characters
-# long.
-FIELD_PATTERN = r'(?:^|,)((?:[^,"]++|"[^"]*+")*+)'
+# A comma and the field after it: runs of characters that are neither comma
+# nor quote, or quoted segments (which may hold commas). The line is matched
+# with a comma put in front, so every match is at least one character long
+# and an empty first field is not skipped. Possessive quantifiers keep the
+# match linear and free of deep recursion even for fields thousands of
+# characters long.
+FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+")*+)'
 # A quoted segment inside a field; its body keeps doubled quotes until the
 # second step of unquote turns them into single ones.
 QUOTED_SEGMENT = r'"((?:[^"]++|"")*+)"'
@@ -71,7 +73,7 @@ OPEN_QUOTE_COL = "open_quote"
 
 def split_fields(line: Column) -> Column:
     """Raw (still quoted) fields of a line, split at commas outside quotes."""
-    return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
 
 def has_open_quote(line: Column) -> Column:

@@ -7,8 +7,9 @@ each job starts from these common table expressions over a view named
 
 from __future__ import annotations
 
-# One field: runs of characters other than comma and quote, or quoted segments.
-FIELD_RE = r'(?:^|,)((?:[^,"]+|"[^"]*")*)'
+# A comma and the field after it (the line is matched with a comma in front):
+# runs of characters other than comma and quote, or quoted segments.
+FIELD_RE = r',((?:[^,"]+|"[^"]*")*)'
 INTEGER_RE = r"[+-]?[0-9]+"
 FINITE_RE = r"\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*"
 
@@ -38,12 +39,13 @@ def finite(x: str) -> str:
 def parsed_cte(source: str = "ontime_lines", line: str = "line", name: str = "p", keep: str = "*") -> str:
     """CTE ``name``: the source rows plus field list ``f``, count ``nf``, ``oq`` and ``wf``."""
     text = f"coalesce({line}, '')"
+    fields = f"regexp_extract_all(',' || {text}, '{FIELD_RE}', 1)"
     return (
-        f"{name} AS (SELECT {keep}, regexp_extract_all({text}, '{FIELD_RE}', 1) AS f, "
-        f"len(regexp_extract_all({text}, '{FIELD_RE}', 1)) AS nf, "
+        f"{name} AS (SELECT {keep}, {fields} AS f, "
+        f"len({fields}) AS nf, "
         f"(length({text}) - length(replace({text}, '\"', ''))) % 2 = 1 AS oq, "
         f"((length({text}) - length(replace({text}, '\"', ''))) % 2 = 0 "
-        f"AND len(regexp_extract_all({text}, '{FIELD_RE}', 1)) >= 42) AS wf FROM {source})"
+        f"AND len({fields}) >= 42) AS wf FROM {source})"
     )
 
 
