@@ -225,35 +225,24 @@ def current_versions(spark: SparkSession, path: str, keys: list[str]) -> DataFra
 
 # --- distinct line texts -----------------------------------------------------------
 
-def dedup_stream(lines: DataFrame, output_path: str, seen_path: str, checkpoint: str, once: bool = True):
+def dedup_stream(lines: DataFrame, output_path: str, checkpoint: str, once: bool = True):
     """Pass each distinct non-empty line text on once: its first row in landing order.
 
-    Seen texts are kept in ``seen_path`` by batch, so a rerun of batch N
-    compares only against batches before N and writes the same output.
-    Within a batch the first row per text wins by (landed_at, file_name,
-    line_no).
+    The first row per text is streaming state (a ``min_by`` over landing
+    order, kept in the state store), so each batch costs work in proportion
+    to the batch, not to everything seen. In update mode a text is emitted
+    in the batch where it first appears (and again only if a later batch
+    brings an earlier copy); the current row of a text is its newest version.
     """
+    firsts = (
+        lines.where(fl.non_empty(F.col("line")))
+        .groupBy("line")
+        .agg(F.min_by(F.struct("line_id", "file_name"), F.struct(*INPUT_ORDER)).alias("_f"))
+        .select(F.col("_f.line_id").alias("line_id"), F.col("_f.file_name").alias("file_name"), "line")
+    )
 
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        firsts = (
-            batch.where(fl.non_empty(F.col("line")))
-            .groupBy("line")
-            .agg(F.min_by(F.struct("line_id", "file_name"), F.struct(*INPUT_ORDER)).alias("_f"))
-            .select(F.col("_f.line_id").alias("line_id"), F.col("_f.file_name").alias("file_name"), "line")
-        )
-        try:
-            seen = spark.read.parquet(seen_path).where(F.col(BATCH) < batch_id).select("line")
-            fresh = firsts.join(seen, "line", "left_anti")
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-            fresh = firsts
-        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
-        _write_batch(fresh, output_path, batch_id)
-        _write_batch(fresh.select("line"), seen_path, batch_id)
-        fresh.unpersist()
-
-    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(emit)
-    return _run(writer, once)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, output_path, batch_id)
 
+    writer = firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    return _run(writer, once)
