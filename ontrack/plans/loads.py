@@ -56,6 +56,13 @@ class LoadOutcome:
     rejected: DataFrame
 
 
+def load_flight_table_from_csv(spark: SparkSession, csv_path: str, table_root: str) -> LoadOutcome:
+    """Full reload of the keyed table from raw delivered CSV files (a file or folder)."""
+    from ontrack.sources.tables import read_delivered_csv
+
+    return load_table(spark, read_delivered_csv(spark, csv_path), table_root)
+
+
 def import_flat_table(spark: SparkSession, cells: DataFrame, table_root: str) -> DataFrame:
     """Lay a flat export of the keyed table out as the table's first snapshot."""
     ft.replace_table(spark, cells, table_root)

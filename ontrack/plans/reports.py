@@ -306,3 +306,13 @@ def report_text_lines(spark: SparkSession, data_dir: str, year: int = DEFAULT_YE
     )
     by_shard = Window.partitionBy("shard").orderBy("_f", "_pos")
     return written.select("shard", F.row_number().over(by_shard).alias("line_no"), "value")
+
+
+def monthly_delay_from_csv_files(spark: SparkSession, csv_path: str, output: str, year: int = DEFAULT_YEAR,
+                                 shards: int = 6) -> DataFrame:
+    """The CSV monthly delay report straight from raw delivered CSV files (a file or folder)."""
+    from ontrack.sources.tables import read_delivered_csv
+
+    report = csv_report(read_delivered_csv(spark, csv_path), year, shards).cache()
+    write_report(report, output, shards)
+    return report

@@ -185,3 +185,13 @@ def stored_key_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def single_month_vector(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Per carrier and month, a vector holding only that month's rounded mean, through the table."""
     return agg.single_month_vector(table_monthly_means(cells_of(spark, data_dir), year), "rounded")
+
+
+def monthly_delay_from_table_root(spark: SparkSession, table_root: str, output: str,
+                                  year: int = DEFAULT_YEAR, shards: int = 6) -> DataFrame:
+    """The keyed-table report from a partitioned table, reading only the year's folders."""
+    report = agg.table_report_lines(
+        agg.monthly_mean(stored_flights(scan_table_year(spark, table_root, year), year)), shards=shards
+    ).cache()
+    write_report(report, output, shards)
+    return report

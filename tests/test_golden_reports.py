@@ -165,3 +165,22 @@ def test_report_sink_writes_report_lines_in_order(spark, data_root):
     written = [tuple(r) for r in reports.report_text_lines(spark, folder).orderBy("shard", "line_no").collect()]
     report = reports.csv_report(reports.lines_of(spark, folder)).orderBy("shard", "line_no").collect()
     assert written == [(r.shard, r.line_no, f"{r.carrier}\t{r.text}") for r in report]
+
+
+def test_three_jobs_from_raw_csv_files(spark, tmp_path):
+    """CSV files with and without a header and with \\r line ends go through all three jobs."""
+    folder = tmp_path / "deliveries"
+    folder.mkdir()
+    (folder / "a.csv").write_text(HEADER + "\n" + "\n".join(EDGE_LINES[:9]) + "\n")
+    (folder / "b.csv").write_text("\r\n".join(EDGE_LINES[9:]) + "\r\n")
+    out = str(tmp_path / "report")
+    report = reports.monthly_delay_from_csv_files(spark, str(folder), out)
+    assert report_rows(report) == report_rows(reports.csv_report(lines_frame(spark, EDGE_LINES)))
+    written = sorted(p.name for p in (tmp_path / "report").iterdir() if p.name.startswith("shard="))
+    assert written == ["shard=0", "shard=3", "shard=4"]
+    root = str(tmp_path / "table")
+    outcome = loads.load_flight_table_from_csv(spark, str(folder), root)
+    assert outcome.applied
+    assert ft.read_table(spark, root).count() == 17
+    from_table = table_reports.monthly_delay_from_table_root(spark, root, str(tmp_path / "report2"))
+    assert [r.carrier for r in from_table.orderBy("shard", "line_no").collect()] == ["9E", "AA", "AA"]
