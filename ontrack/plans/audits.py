@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,6 @@ from ontrack.operators.cleaning import (
     is_loadable,
     malformed_reason,
     parse_lines,
-    quarantine_malformed,
 )
 from ontrack.operators.keyed import input_order
 from ontrack.workspace import fresh_dir
@@ -101,16 +101,27 @@ def alert_on_problems(result: DataFrame) -> int:
     return sum(row["count"] for row in problems)
 
 
-def quarantine_malformed_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write lines the monthly report cannot parse, with the first reason, as their own table."""
-    path = output or fresh_dir(spark, "quarantine")
-    quarantine_malformed(_lines(spark, data_dir)).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+def split_malformed(lines: DataFrame, quarantine_path: str, good_path: str) -> None:
+    """Write malformed lines (line_id, file_name, line_no, reason) and pass the rest on unchanged.
+
+    Each line is parsed once; the judged lines are kept on the executors
+    while both tables are written.
+    """
+    judged = (
+        flights(lines).select(*lines.columns, malformed_reason().alias("reason"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    judged.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "reason") \
+        .write.mode("errorifexists").parquet(quarantine_path)
+    judged.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(good_path)
+    judged.unpersist()
 
 
-def good_lines(lines: DataFrame) -> DataFrame:
-    """The lines quarantine passes on, unchanged."""
-    return flights(lines).where(malformed_reason().isNull()).select(*lines.columns)
+def quarantine_malformed_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Set malformed lines aside as their own table (good lines go to a sibling folder)."""
+    root = output or fresh_dir(spark, "quarantine")
+    split_malformed(_lines(spark, data_dir), f"{root}/quarantine", f"{root}/good")
+    return spark.read.parquet(f"{root}/quarantine")
 
 
 def load_log_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,3 +33,18 @@ def test_resume_then_rerun_applies_nothing(spark, data_root, tmp_path):
     loads.resume_load(spark, lines, new_log, root, str(tmp_path / "log2"), str(tmp_path / "rej2"))
     assert table_rows(spark, root) == after_first
     assert spark.read.parquet(str(tmp_path / "log2")).count() == new_log.count()
+
+
+def test_quarantine_and_good_lines_split_the_input(spark, data_root, tmp_path):
+    from ontrack.plans import audits
+
+    folder = f"{data_root}/odd"
+    lines = loads._lines(spark, folder)
+    audits.split_malformed(lines, str(tmp_path / "q"), str(tmp_path / "good"))
+    bad = {r.line_id for r in spark.read.parquet(str(tmp_path / "q")).collect()}
+    good = spark.read.parquet(str(tmp_path / "good"))
+    assert good.columns == lines.columns
+    good_rows = {tuple(r) for r in good.collect()}
+    all_rows = {tuple(r) for r in lines.collect()}
+    assert good_rows | {r for r in all_rows if r[0] in bad} == all_rows
+    assert not any(r[0] in bad for r in good_rows)
