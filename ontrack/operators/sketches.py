@@ -8,10 +8,11 @@ memory per group does not grow with the data.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ontrack.workspace import checkpoint_root
+
 # Relative rank error 1/accuracy of percentile_approx.
 QUANTILE_ACCURACY = 10000
 # Relative standard deviation of the HyperLogLog++ distinct counts.
@@ -35,10 +36,12 @@ def distinct_estimate(rows: DataFrame, keys, value, name: str) -> DataFrame:
 def heavy_hitters(flights: DataFrame, keys=("origin", "dest"), share: float = 0.005) -> DataFrame:
     """Groups holding at least ``share`` of all rows, with their counts.
 
-    The per-group counts come from one aggregation (combined map-side); the
-    total is summed from those counts, so the rows are read once.
+    The per-group counts come from one aggregation (combined map-side) and
+    are checkpointed; the total is summed from them, so the rows are read
+    once and only one number reaches the driver.
     """
-    counts = flights.groupBy(*keys).agg(F.count(F.lit(1)).alias("flights")).persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(flights.sparkSession)
+    counts = flights.groupBy(*keys).agg(F.count(F.lit(1)).alias("flights")).checkpoint(eager=True)
     total = counts.agg(F.sum("flights")).first()[0] or 0
     return counts.where(F.col("flights") >= F.lit(share * total))
 
