@@ -316,3 +316,40 @@ def monthly_delay_from_csv_files(spark: SparkSession, csv_path: str, output: str
     report = csv_report(read_delivered_csv(spark, csv_path), year, shards).cache()
     write_report(report, output, shards)
     return report
+
+
+def carrier_delay_trend(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR,
+                        months: int = 3) -> DataFrame:
+    """Per carrier and month: flights, mean delay and the flight-weighted mean of the trailing months.
+
+    trailing_mean covers the carrier's flown months within ``months`` months
+    up to and including this one. The window runs over at most twelve
+    aggregated rows per carrier.
+    """
+    monthly = agg.monthly_mean(eligible(lines_of(spark, data_dir), year))
+    trailing = Window.partitionBy("carrier").orderBy("month").rangeBetween(-(months - 1), 0)
+    return monthly.select(
+        "carrier", "month", "n", "mean",
+        (F.sum("total").over(trailing) / F.sum("n").over(trailing)).alias("trailing_mean"),
+    )
+
+
+def cancellation_peak_days(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, top: int = 3) -> DataFrame:
+    """Each carrier's ``top`` flight dates with the most cancelled flights (ties share a rank).
+
+    Counts lines of the year (well formed, month 1-12, non-empty carrier and
+    date) whose cancellation flag is exactly 1.00, per carrier and date; the
+    ranking runs over at most one row per carrier and day.
+    """
+    rows = flights(lines_of(spark, data_dir)).where(
+        fl.well_formed()
+        & F.coalesce(F.col("year") == year, F.lit(False))
+        & F.coalesce(F.col("month").between(1, 12), F.lit(False))
+        & fl.non_empty(F.col("carrier"))
+        & fl.non_empty(F.col("flight_date"))
+        & (F.col("cancelled") == "1.00")
+    )
+    daily = rows.groupBy("carrier", "flight_date").agg(F.count(F.lit(1)).alias("cancelled"))
+    by_carrier = Window.partitionBy("carrier").orderBy(F.col("cancelled").desc())
+    ranked = daily.withColumn("rank", F.rank().over(by_carrier).cast("int"))
+    return ranked.where(F.col("rank") <= top)

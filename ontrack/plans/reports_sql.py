@@ -141,3 +141,18 @@ tab AS (SELECT carrier, month, count(*) AS table_n, avg(delay) AS table_mean FRO
 SELECT csv.carrier, csv.month, csv_n, CAST(coalesce(table_n, 0) AS BIGINT) AS table_n, csv_mean, table_mean
 FROM csv LEFT JOIN tab ON csv.carrier = tab.carrier AND csv.month = tab.month
 """
+
+CARRIER_DELAY_TREND_SQL = _EL + """
+, m AS (SELECT carrier, month, count(*) AS n, sum(delay) AS total, sum(delay) / count(*) AS mean FROM el GROUP BY 1, 2)
+SELECT carrier, month, n, mean,
+       sum(total) OVER w / sum(n) OVER w AS trailing_mean
+FROM m WINDOW w AS (PARTITION BY carrier ORDER BY month RANGE BETWEEN 2 PRECEDING AND CURRENT ROW)
+"""
+
+CANCELLATION_PEAK_DAYS_SQL = "WITH " + flights_ctes() + """
+, d AS (SELECT carrier, flight_date, count(*) AS cancelled FROM fl
+        WHERE wf AND year = 2007 AND month BETWEEN 1 AND 12 AND carrier <> '' AND flight_date <> ''
+          AND cancelled = '1.00' GROUP BY 1, 2),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY carrier ORDER BY cancelled DESC) AS INTEGER) AS rank FROM d)
+SELECT carrier, flight_date, cancelled, rank FROM r WHERE rank <= 3
+"""

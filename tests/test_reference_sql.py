@@ -25,6 +25,8 @@ CASES = {
     "eligible_flights": (reports.eligible_flights, reports_sql.ELIGIBLE_FLIGHTS_SQL),
     "typed_flights": (reports.typed_flight_rows, reports_sql.TYPED_FLIGHTS_SQL),
     "lossy_key_impact": (reports.lossy_key_impact, reports_sql.LOSSY_KEY_IMPACT_SQL),
+    "carrier_delay_trend": (reports.carrier_delay_trend, reports_sql.CARRIER_DELAY_TREND_SQL),
+    "cancellation_peak_days": (reports.cancellation_peak_days, reports_sql.CANCELLATION_PEAK_DAYS_SQL),
 }
 
 
