@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ontrack.workspace import checkpoint_root
 
 
-def with_global_row_number(df: DataFrame, order: list[str], name: str) -> DataFrame:
+def with_global_row_number(df: DataFrame, order: list[str], name: str, dtype: str = "int") -> DataFrame:
     """Add ``name``: 1, 2, ... in the order of ``order`` (which must be unique).
 
     Rows are range-partitioned and sorted on the order columns; each row's
@@ -31,4 +31,4 @@ def with_global_row_number(df: DataFrame, order: list[str], name: str) -> DataFr
         total += n
     offset = F.element_at(F.create_map(*offsets), F.col("_pid")) if offsets else F.lit(0)
     position = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    return ranged.withColumn(name, (offset + position + 1).cast("int")).drop("_pid", "_mid")
+    return ranged.withColumn(name, (offset + position + 1).cast(dtype)).drop("_pid", "_mid")

@@ -65,17 +65,28 @@ def read_delivered_csv(spark: SparkSession, path: str) -> DataFrame:
     """Raw delivered CSV files (a file or a folder) as delivered-line rows.
 
     Every physical line becomes one row; nothing is parsed or inferred here.
-    ``file_name`` is the file's path, ``landed_at`` its modification time and
-    ``line_id`` an id that grows with the line's position in its file, so
-    ordering by (landed_at, file_name, line_no, line_id) replays the input
-    order. ``line_no`` is left null: numbering lines would need one task per
-    file, and the id already orders them.
+    ``file_name`` is the file's path and ``landed_at`` its modification time.
+    Lines are numbered in file order without one task per file: the scan's
+    split offset and the position inside the split order them, a
+    range-partitioned numbering gives ``line_id``, and ``line_no`` counts
+    from each file's first line.
     """
-    return spark.read.option("lineSep", "\n").text(path).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")).alias("landing_id"),
+    from ontrack.operators.ordering import with_global_row_number
+
+    raw = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file_name"),
-        F.lit(None).cast("int").alias("line_no"),
+        F.col("_metadata.file_block_start").alias("_split"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-        F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("_in_split"),
+    )
+    numbered = with_global_row_number(raw, ["file_name", "_split", "_in_split"], "line_id", "bigint")
+    firsts = numbered.groupBy("file_name").agg(F.min("line_id").alias("_first"))
+    return numbered.join(firsts, "file_name").select(
+        "line_id",
+        F.xxhash64(F.col("file_name"), F.col("landed_at")).alias("landing_id"),
+        "file_name",
+        (F.col("line_id") - F.col("_first") + 1).cast("int").alias("line_no"),
+        "landed_at",
+        "line",
     )

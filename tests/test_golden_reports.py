@@ -173,6 +173,14 @@ def test_three_jobs_from_raw_csv_files(spark, tmp_path):
     folder.mkdir()
     (folder / "a.csv").write_text(HEADER + "\n" + "\n".join(EDGE_LINES[:9]) + "\n")
     (folder / "b.csv").write_text("\r\n".join(EDGE_LINES[9:]) + "\r\n")
+    from ontrack.sources.tables import read_delivered_csv
+
+    read = read_delivered_csv(spark, str(folder)).collect()
+    by_file = {}
+    for r in sorted(read, key=lambda r: r.line_id):
+        by_file.setdefault(r.file_name.rsplit("/", 1)[1], []).append((r.line_no, r.line))
+    assert by_file["a.csv"] == list(enumerate([HEADER] + EDGE_LINES[:9], start=1))
+    assert by_file["b.csv"] == [(i, text + "\r") for i, text in enumerate(EDGE_LINES[9:], start=1)]
     out = str(tmp_path / "report")
     report = reports.monthly_delay_from_csv_files(spark, str(folder), out)
     assert report_rows(report) == report_rows(reports.csv_report(lines_frame(spark, EDGE_LINES)))
@@ -184,3 +192,19 @@ def test_three_jobs_from_raw_csv_files(spark, tmp_path):
     assert ft.read_table(spark, root).count() == 17
     from_table = table_reports.monthly_delay_from_table_root(spark, root, str(tmp_path / "report2"))
     assert [r.carrier for r in from_table.orderBy("shard", "line_no").collect()] == ["9E", "AA", "AA"]
+
+
+def test_raw_csv_lines_keep_file_order_across_splits(spark, tmp_path):
+    from ontrack.sources.tables import read_delivered_csv
+
+    lines = [flight_line(delay=f"{i}.00") for i in range(300)]
+    (tmp_path / "big.csv").write_text("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        read = read_delivered_csv(spark, str(tmp_path / "big.csv"))
+        assert spark.read.text(str(tmp_path / "big.csv")).rdd.getNumPartitions() > 1
+        got = [(r.line_no, r.line) for r in sorted(read.collect(), key=lambda r: r.line_id)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == list(enumerate(lines, start=1))
