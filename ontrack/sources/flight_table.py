@@ -37,7 +37,8 @@ TABLE_SCHEMA = T.StructType(
 )
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path as a Hadoop Path."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
@@ -71,40 +72,48 @@ def _commit_dir(root: str) -> str:
     return f"{root.rstrip('/')}/commits"
 
 
-def current_snapshot(spark: SparkSession, root: str) -> str | None:
-    """Path of the table's current snapshot, or None when it has none."""
-    fs, commits = _fs(spark, _commit_dir(root))
+def current_commit(spark: SparkSession, root: str) -> tuple[str | None, str | None]:
+    """(path of the current snapshot, note stored with its commit); (None, None) if none."""
+    fs, commits = hadoop_fs(spark, _commit_dir(root))
     if not fs.exists(commits):
-        return None
+        return None, None
     names = sorted(s.getPath().getName() for s in fs.listStatus(commits) if s.getPath().getName().endswith(".commit"))
     if not names:
-        return None
+        return None, None
     fs_in = fs.open(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{_commit_dir(root)}/{names[-1]}"))
     try:
         reader = spark.sparkContext._jvm.java.io.BufferedReader(
             spark.sparkContext._jvm.java.io.InputStreamReader(fs_in, "UTF-8")
         )
         name = reader.readLine()
+        note = reader.readLine()
     finally:
         fs_in.close()
-    return f"{root.rstrip('/')}/snapshots/{name}"
+    return f"{root.rstrip('/')}/snapshots/{name}", note
+
+
+def current_snapshot(spark: SparkSession, root: str) -> str | None:
+    """Path of the table's current snapshot, or None when it has none."""
+    return current_commit(spark, root)[0]
 
 
-def replace_table(spark: SparkSession, df: DataFrame, root: str) -> str:
+def replace_table(spark: SparkSession, df: DataFrame, root: str, note: str | None = None) -> str:
     """Write ``df`` as a new snapshot and make it current in one commit.
 
-    The commit is the creation of one new small file, which fails rather
-    than overwrite if another writer committed the same sequence number.
+    The commit is the creation of one new small file (holding the snapshot
+    name and an optional note), which fails rather than overwrite if another
+    writer committed the same name.
     """
     name = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
     snapshot = f"{root.rstrip('/')}/snapshots/{name}"
     write_table_files(df, snapshot)
-    fs, _ = _fs(spark, root)
+    fs, _ = hadoop_fs(spark, root)
     jvm = spark.sparkContext._jvm
     commit = jvm.org.apache.hadoop.fs.Path(f"{_commit_dir(root)}/{name}.commit")
     out = fs.create(commit, False)
     try:
-        out.write(bytearray(name.encode("utf-8")))
+        text = name if note is None else f"{name}\n{note}"
+        out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
     return snapshot

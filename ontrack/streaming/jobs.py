@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from ontrack.functions import fields as fl
 from ontrack.operators import aggregates as agg
 from ontrack.operators.cleaning import eligible, flights, malformed_reason, report_rules
-from ontrack.operators.keyed import INPUT_ORDER, accepted, classified_rows, latest_per_key, merge_rows, refused
+from ontrack.operators.keyed import INPUT_ORDER, accepted, classified_rows, latest_per_key, refused
 from ontrack.sources import flight_table as ft
 
 LINE_SCHEMA = T.StructType([
@@ -97,14 +97,53 @@ def monthly_delay_stream(lines: DataFrame, report_path: str, checkpoint: str, ye
 
 # --- keyed table load -------------------------------------------------------
 
+def _updates_dir(table_root: str) -> str:
+    return f"{table_root.rstrip('/')}/updates"
+
+
+def _folded_through(spark: SparkSession, table_root: str) -> int:
+    note = ft.current_commit(spark, table_root)[1]
+    return int(note.split("=", 1)[1]) if note and note.startswith("through=") else -1
+
+
+def current_flight_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """The table as of the newest streamed batch: snapshot plus the batches not folded in yet.
+
+    The newest row per key wins: later batches over earlier ones, any batch
+    over the snapshot.
+    """
+    base = ft.read_table(spark, table_root).drop(ft.KEY_RANGE)
+    through = _folded_through(spark, table_root)
+    fs, path = ft.hadoop_fs(spark, _updates_dir(table_root))
+    if not fs.exists(path):
+        return ft.with_layout_columns(base).drop(ft.YEAR_PART)
+    deltas = spark.read.parquet(_updates_dir(table_root)).where(F.col(BATCH) > through)
+    ranked = base.withColumn("_rank", F.lit(-1).cast("bigint")).unionByName(
+        deltas.select(*base.columns, F.col(BATCH).cast("bigint").alias("_rank"))
+    )
+    merged = latest_per_key(ranked, "row_key", F.col("_rank")).drop("_rank")
+    return ft.with_layout_columns(merged).drop(ft.YEAR_PART)
+
+
+def fold_updates(spark: SparkSession, table_root: str, through: int) -> None:
+    """Write the current table as a new snapshot that includes batches up to ``through``."""
+    if through <= _folded_through(spark, table_root):
+        return
+    table = current_flight_table(spark, table_root).drop(ft.KEY_RANGE)
+    ft.replace_table(spark, table, table_root, note=f"through={through}")
+
+
 def flight_table_stream(lines: DataFrame, table_root: str, quarantine_path: str, checkpoint: str,
-                        once: bool = True):
+                        fold_every: int = 10, once: bool = True):
     """Upsert each batch of delivered lines into the keyed table.
 
-    Unloadable lines go to the quarantine; the batch's latest line per key
-    replaces or adds the table row, written_at being its landed_at. A rerun
-    of a batch after a crash merges the same lines again and leaves the same
-    table, so each line takes effect exactly once.
+    A batch costs work in proportion to the batch: its unloadable lines go to
+    the quarantine and its latest line per key (written_at = landed_at) to
+    ``updates/batch_id=N``. Every ``fold_every`` batches, and when a run
+    ends, the updates are folded into a new table snapshot. Readers use
+    :func:`current_flight_table`, so the newest batch is visible at once. A
+    rerun of a batch after a crash rewrites the same update, so each line
+    takes effect exactly once.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -113,12 +152,21 @@ def flight_table_stream(lines: DataFrame, table_root: str, quarantine_path: str,
         _write_batch(refused(classified), quarantine_path, batch_id)
         latest = latest_per_key(accepted(classified))
         updates = latest.withColumn("written_at", F.col("landed_at").cast("timestamp_ntz"))
-        current = ft.read_table(spark, table_root)
-        ft.replace_table(spark, merge_rows(current, updates), table_root)
+        _write_batch(updates.select(*ft.TABLE_COLUMNS), _updates_dir(table_root), batch_id)
         classified.unpersist()
+        if (batch_id + 1) % fold_every == 0:
+            fold_updates(spark, table_root, batch_id)
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
-    return _run(writer, once)
+    query = _run(writer, once)
+    if once:
+        spark = lines.sparkSession
+        fs, path = ft.hadoop_fs(spark, _updates_dir(table_root))
+        if fs.exists(path):
+            newest = spark.read.parquet(_updates_dir(table_root)).agg(F.max(BATCH)).first()[0]
+            if newest is not None:
+                fold_updates(spark, table_root, int(newest))
+    return query
 
 
 # --- quarantine --------------------------------------------------------------
