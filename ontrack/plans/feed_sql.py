@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ontrack.plans.parsing_sql import field, finite, flights_ctes, integer, parsed_cte
+from ontrack.plans.parsing_sql import field, finite, flights_ctes, integer, java_hash_shard, parsed_cte
 
 _ROW_KEY = "concat_ws('_', " + ", ".join(f"coalesce({field(i)}, '')" for i in (6, 0, 2, 5, 11)) + ")"
 _CELLS = (
@@ -225,9 +225,36 @@ SELECT row_key, problem FROM (
   FROM p) WHERE problem IS NOT NULL
 """
 
-MEAN_BY_TEXT_KEY_COUNTS_SQL = f"""
-SELECT carrier || '_' || year || '_' || month AS key, count({finite('arr_delay_minutes')}) AS n,
-       avg({finite('arr_delay_minutes')}) AS mean
-FROM flight_cells WHERE cancelled = '0.00' AND {integer('month')} BETWEEN 1 AND 12
-GROUP BY 1
+_MONTHS = range(1, 13)
+
+MONTHLY_DELAY_FROM_TABLE_SQL = "WITH " + flights_ctes(
+    "(SELECT row_key, entire_row FROM flight_cells WHERE year = '2007' AND cancelled = '0.00')", "entire_row"
+) + """
+, m AS (SELECT carrier, month, CAST(floor(sum(delay) / count(*) + 0.5) AS BIGINT) AS v FROM fl
+        WHERE wf AND year = 2007 AND month BETWEEN 1 AND 12 AND coalesce(cancelled <> '1', true)
+          AND flight_date <> '' AND carrier <> '' AND dest <> '' AND delay IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT carrier, month, """ + java_hash_shard("carrier") + """ AS shard, """ + " || ', ' || ".join(
+    f"'({k}, ' || CASE WHEN month = {k} THEN CAST(v AS VARCHAR) ELSE '0' END || ')'" for k in _MONTHS
+) + """ AS text FROM m)
+SELECT shard, carrier, month,
+       CAST(row_number() OVER (PARTITION BY shard ORDER BY carrier, month) AS INTEGER) AS line_no, text
+FROM r
+"""
+
+CARRIER_SHARDS_SQL = "WITH " + parsed_cte() + f"""
+, c AS (SELECT {field(6)} AS carrier, count(*) AS lines FROM p WHERE wf GROUP BY 1)
+SELECT carrier, """ + java_hash_shard("carrier") + """ AS shard, lines FROM c WHERE carrier <> ''
+"""
+
+# Two decimals rounded half up on the double's exact decimal value.
+MEAN_BY_TEXT_KEY_SQL = f"""
+WITH k AS (SELECT carrier || '_' || year || '_' || month AS key, {integer('month')} AS month_no,
+                  {finite('arr_delay_minutes')} AS value
+           FROM flight_cells WHERE cancelled = '0.00' AND {integer('month')} BETWEEN 1 AND 12),
+g AS (SELECT key, count(value) AS n, avg(value) AS mean, min(month_no) AS month_no FROM k GROUP BY key)
+SELECT key, n, mean, """ + " || ', ' || ".join(
+    f"'({k}, ' || CASE WHEN month_no = {k} AND n > 0 "
+    f"THEN printf('%.2f', round(CAST(mean AS DECIMAL(38, 20)), 2)) ELSE '0' END || ')'"
+    for k in _MONTHS
+) + """ AS text FROM g
 """

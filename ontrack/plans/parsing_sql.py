@@ -78,3 +78,13 @@ def report_rules(year: int | None) -> str:
 def eligible_ctes(year: int | None = 2007) -> str:
     """CTEs through ``el``: the flights the monthly report counts."""
     return flights_ctes() + f", el AS (SELECT * FROM fl WHERE {report_rules(year)})"
+
+
+def java_hash_shard(x: str, shards: int = 6) -> str:
+    """SQL expression: |Java String.hashCode(x)| mod shards, from the text's code points."""
+    h = (
+        f"list_reduce(list_transform(string_split({x}, ''), lambda c: CAST(unicode(c) AS BIGINT)), "
+        "lambda acc, c: (acc * 31 + c) % 4294967296, CAST(0 AS BIGINT))"
+    )
+    signed = f"(CASE WHEN {h} >= 2147483648 THEN {h} - 4294967296 ELSE {h} END)"
+    return f"CAST(abs({signed}) % {shards} AS INTEGER)"

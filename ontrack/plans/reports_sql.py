@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ontrack.plans.parsing_sql import eligible_ctes, field, finite, flights_ctes
+from ontrack.plans.parsing_sql import eligible_ctes, field, finite, flights_ctes, java_hash_shard
 
 _EL = "WITH " + eligible_ctes(2007)
 
@@ -20,14 +20,6 @@ SELECT carrier, """ + ", ".join(
 FROM m GROUP BY carrier
 """
 
-CARRIER_YEAR_VECTOR_TEXT_SQL = _EL + """
-, m AS (SELECT carrier, month, CAST(ceil(avg(delay)) AS INTEGER) AS c FROM el GROUP BY 1, 2),
-w AS (SELECT carrier, """ + ", ".join(
-    f"coalesce(max(CASE WHEN month = {k} THEN c END), 0) AS m{k}" for k in range(1, 13)
-) + """ FROM m GROUP BY carrier)
-SELECT carrier, '[' || concat_ws(', ', """ + ", ".join(f"m{k}" for k in range(1, 13)) + """) || ']' AS text FROM w
-"""
-
 MONTHLY_DELAY_ALL_YEARS_SQL = "WITH " + eligible_ctes(None) + """
 SELECT carrier, year, month, sum(delay) AS total, count(*) AS n, sum(delay) / count(*) AS mean
 FROM el GROUP BY carrier, year, month
@@ -156,3 +148,32 @@ CANCELLATION_PEAK_DAYS_SQL = "WITH " + flights_ctes() + """
 r AS (SELECT *, CAST(rank() OVER (PARTITION BY carrier ORDER BY cancelled DESC) AS INTEGER) AS rank FROM d)
 SELECT carrier, flight_date, cancelled, rank FROM r WHERE rank <= 3
 """
+
+_MONTHS = range(1, 13)
+_MONTHLY_CEIL = _EL + """
+, m AS (SELECT carrier, month, CAST(ceil(avg(delay)) AS INTEGER) AS c FROM el GROUP BY 1, 2),
+w AS (SELECT carrier, """ + ", ".join(f"coalesce(max(CASE WHEN month = {k} THEN c END), 0) AS v{k}" for k in _MONTHS) + """
+      FROM m GROUP BY carrier)
+"""
+
+CARRIER_YEAR_VECTOR_SQL = _MONTHLY_CEIL + """
+SELECT carrier, [""" + ", ".join(f"v{k}" for k in _MONTHS) + """] AS vector,
+       '[' || concat_ws(', ', """ + ", ".join(f"v{k}" for k in _MONTHS) + """) || ']' AS text
+FROM w
+"""
+
+MONTHLY_DELAY_FROM_CSV_SQL = _MONTHLY_CEIL + """
+, r AS (SELECT m.carrier, m.month, """ + java_hash_shard("m.carrier") + """ AS shard,
+               '[' || concat_ws(', ', """ + ", ".join(f"CASE WHEN {k} <= m.month THEN w.v{k} ELSE 0 END" for k in _MONTHS) + """) || ']' AS text
+        FROM m JOIN w ON m.carrier = w.carrier)
+SELECT shard, carrier, month,
+       CAST(row_number() OVER (PARTITION BY shard ORDER BY carrier DESC, month) AS INTEGER) AS line_no, text
+FROM r
+"""
+
+SHARD_BALANCE_SQL = _EL + """
+, m AS (SELECT carrier, month, count(*) AS n FROM el GROUP BY 1, 2)
+SELECT """ + java_hash_shard("carrier") + """ AS shard, count(DISTINCT carrier) AS carriers,
+       count(*) AS report_lines, CAST(sum(n) AS BIGINT) AS flights
+FROM m GROUP BY 1
+"""

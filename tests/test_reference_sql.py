@@ -8,7 +8,9 @@ from ontrack.plans import audits, feed_sql, loads, reports, reports_sql, table_r
 CASES = {
     "monthly_mean": (reports.monthly_mean, reports_sql.MONTHLY_MEAN_SQL),
     "monthly_delay_wide": (reports.monthly_delay_wide, reports_sql.MONTHLY_DELAY_WIDE_SQL),
-    "carrier_year_vector": (reports.carrier_year_vector, reports_sql.CARRIER_YEAR_VECTOR_TEXT_SQL),
+    "carrier_year_vector": (reports.carrier_year_vector, reports_sql.CARRIER_YEAR_VECTOR_SQL),
+    "monthly_delay_from_csv": (reports.monthly_delay_from_csv, reports_sql.MONTHLY_DELAY_FROM_CSV_SQL),
+    "shard_balance": (reports.shard_balance, reports_sql.SHARD_BALANCE_SQL),
     "monthly_delay_all_years": (reports.monthly_delay_all_years, reports_sql.MONTHLY_DELAY_ALL_YEARS_SQL),
     "monthly_delay_by_origin": (reports.monthly_delay_by_origin, reports_sql.MONTHLY_DELAY_BY_ORIGIN_SQL),
     "daily_carrier_delay": (reports.daily_carrier_delay, reports_sql.DAILY_CARRIER_DELAY_SQL),
@@ -62,7 +64,9 @@ FEED_CASES = {
     "reparse_stored_rows": (table_reports.reparse_stored_rows, feed_sql.REPARSE_STORED_ROWS_SQL),
     "monthly_mean_from_table": (table_reports.monthly_mean_from_table, feed_sql.MONTHLY_MEAN_FROM_TABLE_SQL),
     "verify_flight_cells": (table_reports.verify_flight_cells, feed_sql.VERIFY_FLIGHT_CELLS_SQL),
-    "mean_by_text_key": (table_reports.mean_by_text_key, feed_sql.MEAN_BY_TEXT_KEY_COUNTS_SQL),
+    "mean_by_text_key": (table_reports.mean_by_text_key, feed_sql.MEAN_BY_TEXT_KEY_SQL),
+    "monthly_delay_from_table": (table_reports.monthly_delay_from_table, feed_sql.MONTHLY_DELAY_FROM_TABLE_SQL),
+    "carrier_shards": (audits.carrier_shards, feed_sql.CARRIER_SHARDS_SQL),
 }
 
 
