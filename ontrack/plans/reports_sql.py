@@ -177,3 +177,16 @@ SELECT """ + java_hash_shard("carrier") + """ AS shard, count(DISTINCT carrier)
        count(*) AS report_lines, CAST(sum(n) AS BIGINT) AS flights
 FROM m GROUP BY 1
 """
+
+HOPS_FROM_HUB_SQL = _EL + """
+, e AS (SELECT DISTINCT origin AS src, dest AS dst FROM el),
+hub AS (SELECT origin FROM el GROUP BY origin ORDER BY count(*) DESC, origin LIMIT 1),
+n AS (SELECT count(*) AS nodes FROM (SELECT src FROM e UNION SELECT dst FROM e)),
+bfs AS (
+  WITH RECURSIVE walk(airport, hops) AS (
+    SELECT origin, 0 FROM hub
+    UNION
+    SELECT e.dst, walk.hops + 1 FROM walk JOIN e ON e.src = walk.airport, n WHERE walk.hops < n.nodes)
+  SELECT airport, CAST(min(hops) AS INTEGER) AS hops FROM walk GROUP BY airport)
+SELECT airport, hops FROM bfs
+"""

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same_rows
-from ontrack.plans import audits, feed_sql, loads, reports, reports_sql, table_reports
+from ontrack.plans import audits, feed_sql, loads, network, reports, reports_sql, table_reports
 
 CASES = {
     "monthly_mean": (reports.monthly_mean, reports_sql.MONTHLY_MEAN_SQL),
@@ -11,6 +11,7 @@ CASES = {
     "carrier_year_vector": (reports.carrier_year_vector, reports_sql.CARRIER_YEAR_VECTOR_SQL),
     "monthly_delay_from_csv": (reports.monthly_delay_from_csv, reports_sql.MONTHLY_DELAY_FROM_CSV_SQL),
     "shard_balance": (reports.shard_balance, reports_sql.SHARD_BALANCE_SQL),
+    "hops_from_hub": (network.hops_from_hub, reports_sql.HOPS_FROM_HUB_SQL),
     "monthly_delay_all_years": (reports.monthly_delay_all_years, reports_sql.MONTHLY_DELAY_ALL_YEARS_SQL),
     "monthly_delay_by_origin": (reports.monthly_delay_by_origin, reports_sql.MONTHLY_DELAY_BY_ORIGIN_SQL),
     "daily_carrier_delay": (reports.daily_carrier_delay, reports_sql.DAILY_CARRIER_DELAY_SQL),
