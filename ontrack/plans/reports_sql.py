@@ -190,3 +190,14 @@ bfs AS (
   SELECT airport, CAST(min(hops) AS INTEGER) AS hops FROM walk GROUP BY airport)
 SELECT airport, hops FROM bfs
 """
+
+AIRPORT_COMPONENTS_SQL = _EL + """
+, e AS (SELECT origin AS src, dest AS dst FROM el UNION SELECT dest, origin FROM el),
+reach AS (
+  WITH RECURSIVE walk(airport, label) AS (
+    SELECT src, src FROM e
+    UNION
+    SELECT e.dst, walk.label FROM walk JOIN e ON e.src = walk.airport)
+  SELECT airport, min(label) AS component FROM walk GROUP BY airport)
+SELECT airport, component, count(*) OVER (PARTITION BY component) AS size FROM reach
+"""

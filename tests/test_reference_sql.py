@@ -12,6 +12,7 @@ CASES = {
     "monthly_delay_from_csv": (reports.monthly_delay_from_csv, reports_sql.MONTHLY_DELAY_FROM_CSV_SQL),
     "shard_balance": (reports.shard_balance, reports_sql.SHARD_BALANCE_SQL),
     "hops_from_hub": (network.hops_from_hub, reports_sql.HOPS_FROM_HUB_SQL),
+    "airport_components": (network.airport_components, reports_sql.AIRPORT_COMPONENTS_SQL),
     "monthly_delay_all_years": (reports.monthly_delay_all_years, reports_sql.MONTHLY_DELAY_ALL_YEARS_SQL),
     "monthly_delay_by_origin": (reports.monthly_delay_by_origin, reports_sql.MONTHLY_DELAY_BY_ORIGIN_SQL),
     "daily_carrier_delay": (reports.daily_carrier_delay, reports_sql.DAILY_CARRIER_DELAY_SQL),
