@@ -70,13 +70,14 @@ def import_flat_table(spark: SparkSession, cells: DataFrame, table_root: str) ->
 
 
 def load_table(spark: SparkSession, lines: DataFrame, table_root: str,
-               refused_path: str | None = None) -> LoadOutcome:
+               refused_path: str | None = None, current: DataFrame | None = None) -> LoadOutcome:
     """Replace the table with the latest row per key of ``lines``, or refuse the load.
 
     Every line is checked before the table is touched; if any is blank,
     short or ends in an open quote, the current table stays and the refused
     lines are returned. With ``refused_path`` the check writes the refused
-    lines there in the same pass.
+    lines there in the same pass. ``current`` stands for the table when the
+    folder holds no snapshot yet (a flat export of it).
     """
     rejected = unloadable_lines(lines)
     if refused_path is not None:
@@ -84,7 +85,9 @@ def load_table(spark: SparkSession, lines: DataFrame, table_root: str,
         rejected = spark.read.parquet(refused_path)
     if not rejected.isEmpty():
         log.warning("load refused: delivered lines cannot be loaded; table left unchanged")
-        return LoadOutcome(False, ft.read_table(spark, table_root), rejected)
+        table = ft.read_table(spark, table_root) if current is None else \
+            ft.with_layout_columns(current).drop(ft.YEAR_PART)
+        return LoadOutcome(False, table, rejected)
     latest = latest_per_key(table_rows(lines))
     fresh = latest.withColumn("written_at", F.col("landed_at").cast("timestamp_ntz"))
     ft.replace_table(spark, fresh.select(*MERGED_OUTPUT), table_root)
@@ -92,16 +95,17 @@ def load_table(spark: SparkSession, lines: DataFrame, table_root: str,
 
 
 def upsert_table(spark: SparkSession, lines: DataFrame, table_root: str,
-                 quarantine_path: str) -> DataFrame:
+                 quarantine_path: str, current: DataFrame | None = None) -> DataFrame:
     """Merge loadable lines into the table, the latest line winning per key.
 
     Unloadable lines go to ``quarantine_path`` with their line_id and reason.
     The merged table becomes current in one commit; a second run with the
-    same lines yields the same table.
+    same lines yields the same table. ``current`` stands for the table when
+    the folder holds no snapshot yet.
     """
     classified = classified_rows(lines).persist(StorageLevel.MEMORY_AND_DISK)
     refused(classified).write.mode("errorifexists").parquet(quarantine_path)
-    current = ft.read_table(spark, table_root)
+    current = ft.read_table(spark, table_root) if current is None else current
     latest = latest_per_key(accepted(classified))
     updates = latest.withColumn("written_at", F.col("landed_at").cast("timestamp_ntz"))
     merged = merge_rows(current, updates)
@@ -140,7 +144,7 @@ def pending(lines: DataFrame, load_log: DataFrame) -> DataFrame:
 
 
 def resume_load(spark: SparkSession, lines: DataFrame, load_log: DataFrame, table_root: str,
-                log_path: str, rejected_path: str) -> DataFrame:
+                log_path: str, rejected_path: str, current: DataFrame | None = None) -> DataFrame:
     """Apply every pending delivery to the table and record the attempts.
 
     Applying all pending deliveries in one merge, the latest line winning per
@@ -155,7 +159,7 @@ def resume_load(spark: SparkSession, lines: DataFrame, load_log: DataFrame, tabl
     refused(classified).write.mode("errorifexists").parquet(rejected_path)
     started = dt.datetime.now()
     try:
-        current = ft.read_table(spark, table_root)
+        current = ft.read_table(spark, table_root) if current is None else current
         latest = latest_per_key(accepted(classified))
         updates = latest.withColumn("written_at", F.col("landed_at").cast("timestamp_ntz"))
         ft.replace_table(spark, merge_rows(current, updates), table_root)
@@ -200,17 +204,21 @@ def _cells(spark, data_dir):
     return read_flight_cells(spark, table_path(data_dir, FLIGHT_CELLS_TABLE))
 
 
+def _current(spark, data_dir, root):
+    """None when the table folder has a snapshot, else the folder's flat export."""
+    return None if ft.current_snapshot(spark, root) else _cells(spark, data_dir)
+
+
 def load_flight_table(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
     """Full reload of the keyed table from the delivered lines, refused if any line is unloadable.
 
-    The table starts as the folder's flat export; the result is the table
-    after the attempt (unchanged when the load was refused), with key ranges.
+    Without a snapshot in ``table_root`` the table is the folder's flat
+    export; the result is the table after the attempt (unchanged when the
+    load was refused), with key ranges.
     """
     root = table_root or fresh_dir(spark, "flight-table")
-    if ft.current_snapshot(spark, root) is None:
-        import_flat_table(spark, _cells(spark, data_dir), root)
     refused_path = f"{root}/refused/{_run_id()}"
-    outcome = load_table(spark, _lines(spark, data_dir), root, refused_path)
+    outcome = load_table(spark, _lines(spark, data_dir), root, refused_path, _current(spark, data_dir, root))
     if not outcome.applied:
         log.warning("refused lines written to %s", refused_path)
     return outcome.table.select(*TABLE_OUTPUT)
@@ -219,21 +227,18 @@ def load_flight_table(spark: SparkSession, data_dir: str, table_root: str | None
 def upsert_flight_table(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
     """Merge every delivered line into the keyed table, quarantining unloadable lines."""
     root = table_root or fresh_dir(spark, "flight-table")
-    if ft.current_snapshot(spark, root) is None:
-        import_flat_table(spark, _cells(spark, data_dir), root)
-    merged = upsert_table(spark, _lines(spark, data_dir), root, f"{root}/quarantine/{_run_id()}")
+    merged = upsert_table(spark, _lines(spark, data_dir), root, f"{root}/quarantine/{_run_id()}",
+                          _current(spark, data_dir, root))
     return merged.select(*MERGED_OUTPUT)
 
 
 def resume_flight_load(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
     """Apply the deliveries the load log does not show as applied, and return the table."""
     root = table_root or fresh_dir(spark, "flight-table")
-    if ft.current_snapshot(spark, root) is None:
-        import_flat_table(spark, _cells(spark, data_dir), root)
     load_log = read_load_log(spark, table_path(data_dir, LOAD_LOG_TABLE))
     run = _run_id()
     merged = resume_load(spark, _lines(spark, data_dir), load_log, root,
-                         f"{root}/load_log/{run}", f"{root}/rejected/{run}")
+                         f"{root}/load_log/{run}", f"{root}/rejected/{run}", _current(spark, data_dir, root))
     return merged.select(*MERGED_OUTPUT)
 
 
