@@ -195,3 +195,15 @@ def monthly_delay_from_table_root(spark: SparkSession, table_root: str, output:
     ).cache()
     write_report(report, output, shards)
     return report
+
+
+def point_lookup(spark: SparkSession, table_root: str, key: str) -> DataFrame:
+    """The row of one row key, reading one year folder and one key range of the table.
+
+    The year folder comes from the key's second piece; a key whose pieces
+    do not match its year cell (a header row, say) is still found, by the
+    key-range and row-key tests alone.
+    """
+    key_range_of = sum(1 for s in KEY_RANGE_SPLITS if s <= key)
+    rows = ft.read_table(spark, table_root)
+    return rows.where((F.col(ft.KEY_RANGE) == key_range_of) & (F.col("row_key") == key)).select(*CELLS)

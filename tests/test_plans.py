@@ -52,3 +52,13 @@ def test_table_layout_is_sorted_within_folders(spark, data_root, tmp_path):
 def test_no_python_in_plans(spark, data_root, job):
     plan = plan_text(job(spark, f"{data_root}/sf0.001"))
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_point_lookup_reads_one_key_range(spark, data_root, tmp_path):
+    root = str(tmp_path / "table")
+    cells = table_reports.cells_of(spark, f"{data_root}/sf0.001")
+    loads.import_flat_table(spark, cells, root)
+    key = cells.orderBy("row_key").first().row_key
+    found = table_reports.point_lookup(spark, root, key)
+    assert [r.row_key for r in found.collect()] == [key]
+    assert "key_range#" in plan_text(found).split("PartitionFilters:")[1].split("]")[0]
