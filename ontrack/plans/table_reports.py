@@ -198,11 +198,10 @@ def monthly_delay_from_table_root(spark: SparkSession, table_root: str, output:
 
 
 def point_lookup(spark: SparkSession, table_root: str, key: str) -> DataFrame:
-    """The row of one row key, reading one year folder and one key range of the table.
+    """The row of one row key, reading only the folders of the key's key range.
 
-    The year folder comes from the key's second piece; a key whose pieces
-    do not match its year cell (a header row, say) is still found, by the
-    key-range and row-key tests alone.
+    The key range follows from the key itself, so the partition filter holds
+    for any key, a header row's included.
     """
     key_range_of = sum(1 for s in KEY_RANGE_SPLITS if s <= key)
     rows = ft.read_table(spark, table_root)
