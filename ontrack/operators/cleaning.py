@@ -78,21 +78,26 @@ def report_rules(year: int | None = 2007) -> Column:
 
     Integer year (equal to ``year`` unless it is None) and month 1-12, the
     cancellation flag exactly ``0.00``, non-empty flight date, carrier and
-    destination (untrimmed), and a finite delay.
+    destination (untrimmed), and a finite delay. Each test is null-safe on
+    its own, so Catalyst can split the conjunction and run every test as
+    early as its columns exist (the field-count test right after the split).
     """
-    cond = (
-        fl.well_formed()
-        & F.col("year").isNotNull()
-        & F.col("month").between(1, 12)
-        & (F.col("cancelled") == F.lit("0.00"))
-        & fl.non_empty(F.col("flight_date"))
-        & fl.non_empty(F.col("carrier"))
-        & fl.non_empty(F.col("dest"))
-        & F.col("delay").isNotNull()
-    )
+    tests = [
+        fl.well_formed(),
+        F.col("year").isNotNull(),
+        F.coalesce(F.col("month").between(1, 12), F.lit(False)),
+        F.coalesce(F.col("cancelled") == F.lit("0.00"), F.lit(False)),
+        fl.non_empty(F.col("flight_date")),
+        fl.non_empty(F.col("carrier")),
+        fl.non_empty(F.col("dest")),
+        F.col("delay").isNotNull(),
+    ]
     if year is not None:
-        cond = cond & (F.col("year") == F.lit(year))
-    return F.coalesce(cond, F.lit(False))
+        tests.append(F.coalesce(F.col("year") == F.lit(year), F.lit(False)))
+    cond = tests[0]
+    for t in tests[1:]:
+        cond = cond & t
+    return cond
 
 
 def eligible(lines: DataFrame, year: int | None = 2007) -> DataFrame:
