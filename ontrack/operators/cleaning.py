@@ -13,20 +13,24 @@ from pyspark.sql import functions as F
 
 from ontrack.functions import fields as fl
 
-# Typed and text columns every flight-level job can pick from. Catalyst keeps
-# only the ones a job uses.
-FLIGHT_TEXT_FIELDS = {
+# Named text fields the validity rules read; every flight frame has them.
+RULE_FIELDS = {
     "year_text": fl.YEAR,
     "month_text": fl.MONTH,
     "flight_date": fl.FLIGHT_DATE,
     "carrier": fl.CARRIER,
-    "tail": fl.TAIL_NUM,
-    "origin": fl.ORIGIN,
     "dest": fl.DEST,
-    "crs_dep": fl.CRS_DEP_TIME,
     "delay_text": fl.ARR_DELAY_MINUTES,
     "cancelled": fl.CANCELLED,
 }
+# Further named fields a job can ask for. The generator that unquotes them
+# is not pruned by Catalyst, so jobs that do not need them leave them out.
+EXTRA_FIELDS = {
+    "tail": fl.TAIL_NUM,
+    "origin": fl.ORIGIN,
+    "crs_dep": fl.CRS_DEP_TIME,
+}
+ALL_EXTRAS = tuple(EXTRA_FIELDS)
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -34,9 +38,10 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return fl.with_fields(lines, line_col)
 
 
-def flight_fields(parsed: DataFrame) -> DataFrame:
-    """Parsed lines plus the named text fields and the typed year, month and delay."""
-    named = [fl.field(i).alias(name) for name, i in FLIGHT_TEXT_FIELDS.items()]
+def flight_fields(parsed: DataFrame, extra=ALL_EXTRAS) -> DataFrame:
+    """Parsed lines plus the named text fields (rule fields and ``extra``) and typed year, month, delay."""
+    fields = {**RULE_FIELDS, **{name: EXTRA_FIELDS[name] for name in extra}}
+    named = [fl.field(i).alias(name) for name, i in fields.items()]
     out = fl.materialize(parsed, named)
     return fl.materialize(
         out,
@@ -48,9 +53,9 @@ def flight_fields(parsed: DataFrame) -> DataFrame:
     )
 
 
-def flights(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def flights(lines: DataFrame, line_col: str = "line", extra=ALL_EXTRAS) -> DataFrame:
     """Parse delivered lines and add the named flight fields."""
-    return flight_fields(parse_lines(lines, line_col))
+    return flight_fields(parse_lines(lines, line_col), extra)
 
 
 def is_well_formed() -> Column:
@@ -100,14 +105,14 @@ def report_rules(year: int | None = 2007) -> Column:
     return cond
 
 
-def eligible(lines: DataFrame, year: int | None = 2007) -> DataFrame:
+def eligible(lines: DataFrame, year: int | None = 2007, extra=ALL_EXTRAS) -> DataFrame:
     """Flights the monthly report counts, still carrying all parsed columns."""
-    return flights(lines).where(report_rules(year))
+    return flights(lines, extra=extra).where(report_rules(year))
 
 
 def eligible_flights(lines: DataFrame, year: int = 2007) -> DataFrame:
     """line_id, carrier, month and delay of every flight the report counts."""
-    return eligible(lines, year).select("line_id", "carrier", "month", "delay")
+    return eligible(lines, year, extra=()).select("line_id", "carrier", "month", "delay")
 
 
 def typed_flights(lines: DataFrame) -> DataFrame:
@@ -143,7 +148,7 @@ def unloadable_reason(line_col: str = "line") -> Column:
 def quarantine_malformed(lines: DataFrame) -> DataFrame:
     """Lines the monthly report cannot parse, each with its first failing reason."""
     return (
-        flights(lines)
+        flights(lines, extra=())
         .select("line_id", "file_name", "line_no", malformed_reason().alias("reason"))
         .where(F.col("reason").isNotNull())
     )

@@ -108,7 +108,7 @@ def split_malformed(lines: DataFrame, quarantine_path: str, good_path: str) -> N
     while both tables are written.
     """
     judged = (
-        flights(lines).select(*lines.columns, malformed_reason().alias("reason"))
+        flights(lines, extra=()).select(*lines.columns, malformed_reason().alias("reason"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     judged.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "reason") \
@@ -168,7 +168,7 @@ def exact_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery: lines, blank, headers, unloadable and malformed counts."""
-    parsed = flights(_lines(spark, data_dir))
+    parsed = flights(_lines(spark, data_dir), extra=())
     blank = F.coalesce(F.col("line"), F.lit("")).rlike(r"^\s*$")
     unloadable = ~is_loadable()
     malformed = unloadable | malformed_reason().isNotNull()

@@ -30,7 +30,7 @@ def lines_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_means(lines: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """carrier, month, total, n, mean and ceil_mean of the year's eligible flights."""
-    return agg.with_ceil_mean(agg.monthly_mean(eligible(lines, year)))
+    return agg.with_ceil_mean(agg.monthly_mean(eligible(lines, year, extra=())))
 
 
 def monthly_mean(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -56,7 +56,7 @@ def monthly_delay_wide(spark: SparkSession, data_dir: str, year: int = DEFAULT_Y
 
 def monthly_delay_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum, count and mean delay per carrier, year and month over every year."""
-    return agg.monthly_mean(eligible(lines_of(spark, data_dir), None), keys=("carrier", "year", "month"))
+    return agg.monthly_mean(eligible(lines_of(spark, data_dir), None, extra=()), keys=("carrier", "year", "month"))
 
 
 def monthly_delay_by_origin(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -182,14 +182,14 @@ def route_monthly_delay(spark: SparkSession, data_dir: str, year: int = DEFAULT_
 
 def carrier_month_rank(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Carriers ranked by mean delay within each month, best first; ties share a rank."""
-    monthly = agg.monthly_mean(eligible(lines_of(spark, data_dir), year))
+    monthly = agg.monthly_mean(eligible(lines_of(spark, data_dir), year, extra=()))
     by_month = Window.partitionBy("month").orderBy(F.col("mean").asc())
     return monthly.select("month", "carrier", "n", "mean", F.rank().over(by_month).cast("int").alias("rank"))
 
 
 def shard_balance(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, shards: int = 6) -> DataFrame:
     """Carriers, report lines and flights in each shard of the CSV report."""
-    monthly = agg.with_shard(agg.monthly_mean(eligible(lines_of(spark, data_dir), year)), shards=shards)
+    monthly = agg.with_shard(agg.monthly_mean(eligible(lines_of(spark, data_dir), year, extra=())), shards=shards)
     return monthly.groupBy("shard").agg(
         F.count_distinct("carrier").alias("carriers"),
         F.count(F.lit(1)).alias("report_lines"),
@@ -232,7 +232,7 @@ def departure_hour_delay(spark: SparkSession, data_dir: str, year: int = DEFAULT
 def lossy_key_impact(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Eligible flights and mean delay per carrier and month, straight and through the keyed table."""
     lines = lines_of(spark, data_dir)
-    csv_side = agg.monthly_mean(eligible(lines, year)).select(
+    csv_side = agg.monthly_mean(eligible(lines, year, extra=())).select(
         "carrier", "month", F.col("n").alias("csv_n"), F.col("mean").alias("csv_mean")
     )
     winners = latest_per_key(table_rows(lines).select("row_key", "line_id", "entire_row", "landed_at",
@@ -252,7 +252,7 @@ def lossy_key_impact(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEA
 
 def csv_report(lines: DataFrame, year: int = DEFAULT_YEAR, shards: int = 6) -> DataFrame:
     """The CSV monthly delay report: running ceiling-mean vectors, sharded by carrier."""
-    return agg.csv_report_lines(agg.monthly_mean(eligible(lines, year)), shards=shards)
+    return agg.csv_report_lines(agg.monthly_mean(eligible(lines, year, extra=())), shards=shards)
 
 
 def monthly_delay_from_csv(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR,

@@ -40,7 +40,7 @@ def stored_flights(cells: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     rejects a flag of exactly ``1``; the stored cell already had to be ``0.00``.
     """
     scanned = scan_cells(cells, year).select("row_key", F.col("entire_row").alias("line"))
-    parsed = flights(scanned)
+    parsed = flights(scanned, extra=())
     rules = (
         fl.well_formed()
         & F.coalesce(F.col("year") == year, F.lit(False))

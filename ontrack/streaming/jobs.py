@@ -78,7 +78,7 @@ def monthly_delay_stream(lines: DataFrame, report_path: str, checkpoint: str, ye
     from them and written as that batch's version.
     """
     monthly = (
-        eligible(lines, year)
+        eligible(lines, year, extra=())
         .groupBy("carrier", "month")
         .agg(F.sum("delay").alias("total"), F.count(F.lit(1)).alias("n"))
     )
@@ -176,7 +176,7 @@ def quarantine_stream(lines: DataFrame, quarantine_path: str, good_path: str, ch
     """Route malformed lines to the quarantine and pass good lines on unchanged."""
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        judged = flights(batch).select(*LINE_SCHEMA.fieldNames(), malformed_reason().alias("reason"))
+        judged = flights(batch, extra=()).select(*LINE_SCHEMA.fieldNames(), malformed_reason().alias("reason"))
         judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
         _write_batch(judged.where(F.col("reason").isNotNull())
                      .select("line_id", "file_name", "line_no", "reason"), quarantine_path, batch_id)
@@ -197,7 +197,7 @@ def late_cutoff_stream(lines: DataFrame, counts_path: str, late_path: str, check
     ``cutoff_days`` or more after that is late: it is written to the side
     output and counted apart, never into the month's mean.
     """
-    counted = flights(lines).where(report_rules(None))
+    counted = flights(lines, extra=()).where(report_rules(None))
     month_start = F.make_date(F.col("year"), F.col("month"), F.lit(1))
     cutoff = F.date_add(F.add_months(month_start, 1), cutoff_days).cast("timestamp_ntz")
     tagged = counted.select(
