@@ -31,7 +31,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ontrack.llm.components import components
-from ontrack.llm.storage import written
+from ontrack.llm.storage import likely_members, written
 from ontrack.llm.words import distinct_shingles, key_runs, mixed
 
 # Chance that a pair exactly at the threshold shares no block.
@@ -39,7 +39,7 @@ MISSED = 1e-7
 # Minimum hashes that make one block key.
 ROWS = 5
 # Groups that shingles are hashed into: the coordinates of the R-tree.
-GROUPS = 64
+GROUPS = 128
 # Points in a leaf of the R-tree, and classes of one block searched in one task.
 LEAF, TASK_POINTS = 32, 4096
 
@@ -132,7 +132,7 @@ class CountTree:
 
 
 def _points(run: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    counts = np.frombuffer(b"".join(run["counts"]), np.uint32).reshape(-1, GROUPS).astype(np.int64)
+    counts = np.frombuffer(b"".join(run["counts"]), np.uint32).reshape(-1, GROUPS).astype(np.int32)
     return counts, run["n_shingles"].to_numpy()
 
 
@@ -253,11 +253,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
                      "shared-blocks")
     members = blocks.select("set_id").distinct()
     points = written(classes.drop("keys").join(members, "set_id"), "block-points")
-    # The text of one document per class; its set_id tells it from others with its doc_id.
-    texts = written(
-        source.join(points.select(F.col("doc_id").alias("kept_id")).distinct(),
-                    F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi"),
-        "block-texts")
+    # The text of one document per class; the exact join is on the set, as doc_ids may repeat.
+    texts = likely_members(source, "doc_id", points.select("doc_id"))
     texts = written(_with_set_id(texts, words).join(members, "set_id", "left_semi").dropDuplicates(["set_id"]),
                     "class-texts")
 

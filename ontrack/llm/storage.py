@@ -8,6 +8,7 @@ executor costs only the tasks it ran, since the files are shared.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ontrack.workspace import fresh_dir
 
@@ -17,3 +18,35 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+# Bits of the membership filter below: 2 MB, whatever the number of members.
+FILTER_BITS = 1 << 24
+
+
+def likely_members(df: DataFrame, column: str, members: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``column`` may be in the single column of ``members``.
+
+    Drops most rows that a later exact join would drop, before they are
+    shuffled. The filter is a bitmap of fixed size, at most 2**18 broadcast
+    rows; when it fills up it only lets more rows through.
+    """
+    name = members.columns[0]
+    marks = members.select(F.pmod(F.xxhash64(name), F.lit(FILTER_BITS)).alias("_bit")).groupBy(
+        F.expr("_bit div 64").alias("_word")).agg(F.expr("bit_or(shiftleft(1L, cast(_bit % 64 as int)))").alias("_bits"))
+    return (df.withColumn("_bit", F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)))
+            .withColumn("_word", F.expr("_bit div 64"))
+            .join(F.broadcast(marks), "_word")
+            .where("shiftright(_bits, cast(_bit % 64 as int)) & 1 = 1")
+            .drop("_word", "_bit", "_bits"))
+
+
+def free_names(df: DataFrame, *wanted: str) -> list[str]:
+    """Names like ``wanted`` that no column of ``df`` has in any case."""
+    taken, names = {c.lower() for c in df.columns}, []
+    for name in wanted:
+        while name.lower() in taken:
+            name = f"_{name}"
+        taken.add(name.lower())
+        names.append(name)
+    return names
