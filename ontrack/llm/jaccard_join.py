@@ -31,7 +31,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ontrack.llm.components import components
-from ontrack.llm.storage import likely_members, written
+from ontrack.llm.storage import free_names, likely_members, written
 from ontrack.llm.words import distinct_shingles, key_runs, mixed
 
 # Chance that a pair exactly at the threshold shares no block.
@@ -73,19 +73,19 @@ def _profiles(docs: DataFrame, words: int, share: float) -> DataFrame:
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, row_key, text in zip(batch["doc_id"], batch["row_key"], batch["text"]):
                 s = distinct_shingles(text, words)
                 if len(s) == 0:
-                    out.append((doc_id, 0, None, None, None))
+                    out.append((doc_id, row_key, 0, None, None, None))
                     continue
                 counts = np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
-                out.append((doc_id, len(s), xxhash.xxh3_128_digest(s.tobytes()), _block_keys(s, factors),
+                out.append((doc_id, row_key, len(s), xxhash.xxh3_128_digest(s.tobytes()), _block_keys(s, factors),
                             counts.astype(np.uint32).tobytes()))
-            yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "set_id", "keys", "counts"]).astype(
+            yield pd.DataFrame(out, columns=["doc_id", "row_key", "n_shingles", "set_id", "keys", "counts"]).astype(
                 {"doc_id": "Int64"})
 
     return docs.mapInPandas(
-        profile, "doc_id long, n_shingles long, set_id binary, keys array<long>, counts binary")
+        profile, "doc_id long, row_key long, n_shingles long, set_id binary, keys array<long>, counts binary")
 
 
 def _ratio_bound(low: np.ndarray, sizes_a: np.ndarray, sizes_b: np.ndarray) -> np.ndarray:
@@ -225,24 +225,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     return pairs.join(side[0], "a").join(side[1], "b").mapInPandas(check, "a binary, b binary")
 
 
-def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Group documents whose sets of word shingles are similar.
-
-    ``docs`` has doc_id (long) and text; other columns are ignored. Words are
-    runs of characters other than ASCII white space, with A-Z in lower case.
-    Two documents link when their distinct shingles of ``words`` words are at
-    least ``percent`` per cent the same (intersection over union). A text with
-    fewer words counts as one shingle; null, empty and blank texts have none
-    and link with nothing.
-
-    Returns one row per input row: doc_id, n_shingles and component_id, the
-    smallest doc_id that links lead to. Rows with the same doc_id stay
-    separate rows and link only if their texts do. A null doc_id is allowed
-    and never the smallest, unless its group has no other. An empty table
-    gives an empty one.
-    """
+def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Every row as doc_id, row_key, n_shingles and component, null for texts without words."""
     share = percent / 100
-    source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
+                         F.xxhash64("doc_id", "text").alias("row_key"))
     profiles = written(_profiles(source, words, share), "shingle-profiles")
     classes = profiles.where("n_shingles > 0").select(
         "set_id", "doc_id", "n_shingles", "keys", "counts").dropDuplicates(["set_id"])
@@ -267,15 +254,50 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     if not more.isEmpty():
         labels = components(links.unionByName(more))
 
-    named = profiles.select("doc_id", "n_shingles", "set_id").join(
+    return profiles.select("doc_id", "row_key", "n_shingles", "set_id").join(
         labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
+
+def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Group documents whose sets of word shingles are similar.
+
+    ``docs`` has doc_id (long) and text; other columns are ignored. Words are
+    runs of characters other than ASCII white space, with A-Z in lower case.
+    Two documents link when their distinct shingles of ``words`` words are at
+    least ``percent`` per cent the same (intersection over union). A text with
+    fewer words counts as one shingle; null, empty and blank texts have none
+    and link with nothing.
+
+    Returns one row per input row: doc_id, n_shingles and component_id, the
+    smallest doc_id that links lead to. Rows with the same doc_id stay
+    separate rows and link only if their texts do. A null doc_id is allowed
+    and never the smallest, unless its group has no other. An empty table
+    gives an empty one.
+    """
+    named = _grouped(docs, words, percent)
     least = named.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return named.join(least, "component", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
+def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each group of similar documents: the smallest doc_id.
+
+    All columns stay as they are. Texts without words are in no group and all
+    stay. Of rows that share the smallest doc_id, one stays.
+    """
+    key, count = free_names(docs, "row_key", "copy")
+    grouped = _grouped(docs, words, percent)
+    kept = (grouped.where("component is not null").groupBy("component")
+            .agg(F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias(key))
+            .select(key, F.lit(True).alias(count)))
+    wordless = grouped.where("component is null").select(F.col("row_key").alias(key), F.lit(False).alias(count)).distinct()
+    joined = docs.withColumn(key, F.xxhash64("doc_id", "text")).join(kept.unionByName(wordless), key)
+    first = F.row_number().over(W.partitionBy(key).orderBy(key))
+    return joined.withColumn(count, F.when(F.col(count), first).otherwise(1)).where(F.col(count) == 1).select(*docs.columns)
+
+
 def _with_set_id(texts: DataFrame, words: int) -> DataFrame:
     def identify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -12,6 +12,7 @@ it is written, gets the same one.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import re
 import unicodedata
 
@@ -46,11 +47,15 @@ SYLLABLES = {
 }
 _GENDER = {t: g for g, titles in (("m", MALE), ("f", FEMALE), ("n", NEUTRAL)) for t in titles}
 _NAME_WORD = r"[^\W\d_][^\W\d_'’-]+"
-FINDER = re.compile(
-    r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
-    r"|(?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\w]|\.\d)"
-    r"|(?<![\w.])(?P<number>\+?\(?\d(?:[ ().-]{0,2}\d){8,18})(?!\w)"
-    r"|\b(?P<title>" + "|".join(_GENDER) + r")\.?[ ](?P<name>" + _NAME_WORD + r"(?:[ ]" + _NAME_WORD + r"){0,2})")
+EMAIL = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+")
+_BYTE = "(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+NUMBER = re.compile(
+    rf"(?<![\w.])(?:(?P<ip>(?:{_BYTE}\.){{3}}{_BYTE})(?!\w|\.[0-9])"
+    r"|(?P<number>\+?\(?[0-9](?:[ ().-]{0,2}[0-9]){8,18})(?!\w))")
+NAME = re.compile(
+    r"\b(?P<title>" + "|".join(_GENDER) + r")\.?[ ](?P<name>" + _NAME_WORD + r"(?:[ ]" + _NAME_WORD + r"){0,2})")
+DIGIT = re.compile("[0-9]")
+TITLE_ENDS = tuple(title + end for title in _GENDER for end in " .")
 SPANS_TYPE = "array<struct<start: int, end: int, kind: string, entity: string>>"
 
 
@@ -59,25 +64,37 @@ def _script(name: str) -> str:
     return script if script in SYLLABLES else "latin"
 
 
+def _named(m: re.Match) -> tuple[int, int, str, str] | None:
+    """The capitalised words after a title as an entity."""
+    words = list(itertools.takewhile(lambda word: word[0].isupper(), m["name"].split(" ")))
+    if not words:
+        return None
+    name, start = " ".join(words), m.start("name")
+    return start, start + len(name), f"name-{_script(name)}-{_GENDER[m['title']]}-{len(words)}", name.casefold()
+
+
 def find_entities(text: str | None) -> list[tuple[int, int, str, str]]:
-    """Personal data in a text: start, end (exclusive), kind and normalised entity."""
+    """Personal data in a text: start, end (exclusive), kind and normalised entity.
+
+    Each pattern runs only on texts with a character or title it needs.
+    """
     found = []
-    for m in FINDER.finditer(text or ""):
-        if m["name"]:
-            words = []
-            for word in m["name"].split(" "):
-                if not word[0].isupper():
-                    break
-                words.append(word)
-            if words:
-                name, start = " ".join(words), m.start("name")
-                kind = f"name-{_script(name)}-{_GENDER[m['title']]}-{len(words)}"
-                found.append((start, start + len(name), kind, name.casefold()))
-        elif m["number"]:
-            found.append((*m.span(), "number", re.sub(r"\D", "", m[0])))
-        else:
-            found.append((*m.span(), m.lastgroup, m[0].lower()))
-    return found
+    if not text:
+        return found
+    if "@" in text:
+        found += [(*m.span(), "email", m[0].lower()) for m in EMAIL.finditer(text)]
+    if DIGIT.search(text):
+        found += [(*m.span(), m.lastgroup, re.sub("[^0-9.]" if m["ip"] else "[^0-9]", "", m[0]))
+                  for m in NUMBER.finditer(text)]
+    if any(end in text for end in TITLE_ENDS):
+        found += filter(None, map(_named, NAME.finditer(text)))
+    found.sort()
+    apart, last = [], 0
+    for entity in found:
+        if entity[0] >= last:
+            apart.append(entity)
+            last = entity[1]
+    return apart
 
 
 class _Draws:
