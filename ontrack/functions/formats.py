@@ -58,17 +58,35 @@ def format_pairs(vector: Column) -> Column:
     )
 
 
+def two_decimals(value: Column) -> Column:
+    """Text with two decimals, rounded half up on the exact binary value.
+
+    ``%.2f`` rounds the shortest decimal text of a double: 0.075, which is
+    stored slightly below the tie, would give 0.08. The fraction in units of
+    2**-60 is an exact integer, so the hundredths are counted without error.
+    """
+    size = F.abs(value)
+    whole = F.floor(size)
+    units = ((size - whole) * float(1 << 60)).cast("bigint").cast("decimal(20,0)")
+    unit = F.lit(1 << 60).cast("decimal(20,0)")
+    rounded = units * 100 + (1 << 59)
+    # Decimal division rounds its last digit, so the remainder goes first.
+    cents = ((rounded - rounded % unit) / unit).cast("bigint")
+    sign = F.when(value < 0, "-").otherwise("")
+    return F.format_string("%s%d.%02d", sign, whole + F.floor(cents / 100), cents % 100)
+
+
 def format_pairs_2dp(month: Column, mean: Column) -> Column:
     """Twelve pairs with ``month`` showing mean at two decimals, others ``0``.
 
     A null mean (no numeric value) leaves every slot at ``0``. Two-decimal
-    text rounds half up on the exact binary value, as Java's formatter does.
+    text rounds half up on the exact binary value.
     """
     return F.array_join(
         F.transform(
             F.sequence(F.lit(1), F.lit(MONTHS)),
             lambda k: F.when(
-                (k == month) & mean.isNotNull(), F.format_string("(%d, %.2f)", k, mean)
+                (k == month) & mean.isNotNull(), F.format_string("(%d, %s)", k, two_decimals(mean))
             ).otherwise(F.format_string("(%d, 0)", k)),
         ),
         ", ",

@@ -8,14 +8,13 @@ lineage stays one round deep and a lost executor costs at most one round.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ontrack.workspace import checkpoint_root
 
-MAX_ROUNDS = 200
-
-
 def _checkpointed(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -34,23 +33,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Least airport code reachable from each airport, by repeated label propagation.
 
     Edges are taken as undirected. Each round every airport takes the least
-    label among itself and its neighbours; it stops when no label changes.
+    label among itself and its neighbours, then the label of that airport, so
+    long chains close in few rounds; it stops when no label changes.
     """
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = _checkpointed(both.where(F.col("src") != F.col("dst")).distinct())
     labels = _checkpointed(nodes_of(edges).select("airport", F.col("airport").alias("label")))
-    for _ in range(MAX_ROUNDS):
+    while True:
         offers = (
             both.join(labels.withColumnRenamed("airport", "src"), "src")
             .groupBy(F.col("dst").alias("airport"))
             .agg(F.min("label").alias("offer"))
         )
-        updated = labels.join(offers, "airport", "left").select(
+        nearest = _checkpointed(labels.join(offers, "airport", "left").select(
             "airport",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
+            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("near"),
             (F.col("offer") < F.col("label")).alias("_changed"),
-        )
-        updated = _checkpointed(updated)
+        ))
+        known = nearest.select(F.col("airport").alias("near"), F.col("near").alias("label"))
+        updated = _checkpointed(nearest.join(known, "near").select("airport", "label", "_changed"))
         changed = not updated.where(F.col("_changed")).isEmpty()
         labels = updated.drop("_changed")
         if not changed:
@@ -81,7 +82,7 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
         )
     )
     dangling = scores.where(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
-    for _ in range(MAX_ROUNDS):
+    while True:
         received = (
             links.join(scores.select(F.col("airport").alias("src"), "score"), "src")
             .groupBy(F.col("dst").alias("airport"))
@@ -112,7 +113,7 @@ def hops_from(edges: DataFrame, start: str) -> DataFrame:
     links = _checkpointed(edges.select("src", "dst").distinct())
     reached = _checkpointed(spark.createDataFrame([(start, 0)], "airport string, hops int"))
     frontier = reached
-    for depth in range(1, MAX_ROUNDS + 1):
+    for depth in itertools.count(1):
         step = (
             links.join(frontier.select(F.col("airport").alias("src")), "src")
             .select(F.col("dst").alias("airport"))

@@ -86,9 +86,9 @@ def validate_landed(manifest: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def validate_landed_files(spark: SparkSession, data_dir: str, fail_on_problem: bool = False) -> DataFrame:
-    """Check deliveries against the manifest; optionally fail when any is not ok."""
+    """Check deliveries against the manifest; log an alert, or fail, when any is not ok."""
     result = validate_landed(_manifest(spark, data_dir), _lines(spark, data_dir))
-    if fail_on_problem and not result.where(F.col("status") != "ok").isEmpty():
+    if alert_on_problems(result) and fail_on_problem:
         raise ValueError("deliveries disagree with the provider manifest")
     return result
 

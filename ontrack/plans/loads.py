@@ -13,7 +13,6 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,14 +102,14 @@ def upsert_table(spark: SparkSession, lines: DataFrame, table_root: str,
     same lines yields the same table. ``current`` stands for the table when
     the folder holds no snapshot yet.
     """
-    classified = classified_rows(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = classified_rows(lines)
     refused(classified).write.mode("errorifexists").parquet(quarantine_path)
+    commit = ft.last_commit_number(spark, table_root)
     current = ft.read_table(spark, table_root) if current is None else current
     latest = latest_per_key(accepted(classified))
     updates = latest.withColumn("written_at", F.col("landed_at").cast("timestamp_ntz"))
     merged = merge_rows(current, updates)
-    ft.replace_table(spark, merged, table_root)
-    classified.unpersist()
+    ft.replace_table(spark, merged, table_root, base=commit)
     return ft.read_table(spark, table_root)
 
 
@@ -150,49 +149,57 @@ def resume_load(spark: SparkSession, lines: DataFrame, load_log: DataFrame, tabl
     Applying all pending deliveries in one merge, the latest line winning per
     key in landing order, leaves the same table as applying them one by one.
     The load log with the new attempts (a started and then an applied row per
-    delivery) is written to ``log_path``; unloadable lines go to
+    delivery) is written to ``log_path``, the started ones before the merge; unloadable lines go to
     ``rejected_path``. Run again with the new log, nothing is pending.
     """
+    known = load_log.select(
+        "attempt_id", "landing_id", F.col("started_at").cast("timestamp_ntz"),
+        F.col("finished_at").cast("timestamp_ntz"), "status", "message",
+    )
     todo = pending(lines, load_log).select("landing_id", "apply_order")
+    if todo.isEmpty():
+        known.write.mode("errorifexists").parquet(log_path)
+        return ft.read_table(spark, table_root) if current is None else ft.with_layout_columns(current).drop(ft.YEAR_PART)
     todo_lines = lines.join(todo.select("landing_id"), "landing_id", "left_semi")
-    classified = classified_rows(todo_lines).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = classified_rows(todo_lines)
     refused(classified).write.mode("errorifexists").parquet(rejected_path)
     started = dt.datetime.now()
+    base = load_log.agg(F.max("attempt_id")).first()[0]
+    base = -1 if base is None else base
+
+    def attempts(offset: int, finished: dt.datetime | None, status: str) -> DataFrame:
+        return todo.select(
+            (F.lit(base) + 2 * F.col("apply_order") - 1 + offset).cast("bigint").alias("attempt_id"),
+            "landing_id", F.lit(started).cast("timestamp_ntz").alias("started_at"),
+            F.lit(finished).cast("timestamp_ntz").alias("finished_at"), F.lit(status).alias("status"),
+            F.lit(None).cast("string").alias("message"),
+        )
+
+    known.unionByName(attempts(0, None, "started")).write.mode("errorifexists").parquet(log_path)
+    outcome = "failed"
     try:
+        commit = ft.last_commit_number(spark, table_root)
         current = ft.read_table(spark, table_root) if current is None else current
         latest = latest_per_key(accepted(classified))
         updates = latest.withColumn("written_at", F.col("landed_at").cast("timestamp_ntz"))
-        ft.replace_table(spark, merge_rows(current, updates), table_root)
+        ft.replace_table(spark, merge_rows(current, updates), table_root, base=commit)
         outcome = "applied"
-    except Exception:
-        outcome = "failed"
-        raise
     finally:
-        finished = dt.datetime.now()
-        base = load_log.agg(F.max("attempt_id")).first()[0]
-        base = -1 if base is None else base
-        new_rows = todo.select(
-            "landing_id",
-            (F.lit(base) + 2 * F.col("apply_order") - 1).cast("bigint").alias("attempt_id"),
-        )
-        started_rows = new_rows.select(
-            "attempt_id", "landing_id", F.lit(started).cast("timestamp_ntz").alias("started_at"),
-            F.lit(None).cast("timestamp_ntz").alias("finished_at"), F.lit("started").alias("status"),
-            F.lit(None).cast("string").alias("message"),
-        )
-        done_rows = new_rows.select(
-            (F.col("attempt_id") + 1).alias("attempt_id"), "landing_id",
-            F.lit(started).cast("timestamp_ntz").alias("started_at"),
-            F.lit(finished).cast("timestamp_ntz").alias("finished_at"), F.lit(outcome).alias("status"),
-            F.lit(None).cast("string").alias("message"),
-        )
-        load_log.select(
-            "attempt_id", "landing_id", F.col("started_at").cast("timestamp_ntz"),
-            F.col("finished_at").cast("timestamp_ntz"), "status", "message",
-        ).unionByName(started_rows).unionByName(done_rows).write.mode("errorifexists").parquet(log_path)
+        attempts(1, dt.datetime.now(), outcome).write.mode("append").parquet(log_path)
     return ft.read_table(spark, table_root)
 
 
+def newest_log(spark: SparkSession, log_root: str) -> DataFrame | None:
+    """The load log that the last run under ``log_root`` left, or None."""
+    fs, folder = ft.hadoop_fs(spark, log_root)
+    if not fs.exists(folder):
+        return None
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    runs = sorted(s.getPath().getName() for s in fs.listStatus(folder)
+                  if fs.exists(marker(f"{log_root}/{s.getPath().getName()}/_SUCCESS")))
+    return read_load_log(spark, f"{log_root}/{runs[-1]}") if runs else None
+
+
 # Jobs over a data folder holding the delivered lines, the load log and a flat
 # export of the keyed table.
 
@@ -233,9 +240,15 @@ def upsert_flight_table(spark: SparkSession, data_dir: str, table_root: str | No
 
 
 def resume_flight_load(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
-    """Apply the deliveries the load log does not show as applied, and return the table."""
+    """Apply the deliveries the load log does not show as applied, and return the table.
+
+    The log that an earlier run left in ``table_root`` goes before the data
+    folder's, so a run after a successful one applies nothing.
+    """
     root = table_root or fresh_dir(spark, "flight-table")
-    load_log = read_load_log(spark, table_path(data_dir, LOAD_LOG_TABLE))
+    load_log = newest_log(spark, f"{root}/load_log")
+    if load_log is None:
+        load_log = read_load_log(spark, table_path(data_dir, LOAD_LOG_TABLE))
     run = _run_id()
     merged = resume_load(spark, _lines(spark, data_dir), load_log, root,
                          f"{root}/load_log/{run}", f"{root}/rejected/{run}", _current(spark, data_dir, root))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from ontrack.operators import graph, models, sketches
 from ontrack.operators.cleaning import eligible, flights
 from ontrack.plans.reports import DEFAULT_YEAR, lines_of
 
+log = logging.getLogger(__name__)
+
 SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 42
 
@@ -46,10 +50,13 @@ def sampled_monthly_mean(spark: SparkSession, data_dir: str, year: int = DEFAULT
                          fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
     """Monthly mean delay per carrier estimated from a random sample of the lines.
 
+    A hash of the line's id and the seed decides whether it is in the sample,
+    so the sample is the same however the table is split.
     Columns: carrier, month, sampled_n, mean, est_flights (sampled_n scaled
     by the fraction) and std_error of the mean.
     """
-    sample = lines_of(spark, data_dir).sample(fraction=fraction, seed=seed)
+    sample = lines_of(spark, data_dir).where(
+        F.pmod(F.xxhash64("line_id", F.lit(seed)), F.lit(1_000_000)) < round(fraction * 1_000_000))
     return sketches.sampled_means(eligible(sample, year), fraction)
 
 
@@ -93,7 +100,8 @@ def late_arrival_classifier(spark: SparkSession, data_dir: str, year: int = DEFA
     quarter is logged.
     """
     feats = models.schedule_features(eligible(lines_of(spark, data_dir), year))
-    scored, _auc = models.late_arrival_model(feats)
+    scored, auc = models.late_arrival_model(feats)
+    log.warning("area under the ROC curve on the scored quarter: %.3f", auc)
     return scored.select("line_id", "p_late")
 
 

@@ -11,7 +11,6 @@ replace it, and a failed job leaves the previous snapshot current.
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,19 +96,34 @@ def current_snapshot(spark: SparkSession, root: str) -> str | None:
     return current_commit(spark, root)[0]
 
 
-def replace_table(spark: SparkSession, df: DataFrame, root: str, note: str | None = None) -> str:
+def last_commit_number(spark: SparkSession, root: str) -> int:
+    """Number of the table's newest commit; 0 if it has none.
+
+    Read it before reading a table that is to be replaced, and pass it on.
+    """
+    fs, commits = hadoop_fs(spark, _commit_dir(root))
+    if not fs.exists(commits):
+        return 0
+    names = [s.getPath().getName() for s in fs.listStatus(commits)]
+    return max((int(n.split(".")[0].split("-")[0]) for n in names if n.endswith(".commit")), default=0)
+
+
+def replace_table(spark: SparkSession, df: DataFrame, root: str, note: str | None = None,
+                  base: int | None = None) -> str:
     """Write ``df`` as a new snapshot and make it current in one commit.
 
     The commit is the creation of one new small file (holding the snapshot
-    name and an optional note), which fails rather than overwrite if another
-    writer committed the same name.
+    name and an optional note), numbered one above the commit that was current
+    before the write. If another writer committed meanwhile, that number is
+    taken and the replacement fails instead of undoing the other's.
     """
-    name = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
+    number = (last_commit_number(spark, root) if base is None else base) + 1
+    name = f"{number:015d}-{uuid.uuid4().hex[:12]}"
     snapshot = f"{root.rstrip('/')}/snapshots/{name}"
     write_table_files(df, snapshot)
     fs, _ = hadoop_fs(spark, root)
     jvm = spark.sparkContext._jvm
-    commit = jvm.org.apache.hadoop.fs.Path(f"{_commit_dir(root)}/{name}.commit")
+    commit = jvm.org.apache.hadoop.fs.Path(f"{_commit_dir(root)}/{number:015d}.commit")
     out = fs.create(commit, False)
     try:
         text = name if note is None else f"{name}\n{note}"

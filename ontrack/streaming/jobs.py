@@ -232,13 +232,12 @@ def late_cutoff_stream(lines: DataFrame, counts_path: str, late_path: str, check
 # --- landing volume ------------------------------------------------------------
 
 def landing_volume_stream(lines: DataFrame, volume_path: str, checkpoint: str,
-                          lateness: str = "1 day", once: bool = True):
+                          once: bool = True):
     """Lines and distinct deliveries landed per hour.
 
-    Hour windows are updated as lines arrive; state for windows older than
-    the watermark (``lateness`` behind the newest landing) is dropped. Each
-    batch writes the windows it changed; the current figure of a window is
-    its newest version.
+    Hour windows are updated as lines arrive, however late; the state is one
+    row per hour and stays. Each batch writes the windows it changed; the
+    current figure of a window is its newest version.
     """
     # Event time as an instant whose epoch reading is the landing wall clock,
     # so hour windows align to whole hours whatever the session time zone.
@@ -246,7 +245,6 @@ def landing_volume_stream(lines: DataFrame, volume_path: str, checkpoint: str,
     event = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col("landed_at")))
     volume = (
         lines.select("landing_id", event.alias("event"))
-        .withWatermark("event", lateness)
         .groupBy(F.window("event", "1 hour").alias("w"))
         .agg(F.count(F.lit(1)).alias("lines"), F.size(F.collect_set("landing_id")).cast("bigint").alias("files"))
         .select(F.timestamp_add("MICROSECOND", F.unix_micros(F.col("w.start")), epoch).alias("window_start"),

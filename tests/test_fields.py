@@ -5,6 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ontrack.functions import fields as fl
+from ontrack.functions import formats
 
 
 def reference_fields(line: str):
@@ -104,3 +105,9 @@ def test_reference_sql_split_matches_reference(lines):
         assert oq == open_quote
         if not open_quote:
             assert u == fields and nf == len(fields)
+
+
+def test_two_decimals_round_the_exact_value(spark):
+    cases = {0.075: "0.07", 1.005: "1.00", 0.125: "0.13", 12.0: "12.00", 99.999: "100.00", -0.125: "-0.13", 0.0: "0.00"}
+    rows = spark.createDataFrame([(x,) for x in cases], "x double").select("x", formats.two_decimals(F.col("x")).alias("t"))
+    assert {r.x: r.t for r in rows.collect()} == cases

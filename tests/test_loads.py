@@ -1,8 +1,10 @@
 """Re-running loads: an upsert twice gives the same table; a resumed load applies nothing twice."""
 
+import pytest
+
 from ontrack.plans import loads
 from ontrack.sources import flight_table as ft
-from ontrack.sources.tables import read_load_log
+from ontrack.sources.tables import read_flight_cells, read_load_log
 
 
 def table_rows(spark, root):
@@ -48,3 +50,22 @@ def test_quarantine_and_good_lines_split_the_input(spark, data_root, tmp_path):
     all_rows = {tuple(r) for r in lines.collect()}
     assert good_rows | {r for r in all_rows if r[0] in bad} == all_rows
     assert not any(r[0] in bad for r in good_rows)
+
+
+def test_second_resume_applies_nothing(spark, data_root, tmp_path):
+    root, folder = str(tmp_path / "table"), f"{data_root}/sf0.001"
+    first = loads.resume_flight_load(spark, folder, root).count()
+    log, number = loads.newest_log(spark, f"{root}/load_log").count(), ft.last_commit_number(spark, root)
+    assert loads.resume_flight_load(spark, folder, root).count() == first
+    assert loads.newest_log(spark, f"{root}/load_log").count() == log
+    assert ft.last_commit_number(spark, root) == number == 1
+
+
+def test_second_of_two_writers_fails(spark, data_root, tmp_path):
+    root = str(tmp_path / "table")
+    cells = read_flight_cells(spark, f"{data_root}/sf0.001/flight_cells.parquet")
+    seen = ft.last_commit_number(spark, root)
+    ft.replace_table(spark, cells, root, base=seen)
+    with pytest.raises(Exception, match="exist"):
+        ft.replace_table(spark, cells.limit(1), root, base=seen)
+    assert ft.read_table(spark, root).count() == cells.count()

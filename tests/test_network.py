@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ontrack.operators.cleaning import eligible
+from ontrack.operators import graph
 from ontrack.plans import network
 from ontrack.plans.reports import lines_of
 
@@ -89,3 +90,9 @@ def test_classifier_keeps_scored_months_out_and_ranks(spark, data_root):
     assert joined.where(F.col("month") < 10).isEmpty()
     assert scored.count() == lines.where(F.col("month") >= 10).count()
     assert scored.where((F.col("p_late") < 0) | (F.col("p_late") > 1)).isEmpty()
+
+
+def test_long_chain_is_one_network(spark):
+    stops = [f"{i:04d}" for i in range(260)]
+    edges = spark.createDataFrame(list(zip(stops, stops[1:])), "src string, dst string")
+    assert {tuple(r) for r in graph.connected_components(edges).select("component", "size").collect()} == {("0000", 260)}
