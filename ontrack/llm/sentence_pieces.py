@@ -20,11 +20,11 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
+from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 MARK = "▁"
 # Characters encoded at a time: bounds a task's memory however long the texts are.
-BATCH_CHARS = 2_000_000
+BATCH_CHARS = 200_000
 # Piece types and model types as numbered in the model file.
 UNKNOWN, CONTROL, USER_DEFINED, BYTE = 2, 3, 4, 6
 UNIGRAM, BPE = 1, 2
@@ -89,7 +89,7 @@ def _merges(model: PieceModel) -> list[tuple[str, str]]:
 
 
 def build_tokenizer(model: PieceModel) -> Tokenizer:
-    """The model as a tokenizers pipeline: normaliser, space marks, pieces, decoder."""
+    """The model as a tokenizers pipeline: normaliser, space marks and pieces."""
     unknown = model.pieces[model.unknown][0]
     if model.kind == BPE:
         pieces = models.BPE({piece: i for i, (piece, _, _) in enumerate(model.pieces)}, _merges(model),
@@ -108,11 +108,18 @@ def build_tokenizer(model: PieceModel) -> Tokenizer:
     if not any(MARK in piece.lstrip(MARK) for piece, _, _ in model.pieces):
         # No piece spans a word's end, so words can be encoded, and remembered, one by one.
         tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(f"{MARK}*[^{MARK}]+|{MARK}+"), "isolated")
-    ending = [decoders.Strip(" ", 1, 0)] if model.leading_mark else []
-    tokenizer.decoder = decoders.Sequence([decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse(), *ending])
     return tokenizer
 
 
+def piece_bytes(piece: str, kind: int) -> bytes:
+    """What a piece adds to a decoded text."""
+    if kind == BYTE:
+        return bytes([int(piece[3:5], 16)])
+    if kind == CONTROL:
+        return b""
+    return " ⁇ ".encode() if kind == UNKNOWN else piece.replace(MARK, " ").encode()
+
+
 class PieceEncoder:
     """The tokenizer of a model file, with the original library for long runs of spaces."""
 
@@ -120,6 +127,8 @@ class PieceEncoder:
         with open(path, "rb") as file:
             model = PieceModel(file.read())
         self.tokenizer = build_tokenizer(model)
+        self.bytes = [piece_bytes(piece, kind) for piece, _, kind in model.pieces]
+        self.leading = model.leading_mark
         longest = max((len(piece) for piece, _, _ in model.pieces if piece and not piece.strip(MARK)), default=1)
         self.long_gap = re.compile(f"[ {MARK}]{{{longest + 1},}}") if longest > 1 else None
         self.original = SentencePieceProcessor(model_file=path) if longest > 1 else None
@@ -134,7 +143,8 @@ class PieceEncoder:
         return ids
 
     def decode(self, ids: list[int]) -> str:
-        return self.tokenizer.decode(ids, skip_special_tokens=False)
+        text = b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
+        return text.removeprefix(" ") if self.leading else text
 
 
 _built: dict[str, PieceEncoder] = {}
