@@ -25,6 +25,8 @@ from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 MARK = "▁"
 # Characters encoded at a time: bounds a task's memory however long the texts are.
 BATCH_CHARS = 200_000
+# Threads that encode a batch, in each Python worker.
+THREADS = "2"
 # Piece types and model types as numbered in the model file.
 UNKNOWN, CONTROL, USER_DEFINED, BYTE = 2, 3, 4, 6
 UNIGRAM, BPE = 1, 2
@@ -183,6 +185,9 @@ def encode(text: str, model_path: str) -> Column:
 
     @F.pandas_udf("array<int>")
     def encoded(texts: pd.Series) -> pd.Series:
+        # Read when the library starts its threads; more than a task's share of
+        # cores only adds memory, as each thread keeps its own.
+        os.environ.setdefault("RAYON_NUM_THREADS", THREADS)
         os.environ["TOKENIZERS_PARALLELISM"] = "true"
         encoder = load_encoder(SparkFiles.get(name))
         return pd.Series([np.array(ids, np.int32) for lot in in_lots(texts) for ids in encoder.encode(lot)], dtype=object)
