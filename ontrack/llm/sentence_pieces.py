@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -20,11 +22,13 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
+from tokenizers import Regex, Tokenizer, models, normalizers
 
 MARK = "▁"
 # Characters encoded at a time: bounds a task's memory however long the texts are.
-BATCH_CHARS = 200_000
+BATCH_CHARS = 1_000_000
+# Characters of distinct words remembered in each Python worker, before it starts afresh.
+KNOWN_CHARS = 4_000_000
 # Threads that encode a batch, in each Python worker.
 THREADS = "2"
 # Piece types and model types as numbered in the model file.
@@ -91,26 +95,31 @@ def _merges(model: PieceModel) -> list[tuple[str, str]]:
 
 
 def build_tokenizer(model: PieceModel) -> Tokenizer:
-    """The model as a tokenizers pipeline: normaliser, space marks and pieces."""
+    """The model's pieces as a tokenizer of normalised texts."""
     unknown = model.pieces[model.unknown][0]
     if model.kind == BPE:
-        pieces = models.BPE({piece: i for i, (piece, _, _) in enumerate(model.pieces)}, _merges(model),
-                            unk_token=unknown, fuse_unk=True, byte_fallback=model.byte_fallback)
-    elif model.kind == UNIGRAM:
-        pieces = models.Unigram([(p, s) for p, s, _ in model.pieces], model.unknown, model.byte_fallback)
-    else:
-        raise ValueError("only unigram and BPE models are supported")
-    tokenizer = Tokenizer(pieces)
+        # Callers remember words themselves, so the library's own memory would only cost time.
+        return Tokenizer(models.BPE(
+            {piece: i for i, (piece, _, _) in enumerate(model.pieces)}, _merges(model), cache_capacity=0,
+            unk_token=unknown, fuse_unk=True, byte_fallback=model.byte_fallback))
+    if model.kind == UNIGRAM:
+        return Tokenizer(models.Unigram([(p, s) for p, s, _ in model.pieces], model.unknown, model.byte_fallback))
+    raise ValueError("only unigram and BPE models are supported")
+
+
+def build_normaliser(model: PieceModel) -> Callable[[str], str]:
+    """The model's character map, treatment of spaces, and space marks."""
     steps = [normalizers.Precompiled(model.character_map)] if model.character_map else []
     if model.single_spaces:
         steps += [normalizers.Strip(), normalizers.Replace(Regex(" {2,}"), " ")]
-    if model.leading_mark:
-        steps.append(normalizers.Prepend(MARK))
-    tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARK)])
-    if not any(MARK in piece.lstrip(MARK) for piece, _, _ in model.pieces):
-        # No piece spans a word's end, so words can be encoded, and remembered, one by one.
-        tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(f"{MARK}*[^{MARK}]+|{MARK}+"), "isolated")
-    return tokenizer
+    mapped = normalizers.Sequence(steps).normalize_str if steps else str
+    lead = MARK if model.leading_mark else ""
+
+    def normalise(text: str) -> str:
+        text = mapped(text)
+        return lead + text.replace(" ", MARK) if text else ""
+
+    return normalise
 
 
 def piece_bytes(piece: str, kind: int) -> bytes:
@@ -123,29 +132,48 @@ def piece_bytes(piece: str, kind: int) -> bytes:
 
 
 class PieceEncoder:
-    """The tokenizer of a model file, with the original library for long runs of spaces."""
+    """The tokenizer of a model file, with the original library for long runs of spaces.
+
+    If no piece of the model spans a word's end, each distinct word is encoded
+    once and remembered, and a text's ids are put together from its words'.
+    """
 
     def __init__(self, path: str):
         with open(path, "rb") as file:
             model = PieceModel(file.read())
         self.tokenizer = build_tokenizer(model)
+        self.normalise = build_normaliser(model)
+        by_word = not any(MARK in piece.lstrip(MARK) for piece, _, _ in model.pieces)
+        self.words = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+" if by_word else r"(?s:.+)")
+        # Ids as bytes: they join fast, and the garbage collector need not visit them.
+        self.known: dict[str, bytes] = {}
+        self.known_chars = 0
         self.bytes = [piece_bytes(piece, kind) for piece, _, kind in model.pieces]
         self.leading = model.leading_mark
         longest = max((len(piece) for piece, _, _ in model.pieces if piece and not piece.strip(MARK)), default=1)
         self.long_gap = re.compile(f"[ {MARK}]{{{longest + 1},}}") if longest > 1 else None
         self.original = SentencePieceProcessor(model_file=path) if longest > 1 else None
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _learn(self, words: set[str]) -> None:
+        """Encodes the words not known yet, together; forgets the others when there are too many."""
+        if self.known_chars > KNOWN_CHARS:
+            self.known, self.known_chars = {}, 0
+        new = [word for word in words if word not in self.known]
+        self.known_chars += sum(map(len, new))
+        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.known.update((word, array("i", e.ids).tobytes()) for word, e in zip(new, encoded))
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        split = [self.words.findall(self.normalise(text)) for text in texts]
+        self._learn(set(chain.from_iterable(split)))
+        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
         for i, text in enumerate(texts):
-            if not text:
-                ids[i] = []
-            elif self.long_gap and ("  " in text or MARK in text) and self.long_gap.search(text):
-                ids[i] = self.original.encode(text)
+            if self.long_gap and ("  " in text or MARK in text) and self.long_gap.search(text):
+                ids[i] = np.array(self.original.encode(text), np.int32)
         return ids
 
-    def decode(self, ids: list[int]) -> str:
-        text = b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, ids: np.ndarray) -> str:
+        text = b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
         return text.removeprefix(" ") if self.leading else text
 
 
@@ -179,18 +207,22 @@ def _shared_model(path: str) -> str:
     return os.path.basename(path)
 
 
+def _worker_encoder(name: str) -> PieceEncoder:
+    # Read when the library starts its threads; more than a task's share of
+    # cores only adds memory, as each thread keeps its own.
+    os.environ.setdefault("RAYON_NUM_THREADS", THREADS)
+    os.environ["TOKENIZERS_PARALLELISM"] = "true"
+    return load_encoder(SparkFiles.get(name))
+
+
 def encode(text: str, model_path: str) -> Column:
     """Piece ids of a text column, without start and end marks; none for null and empty."""
     name = _shared_model(model_path)
 
     @F.pandas_udf("array<int>")
     def encoded(texts: pd.Series) -> pd.Series:
-        # Read when the library starts its threads; more than a task's share of
-        # cores only adds memory, as each thread keeps its own.
-        os.environ.setdefault("RAYON_NUM_THREADS", THREADS)
-        os.environ["TOKENIZERS_PARALLELISM"] = "true"
-        encoder = load_encoder(SparkFiles.get(name))
-        return pd.Series([np.array(ids, np.int32) for lot in in_lots(texts) for ids in encoder.encode(lot)], dtype=object)
+        encoder = _worker_encoder(name)
+        return pd.Series([ids for lot in in_lots(texts) for ids in encoder.encode(lot)], dtype=object)
 
     return encoded(text)
 
@@ -201,8 +233,8 @@ def decode(ids: str, model_path: str) -> Column:
 
     @F.pandas_udf("string")
     def decoded(rows: pd.Series) -> pd.Series:
-        encoder = load_encoder(SparkFiles.get(name))
-        return pd.Series([None if r is None else encoder.decode(r.tolist()) for r in rows], dtype=object)
+        encoder = _worker_encoder(name)
+        return pd.Series([None if r is None else encoder.decode(r) for r in rows], dtype=object)
 
     return decoded(ids)
 
@@ -211,11 +243,24 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     """``docs`` as doc_id, n_pieces, piece_ids and decodes: whether they give the text back.
 
     A null text has no pieces and counts as given back. Rows repeat as in the
-    input.
+    input. One Python worker encodes and decodes, so a text crosses to Python
+    once.
     """
-    ids = docs.select("doc_id", "text", encode("text", model_path).alias("piece_ids"))
-    return ids.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids",
-                      (decode("piece_ids", model_path) == F.coalesce("text", F.lit(""))).alias("decodes"))
+    name = _shared_model(model_path)
+
+    @F.pandas_udf("piece_ids array<int>, decodes boolean")
+    def coded(texts: pd.Series) -> pd.DataFrame:
+        encoder = _worker_encoder(name)
+        piece_ids, decodes = [], []
+        for lot in in_lots(texts):
+            ids = encoder.encode(lot)
+            piece_ids += ids
+            decodes += [encoder.decode(i) == text for i, text in zip(ids, lot)]
+        return pd.DataFrame({"piece_ids": pd.Series(piece_ids, dtype=object), "decodes": pd.Series(decodes, dtype=bool)})
+
+    coded_docs = docs.select("doc_id", coded("text").alias("coded"))
+    return coded_docs.select("doc_id", F.size("coded.piece_ids").cast("long").alias("n_pieces"),
+                             "coded.piece_ids", "coded.decodes")
 
 
 def default_model() -> str:
