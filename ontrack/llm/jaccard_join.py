@@ -66,6 +66,15 @@ def _block_keys(shingles: np.ndarray, factors: tuple[np.ndarray, np.ndarray]) ->
                     np.uint64).view(np.int64)
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """One byte per group if that holds every count, else four."""
+    return counts.astype(np.uint8 if counts.max() < 256 else np.uint32).tobytes()
+
+
+def _unpacked(counts: bytes) -> np.ndarray:
+    return np.frombuffer(counts, np.uint8 if len(counts) == GROUPS else np.uint32).astype(np.int32)
+
+
 def _profiles(docs: DataFrame, words: int, share: float) -> DataFrame:
     """Per row: number of shingles, identity of the set, block keys and group counts."""
     factors = _hash_factors(_bands(share))
@@ -80,7 +89,7 @@ def _profiles(docs: DataFrame, words: int, share: float) -> DataFrame:
                     continue
                 counts = np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
                 out.append((doc_id, row_key, len(s), xxhash.xxh3_128_digest(s.tobytes()), _block_keys(s, factors),
-                            counts.astype(np.uint32).tobytes()))
+                            _packed(counts)))
             yield pd.DataFrame(out, columns=["doc_id", "row_key", "n_shingles", "set_id", "keys", "counts"]).astype(
                 {"doc_id": "Int64"})
 
@@ -132,7 +141,7 @@ class CountTree:
 
 
 def _points(run: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    counts = np.frombuffer(b"".join(run["counts"]), np.uint32).reshape(-1, GROUPS).astype(np.int32)
+    counts = np.array([_unpacked(row) for row in run["counts"]], np.int32).reshape(-1, GROUPS)
     return counts, run["n_shingles"].to_numpy()
 
 
