@@ -13,15 +13,18 @@ be found before it can be checked:
 3. Those pairs are checked on the exact shingle sets.
 
 Links matter only between groups that are not connected yet. So a first
-search takes each class's best partner in each block, and a second takes all
-remaining pairs between different components. A group of thousands of near
-copies then costs about one check per member instead of one per pair.
+search takes each class's best partner in a few of its blocks. A second looks,
+in all blocks, for the best partner of each class outside the block's largest
+component, and a third takes all pairs that still join two components. A group
+of thousands of near copies then costs a few checks per member instead of one
+per pair, and most blocks are never searched, as they hold one component.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -40,6 +43,8 @@ MISSED = 1e-7
 ROWS = 5
 # Groups that shingles are hashed into: the coordinates of the R-tree.
 GROUPS = 128
+# Blocks of each class that the first search reads; the later ones read all.
+FIRST_BANDS = 8
 # Points in a leaf of the R-tree, and classes of one block searched in one task.
 LEAF, TASK_POINTS = 32, 4096
 
@@ -160,30 +165,37 @@ def _best_partners(run: pd.DataFrame, share: float) -> tuple[np.ndarray, np.ndar
     return late, found[1][late]
 
 
-def _open_pairs(run: pd.DataFrame, share: float) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of a query and an indexed point from different components."""
+def _open_pairs(run: pd.DataFrame, share: float, best: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a query and an indexed point from different components.
+
+    All of them, or only the ``best`` of each query: the highest bound.
+    """
     asks = run["asks"].to_numpy()
     queries, points = np.flatnonzero(asks), np.flatnonzero(~asks)
     if len(queries) == 0 or len(points) == 0:
         return queries[:0], points[:0]
     names = pd.factorize(run["label"])[0]
     trees = [CountTree(*_points(run.iloc[part])) for part in (queries, points)]
-    pairs = [(queries[x], points[y]) for x, y, _ in trees[0].near(trees[1], share, own=False)]
-    if not pairs:
-        return queries[:0], points[:0]
-    x, y = (np.concatenate(side) for side in zip(*pairs))
-    apart = names[x] != names[y]
-    return x[apart], y[apart]
-
-
-def _search(blocks: DataFrame, share: float, everything: bool) -> DataFrame:
-    """Distinct candidate pairs (a, b) of set_ids from the blocks' R-trees."""
-    find = _open_pairs if everything else _best_partners
+    found = [(queries[:0], points[:0], np.zeros(0))]
+    for x, y, bound in trees[0].near(trees[1], share, own=False):
+        apart = names[queries[x]] != names[points[y]]
+        found.append((queries[x[apart]], points[y[apart]], bound[apart]))
+    x, y, bound = (np.concatenate(part) for part in zip(*found))
+    if best:
+        falling = np.lexsort((-bound, x))
+        x, y = x[falling], y[falling]
+        x, first = np.unique(x, return_index=True)
+        y = y[first]
+    return x, y
+
+
+def _search(blocks: DataFrame, find: Callable[[pd.DataFrame], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Distinct candidate pairs (a, b) of set_ids that ``find`` gives for each block's part."""
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for run in key_runs(batches, ["key", "part"]):
             if len(run) > 1:
-                x, y = find(run, share)
+                x, y = find(run)
                 if len(x):
                     ids = run["set_id"].to_numpy()
                     yield pd.DataFrame({"a": ids[x], "b": ids[y]})
@@ -197,22 +209,23 @@ def _part(parts: Column) -> Column:
     return F.pmod(F.xxhash64("key", "set_id"), parts).cast("int")
 
 
-def _queries_and_index(blocks: DataFrame, labels: DataFrame) -> DataFrame:
+def _queries_and_index(blocks: DataFrame, labels: DataFrame, points: DataFrame) -> DataFrame:
     """Blocks that hold several components, as queries against an index in parts.
 
     Members of a block's largest component are only indexed; the others are
-    also sent as queries to every part of the index.
+    also sent as queries to every part of the index. The points join last, as
+    few blocks are left by then.
     """
     labelled = blocks.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "label", F.coalesce("component", "set_id")).drop("component")
     largest = (labelled.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n"))
                .groupBy("key").agg(F.max_by("label", "n").alias("largest"), F.count(F.lit(1)).alias("labels"))
                .where(F.col("labels") > 1).drop("labels"))
-    mixed_blocks = labelled.join(largest, "key")
+    mixed_blocks = written(labelled.join(largest, "key"), "mixed-blocks")
     index = mixed_blocks.withColumn("asks", F.lit(False)).withColumn("part", _part(F.col("parts")))
     queries = (mixed_blocks.where(F.col("label") != F.col("largest")).withColumn("asks", F.lit(True))
                .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
-    return index.unionByName(queries)
+    return index.unionByName(queries).join(points, "set_id")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -243,7 +256,7 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     classes = profiles.where("n_shingles > 0").select(
         "set_id", "doc_id", "n_shingles", "keys", "counts").dropDuplicates(["set_id"])
 
-    keyed = classes.select("set_id", F.explode("keys").alias("key"))
+    keyed = classes.select("set_id", F.posexplode("keys").alias("band", "key"))
     shared = keyed.withColumn("members", F.count(F.lit(1)).over(W.partitionBy("key"))).where("members > 1")
     blocks = written(shared.withColumn("parts", F.ceil(F.col("members") / TASK_POINTS).cast("int")).drop("members"),
                      "shared-blocks")
@@ -254,14 +267,16 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     texts = written(_with_set_id(texts, words).join(members, "set_id", "left_semi").dropDuplicates(["set_id"]),
                     "class-texts")
 
-    blocks = blocks.join(points.drop("doc_id"), "set_id")
-    first = _search(blocks.withColumn("part", _part(F.col("parts"))), share, everything=False)
-    links = written(_verified(first, texts, words, percent), "links")
+    points = points.drop("doc_id")
+    few = blocks.where(F.col("band") < FIRST_BANDS).withColumn("part", _part(F.col("parts"))).join(points, "set_id")
+    links = written(_verified(_search(few, partial(_best_partners, share=share)), texts, words, percent), "links")
     labels = components(links)
-    rest = _search(_queries_and_index(blocks, labels), share, everything=True)
-    more = written(_verified(rest, texts, words, percent), "links")
-    if not more.isEmpty():
-        labels = components(links.unionByName(more))
+    for best in (True, False):
+        rest = _search(_queries_and_index(blocks, labels, points), partial(_open_pairs, share=share, best=best))
+        more = written(_verified(rest, texts, words, percent), "links")
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            labels = components(links)
 
     return profiles.select("doc_id", "row_key", "n_shingles", "set_id").join(
         labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
