@@ -26,9 +26,9 @@ from tokenizers import Regex, Tokenizer, models, normalizers
 
 MARK = "▁"
 # Characters encoded at a time: bounds a task's memory however long the texts are.
-BATCH_CHARS = 1_000_000
+BATCH_CHARS = 500_000
 # Characters of distinct words remembered in each Python worker, before it starts afresh.
-KNOWN_CHARS = 4_000_000
+KNOWN_CHARS = 1_000_000
 # Threads that encode a batch, in each Python worker.
 THREADS = "2"
 # Piece types and model types as numbered in the model file.
