@@ -13,11 +13,12 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -187,7 +188,7 @@ def load_encoder(path: str) -> PieceEncoder:
     return _built[path]
 
 
-def in_lots(texts: pd.Series) -> Iterator[list[str]]:
+def in_lots(texts: Iterable[str | None]) -> Iterator[list[str]]:
     """Consecutive texts with about ``BATCH_CHARS`` characters together; null as empty."""
     lot, size = [], 0
     for text in texts:
@@ -244,23 +245,28 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
 
     A null text has no pieces and counts as given back. Rows repeat as in the
     input. One Python worker encodes and decodes, so a text crosses to Python
-    once.
+    once, and each lot goes back as soon as it is done.
     """
     name = _shared_model(model_path)
+    texts = docs.select(F.col("doc_id").alias("doc_id"), F.col("text").alias("text"))
 
-    @F.pandas_udf("piece_ids array<int>, decodes boolean")
-    def coded(texts: pd.Series) -> pd.DataFrame:
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _worker_encoder(name)
-        piece_ids, decodes = [], []
-        for lot in in_lots(texts):
-            ids = encoder.encode(lot)
-            piece_ids += ids
-            decodes += [encoder.decode(i) == text for i, text in zip(ids, lot)]
-        return pd.DataFrame({"piece_ids": pd.Series(piece_ids, dtype=object), "decodes": pd.Series(decodes, dtype=bool)})
-
-    coded_docs = docs.select("doc_id", coded("text").alias("coded"))
-    return coded_docs.select("doc_id", F.size("coded.piece_ids").cast("long").alias("n_pieces"),
-                             "coded.piece_ids", "coded.decodes")
+        for batch in batches:
+            at = 0
+            for lot in in_lots(value.as_py() for value in batch.column("text")):
+                ids = encoder.encode(lot)
+                sizes = np.array([len(i) for i in ids], np.int64)
+                ends = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
+                decodes = [encoder.decode(i) == text for i, text in zip(ids, lot)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(at, len(lot)), pa.array(sizes),
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))), pa.array(decodes)],
+                    names=["doc_id", "n_pieces", "piece_ids", "decodes"])
+                at += len(lot)
+
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(coded, f"doc_id {id_type}, n_pieces long, piece_ids array<int>, decodes boolean")
 
 
 def default_model() -> str:
