@@ -25,6 +25,9 @@ TABLE_COLUMNS = CELL_COLUMNS + ["written_at"]
 # files, byte for byte) and the key range.
 YEAR_PART = "year_part"
 KEY_RANGE = "key_range"
+# Where a streamed row's line stands in landing order; null for other rows.
+LANDING = "landing"
+LANDING_TYPE = "struct<landed_at: timestamp_ntz, file_name: string, line_no: int, line_id: bigint>"
 
 TABLE_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in CELL_COLUMNS]
@@ -63,7 +66,7 @@ def laid_out(df: DataFrame) -> DataFrame:
 
 def write_table_files(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write rows in the table layout to ``path`` (one snapshot's files)."""
-    cols = [c for c in TABLE_COLUMNS if c in df.columns]
+    cols = [c for c in [*TABLE_COLUMNS, LANDING] if c in df.columns]
     laid_out(df.select(*cols)).write.mode(mode).partitionBy(YEAR_PART, KEY_RANGE).parquet(path)
 
 
@@ -133,13 +136,18 @@ def replace_table(spark: SparkSession, df: DataFrame, root: str, note: str | Non
     return snapshot
 
 
-def read_table(spark: SparkSession, root: str) -> DataFrame:
-    """The table's current rows, with their key range; empty if it has none."""
+def read_table(spark: SparkSession, root: str, landing: bool = False) -> DataFrame:
+    """The table's current rows, with their key range; empty if it has none.
+
+    ``landing`` adds the landing order of rows that a stream wrote.
+    """
     snapshot = current_snapshot(spark, root)
+    extra = [T.StructField(LANDING, T.DataType.fromDDL(LANDING_TYPE))] if landing else []
+    schema = T.StructType(TABLE_SCHEMA.fields + extra)
     if snapshot is None:
-        return spark.createDataFrame([], TABLE_SCHEMA).drop(YEAR_PART)
+        return spark.createDataFrame([], schema).drop(YEAR_PART)
     return (
-        spark.read.schema(TABLE_SCHEMA)
+        spark.read.schema(schema)
         .option("basePath", snapshot)
         .parquet(snapshot)
         .drop(YEAR_PART)

@@ -106,31 +106,32 @@ def _folded_through(spark: SparkSession, table_root: str) -> int:
     return int(note.split("=", 1)[1]) if note and note.startswith("through=") else -1
 
 
+def _merged_table(spark: SparkSession, table_root: str) -> DataFrame:
+    base = ft.read_table(spark, table_root, landing=True).drop(ft.KEY_RANGE)
+    through = _folded_through(spark, table_root)
+    fs, path = ft.hadoop_fs(spark, _updates_dir(table_root))
+    if not fs.exists(path):
+        return base
+    updates = spark.read.parquet(_updates_dir(table_root)).where(F.col(BATCH) > through)
+    # A struct of nulls ranks lowest, so rows that no stream wrote give way.
+    order = F.struct(*[F.col(f"{ft.LANDING}.{c}") for c in INPUT_ORDER])
+    return latest_per_key(base.unionByName(updates.select(*base.columns)), "row_key", order)
+
+
 def current_flight_table(spark: SparkSession, table_root: str) -> DataFrame:
     """The table as of the newest streamed batch: snapshot plus the batches not folded in yet.
 
-    The newest row per key wins: later batches over earlier ones, any batch
-    over the snapshot.
+    The line that landed last wins per key, in whatever order lines arrived;
+    any streamed line wins over a row that was in the table before.
     """
-    base = ft.read_table(spark, table_root).drop(ft.KEY_RANGE)
-    through = _folded_through(spark, table_root)
-    fs, path = ft.hadoop_fs(spark, _updates_dir(table_root))
-    if not fs.exists(path):
-        return ft.with_layout_columns(base).drop(ft.YEAR_PART)
-    deltas = spark.read.parquet(_updates_dir(table_root)).where(F.col(BATCH) > through)
-    ranked = base.withColumn("_rank", F.lit(-1).cast("bigint")).unionByName(
-        deltas.select(*base.columns, F.col(BATCH).cast("bigint").alias("_rank"))
-    )
-    merged = latest_per_key(ranked, "row_key", F.col("_rank")).drop("_rank")
-    return ft.with_layout_columns(merged).drop(ft.YEAR_PART)
+    return ft.with_layout_columns(_merged_table(spark, table_root).drop(ft.LANDING)).drop(ft.YEAR_PART)
 
 
 def fold_updates(spark: SparkSession, table_root: str, through: int) -> None:
     """Write the current table as a new snapshot that includes batches up to ``through``."""
     if through <= _folded_through(spark, table_root):
         return
-    table = current_flight_table(spark, table_root).drop(ft.KEY_RANGE)
-    ft.replace_table(spark, table, table_root, note=f"through={through}")
+    ft.replace_table(spark, _merged_table(spark, table_root), table_root, note=f"through={through}")
 
 
 def flight_table_stream(lines: DataFrame, table_root: str, quarantine_path: str, checkpoint: str,
@@ -151,8 +152,9 @@ def flight_table_stream(lines: DataFrame, table_root: str, quarantine_path: str,
         classified = classified_rows(batch).persist(StorageLevel.MEMORY_AND_DISK)
         _write_batch(refused(classified), quarantine_path, batch_id)
         latest = latest_per_key(accepted(classified))
-        updates = latest.withColumn("written_at", F.col("landed_at").cast("timestamp_ntz"))
-        _write_batch(updates.select(*ft.TABLE_COLUMNS), _updates_dir(table_root), batch_id)
+        updates = latest.withColumn("written_at", F.col("landed_at").cast("timestamp_ntz")).withColumn(
+            ft.LANDING, F.struct(*INPUT_ORDER).cast(ft.LANDING_TYPE))
+        _write_batch(updates.select(*ft.TABLE_COLUMNS, ft.LANDING), _updates_dir(table_root), batch_id)
         classified.unpersist()
         if (batch_id + 1) % fold_every == 0:
             fold_updates(spark, table_root, batch_id)
@@ -272,23 +274,24 @@ def current_versions(spark: SparkSession, path: str, keys: list[str]) -> DataFra
 # --- distinct line texts -----------------------------------------------------------
 
 def dedup_stream(lines: DataFrame, output_path: str, checkpoint: str, once: bool = True):
-    """Pass each distinct non-empty line text on once: its first row in landing order.
+    """Pass each distinct non-empty line text on once, in the batch where it first appears.
 
-    The first row per text is streaming state (a ``min_by`` over landing
-    order, kept in the state store), so each batch costs work in proportion
-    to the batch, not to everything seen. In update mode a text is emitted
-    in the batch where it first appears (and again only if a later batch
-    brings an earlier copy); the current row of a text is its newest version.
+    Of several copies in that batch the first in landing order is passed on.
+    The state remembers each text with the time of its first batch, so a batch
+    costs work in proportion to the batch; copies in later batches are dropped.
     """
-    firsts = (
+    seen = (
         lines.where(fl.non_empty(F.col("line")))
+        # In a stream this is the time of the batch, also when a batch is rerun.
+        .withColumn("_batch_time", F.current_timestamp())
         .groupBy("line")
-        .agg(F.min_by(F.struct("line_id", "file_name"), F.struct(*INPUT_ORDER)).alias("_f"))
-        .select(F.col("_f.line_id").alias("line_id"), F.col("_f.file_name").alias("file_name"), "line")
+        .agg(F.min_by(F.struct("line_id", "file_name"), F.struct(*INPUT_ORDER)).alias("_f"),
+             F.min("_batch_time").alias("_first"), F.max("_batch_time").alias("_last"))
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, output_path, batch_id)
+        new = batch.where(F.col("_first") == F.col("_last"))
+        _write_batch(new.select("_f.line_id", "_f.file_name", "line"), output_path, batch_id)
 
-    writer = firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    writer = seen.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _run(writer, once)
