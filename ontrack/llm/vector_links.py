@@ -38,6 +38,8 @@ PRUNING = 1.2
 BEAM = 8
 LOT = 256
 AUDITED, RECALL = 100, 0.95
+# Shares in which the vectors of one component are joined to its smallest id.
+SHARES = 64
 
 
 def neighbour_lists(unit: np.ndarray) -> np.ndarray:
@@ -259,8 +261,12 @@ def link_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     counts = links.groupBy("row").agg(F.sum("n").alias("n_links"))
     linked = (every.select("vec_id", "row").join(counts, "row", "left")
               .join(groups.withColumnRenamed("node", "row"), "row", "left"))
-    least_ids = linked.where("component is not null").groupBy("component").agg(F.min("vec_id").alias("least_id"))
-    return (linked.join(least_ids, "component", "left")
+    least_ids = (linked.where("component is not null").groupBy("component").agg(F.min("vec_id").alias("least_id"))
+                 .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))))
+    # Vectors without links get keys of their own, below all components, as nulls would meet in one task.
+    spread = (linked.withColumn("component", F.coalesce("component", -1 - F.col("row")))
+              .withColumn("share", F.pmod(F.xxhash64("row"), F.lit(SHARES)).cast("int")))
+    return (spread.join(least_ids, ["component", "share"], "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
                     F.coalesce("least_id", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
