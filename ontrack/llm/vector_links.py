@@ -6,8 +6,9 @@ of diverse neighbours (robust pruning), and the lists of both directions are
 united into a flat graph. A search starts at the shard's medoid and at the
 vector itself, walks greedily to closer nodes, and keeps expanding as long as
 it meets vectors within the wanted range. Pairs found are verified in double
-precision. A sample of vectors is compared with all others to audit recall;
-below the target, the search is repeated with more shards per vector.
+precision. A sample of vectors, chosen without regard to what was found, is
+compared with all others to audit recall; below the target, the search is
+repeated with more shards per vector, at last with all vectors in one shard.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ from ontrack.llm.words import key_runs
 
 log = logging.getLogger(__name__)
 
-# Vectors per shard aimed at, and medoids at most; both bound what a task and the driver hold.
-SHARD, MEDOIDS = 1500, 2000
+# Shards per vector at first. With two, up to 13% of the pairs just within 0.95 share none.
+COPIES = 4
+# Members per shard aimed at, and medoids at most; both bound what a task and the driver hold.
+SHARD, MEDOIDS = 3000, 4000
 # Members of one shard that are searched against each other in one task, halved.
 PART = 2048
 # Pruned neighbours per vector, and the candidates they are chosen from.
@@ -37,7 +40,9 @@ PRUNING = 1.2
 # Nodes that a search expands outside the range before it gives up.
 BEAM = 8
 LOT = 256
-AUDITED, RECALL = 100, 0.95
+RECALL = 0.99
+# Vectors audited at first and at most, and the groups of linked vectors that the sample should meet.
+AUDITED, MOST_AUDITED, GROUPS = 2048, 16384, 100
 # Shares in which the vectors of one component are joined to its smallest id.
 SHARES = 64
 
@@ -145,7 +150,7 @@ def _numbered(vectors: DataFrame) -> DataFrame:
 
 def _medoids(usable: DataFrame, size: int, total: int) -> np.ndarray:
     """Vectors to shard by, from a bounded sample; none close to another."""
-    wanted = min(MEDOIDS, max(1, total // SHARD))
+    wanted = min(MEDOIDS, max(1, COPIES * total // SHARD))
     same = usable.where(F.length("v") == size)
     rows = same.orderBy(F.xxhash64("row")).limit(2 * wanted).select("v").collect()
     unit, chosen = _unit(pd.Series([bytes(r["v"]) for r in rows])), []
@@ -178,7 +183,13 @@ def _dealt(usable: DataFrame, medoids: dict[int, np.ndarray], copies: int) -> Da
 
 
 def _links(dealt: DataFrame, least: float) -> DataFrame:
-    """Per task and vector: links found there, and the least row it is connected to there."""
+    """Per task and vector: links found there, and the least row it is connected to there.
+
+    The links are counted by the set of shards that both vectors are in, so
+    that those found in several shards can be told from others.
+    """
+    marks = np.random.default_rng(7).integers(1 << 48, size=MEDOIDS)
+
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for run in key_runs(batches, ["size", "shard", "low", "high"]):
             if len(run) < 2:
@@ -192,46 +203,77 @@ def _links(dealt: DataFrame, least: float) -> DataFrame:
             if run["low"].iloc[0] != run["high"].iloc[0]:
                 apart = parts[x] != parts[y]
                 x, y = x[apart], y[apart]
-            shards, here = np.stack(run["shards"]), run["shard"].iloc[0]
-            # A pair that meets in several shards counts in the first one.
-            first = np.ones(len(x), bool)
+            shards, close, counts = np.stack(run["shards"]), np.ones(len(x), bool), []
             for lot in range(0, len(x), 1 << 16):
-                a, b = (shards[side[lot:lot + (1 << 16)]] for side in (x, y))
-                common = (a[:, :, None] == b[:, None, :]).any(axis=2)
-                first[lot:lot + (1 << 16)] = np.where(common, a, 2**31 - 1).min(axis=1) == here
-                cosines = np.einsum("pd,pd->p", unit[x[lot:lot + (1 << 16)]], unit[y[lot:lot + (1 << 16)]])
-                first[lot:lot + (1 << 16)] &= cosines >= least
-            x, y = x[first], y[first]
-            linked = np.unique(np.concatenate((x, y)))
-            if len(linked):
-                counts = np.bincount(np.concatenate((x, y)), minlength=len(run))
-                yield pd.DataFrame({"row": rows[linked], "n": counts[linked],
-                                    "root": rows[_least_labels(len(run), x, y)[linked]]})
+                i, j = x[lot:lot + (1 << 16)], y[lot:lot + (1 << 16)]
+                near = np.einsum("pd,pd->p", unit[i], unit[j]) >= least
+                close[lot:lot + (1 << 16)] = near
+                i, j = i[near], j[near]
+                common = (shards[i][:, :, None] == shards[j][:, None, :]).any(axis=2)
+                common = np.where(common, marks[shards[i]], 0).sum(axis=1)
+                ends = pd.DataFrame({"at": np.concatenate((i, j)), "common": np.concatenate((common, common))})
+                counts.append(ends.groupby(["at", "common"]).size())
+            if close.any():
+                found = pd.concat(counts).groupby(level=["at", "common"]).sum().reset_index(name="n")
+                labels = _least_labels(len(run), x[close], y[close])
+                yield pd.DataFrame({"row": rows[found["at"]], "shard": run["shard"].iloc[0], "common": found["common"],
+                                    "n": found["n"], "root": rows[labels[found["at"]]]})
 
     keys = ["size", "shard", "low", "high"]
-    return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(search, "row long, n long, root long")
+    return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(
+        search, "row long, shard int, common long, n long, root long")
+
 
+def _counts(links: DataFrame) -> DataFrame:
+    """Links of each vector; those that could be found in several shards count where most were."""
+    return (links.groupBy("row", "common", "shard").agg(F.sum("n").alias("n"))
+            .groupBy("row", "common").agg(F.max("n").alias("n"))
+            .groupBy("row").agg(F.sum("n").alias("n_links")))
 
-def _recall(usable: DataFrame, links: DataFrame, least: float) -> float:
-    """Share of the links of a sample of linked and other vectors that were found."""
-    linked = links.groupBy("row").agg(F.sum("n").alias("n"))
-    sample = usable.join(linked, "row", "left").fillna(0, ["n"]).orderBy(F.xxhash64("row", F.lit(1)))
-    rows = sample.limit(AUDITED).collect() + sample.where("n > 0").limit(AUDITED).collect()
-    asked = usable.sparkSession.sparkContext.broadcast([bytes(r["v"]) for r in rows])
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(len(asked.value), np.int64)
-        for batch in batches:
-            for size, same in batch.groupby(batch["v"].map(len)):
-                mine = [i for i, v in enumerate(asked.value) if len(v) == size]
-                if mine:
-                    total[mine] += (_unit(pd.Series([asked.value[i] for i in mine])) @ _unit(same["v"]).T >= least).sum(axis=1)
-        yield pd.DataFrame({"i": np.arange(len(total)), "n": total})
+def _sample(rows: DataFrame, total: int, size: int) -> DataFrame:
+    """About ``size`` of ``total`` vectors, the same ones in every table."""
+    return rows.where(F.pmod(F.xxhash64("row", F.lit(1)), F.lit(total)) < size)
 
-    real = {r["i"]: r["n"] - 1 for r in usable.select("v").mapInPandas(count, "i long, n long")
-            .groupBy("i").agg(F.sum("n").alias("n")).collect()}
-    wanted = sum(max(0, n) for n in real.values())
-    return sum(min(r["n"], max(0, real[i])) for i, r in enumerate(rows)) / wanted if wanted else 1.0
+
+def _real_links(usable: DataFrame, total: int, least: float) -> tuple[int, dict[int, int]]:
+    """Size of a sample, and the number of links of each vector in it that has any."""
+    size = AUDITED
+    while True:
+        rows = _sample(usable, total, size).select("row", "v").collect()
+        asked = usable.sparkSession.sparkContext.broadcast([bytes(r["v"]) for r in rows])
+
+        def count(batches: Iterator[pd.DataFrame], asked=asked) -> Iterator[pd.DataFrame]:
+            sizes = np.array([len(v) for v in asked.value])
+            places = {n: np.nonzero(sizes == n)[0] for n in np.unique(sizes)}
+            units = {n: _unit(pd.Series([asked.value[i] for i in at])) for n, at in places.items()}
+            found = np.zeros(len(sizes), np.int64)
+            for batch in batches:
+                for n, same in batch.groupby(batch["v"].map(len)):
+                    others = _unit(same["v"]).T
+                    for lot in range(0, len(places.get(n, ())), LOT):
+                        found[places[n][lot:lot + LOT]] += (units[n][lot:lot + LOT] @ others >= least).sum(axis=1)
+            yield pd.DataFrame({"i": np.arange(len(found)), "n": found})
+
+        totals = usable.select("v").mapInPandas(count, "i long, n long").groupBy("i").agg(F.sum("n").alias("n"))
+        # Each vector has met itself too.
+        real = {rows[r["i"]]["row"]: r["n"] - 1 for r in totals.where("n > 1").collect()}
+        if size >= min(total, MOST_AUDITED) or sum(1 / (1 + n) for n in real.values()) >= GROUPS:
+            return size, real
+        size *= 2
+
+
+def mean_recall(real: dict[int, int], found: dict[int, int]) -> float:
+    """Mean share of its links that a vector was given.
+
+    The lower of two means: over vectors, and with each group of copies
+    weighing as much as any other, so that a large one cannot hide lost pairs.
+    """
+    if not real:
+        return 1.0
+    links = np.array(list(real.values()))
+    shares = np.minimum([found.get(row, 0) for row in real], links) / links
+    return float(min(shares.mean(), np.average(shares, weights=1 / (1 + links))))
 
 
 def link_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
@@ -249,16 +291,20 @@ def link_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     usable = every.where("v is not null")
     totals = {r["size"]: r["n"] for r in usable.groupBy(F.length("v").alias("size")).agg(F.count(F.lit(1)).alias("n")).collect()}
     medoids = {size: _medoids(usable, size, total) for size, total in totals.items()}
-    copies = 2
+    total, copies = sum(totals.values()), COPIES
+    audited, real = _real_links(usable, total, least) if total else (0, {})
     while True:
-        links = written(_links(_dealt(usable, medoids, copies), least), "vector-links")
-        recall = _recall(usable, links, least) if totals else 1.0
+        # With this few shards, comparing all vectors in a single one is less work.
+        near = {size: rows if copies ** 2 < len(rows) else rows[:1] for size, rows in medoids.items()}
+        links = written(_links(_dealt(usable, near, copies), least), "vector-links")
+        counts = _counts(links)
+        found = {r["row"]: r["n_links"] for r in _sample(counts, total, audited).collect()} if real else {}
+        recall = mean_recall(real, found)
         log.info("recall %.3f with %d shards per vector", recall, copies)
-        if recall >= RECALL or copies >= max(map(len, medoids.values())):
+        if recall >= RECALL or all(len(rows) == 1 for rows in near.values()):
             break
         copies *= 2
     groups = components(links.select(F.col("row").alias("a"), F.col("root").alias("b")))
-    counts = links.groupBy("row").agg(F.sum("n").alias("n_links"))
     linked = (every.select("vec_id", "row").join(counts, "row", "left")
               .join(groups.withColumnRenamed("node", "row"), "row", "left"))
     least_ids = (linked.where("component is not null").groupBy("component").agg(F.min("vec_id").alias("least_id"))

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from ontrack.llm import vector_links
 from ontrack.llm.components import components
 from ontrack.llm.jaccard_join import one_of_each_group, similar_documents
 from ontrack.llm.repeated_spans import remove_repeated_spans
@@ -107,6 +108,22 @@ def test_vector_links_match_brute_force(spark):
     assert sorted(map(tuple, got.collect())) == sorted(expected)
 
 
+def test_lone_pairs_are_found_beside_a_large_group(spark, monkeypatch):
+    # Small shards, so that pairs can be dealt apart as in a large table.
+    monkeypatch.setattr(vector_links, "SHARD", 20)
+    rng = np.random.default_rng(8)
+    unit = rng.normal(size=(3700, 64))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    aside = rng.normal(size=(300, 64))
+    aside -= (aside * unit[:300]).sum(axis=1, keepdims=True) * unit[:300]
+    partners = 0.955 * unit[:300] + (1 - 0.955**2) ** 0.5 * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    vectors = np.concatenate((unit, partners, np.repeat(unit[-1:], 200, axis=0)))
+    rows = link_vectors(spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>"))
+    links = {r.vec_id: r.n_links for r in rows.collect()}
+    assert sum(links[i] == 1 for i in range(300)) >= 297
+    assert links[3699] == 200
+
+
 @pytest.mark.parametrize("operator", [similar_documents, one_of_each_group, remove_repeated_spans])
 def test_empty_tables_stay_empty(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
