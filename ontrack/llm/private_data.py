@@ -1,6 +1,6 @@
 """Replacement of personal data by consistent surrogates.
 
-Emails, network addresses, long numbers (cards, phones, accounts) and titled
+Emails, network addresses, numbers (cards, phones, accounts) and titled
 names are found in each text. Every distinct entity gets a surrogate derived
 from a secret key: same kind, format, script and, for names, gender. Spark
 checks the surrogates against each other and against all original entities
@@ -12,8 +12,9 @@ it is written, gets the same one.
 from __future__ import annotations
 
 import hashlib
-import itertools
+import ipaddress
 import re
+import sys
 import unicodedata
 
 import pandas as pd
@@ -44,18 +45,40 @@ SYLLABLES = {
     "latin": ("bar", "ben", "dal", "den", "for", "gar", "hol", "kel", "lan", "mar", "nor", "ros", "sel", "tan", "ver", "wil"),
     "cyrillic": ("бар", "вер", "гор", "дан", "кор", "лан", "мар", "нов", "рос", "сел", "тан", "вол"),
     "greek": ("βαρ", "γαλ", "δεν", "καρ", "λαν", "μαρ", "νικ", "παν", "ροσ", "σελ", "ταν", "φορ"),
+    "cjk": ("安", "文", "华", "林", "明", "平", "山", "石", "田", "天", "西", "新", "云", "中", "木", "江"),
+    "hangul": ("가", "나", "다", "라", "미", "민", "서", "수", "영", "우", "정", "진", "하", "호"),
+    "arabic": ("بار", "دال", "سال", "كار", "لان", "مار", "نور", "رام", "تان", "فار", "هان", "زين"),
+    "hebrew": ("בר", "גל", "דן", "לב", "מר", "נור", "רז", "של", "טל", "אור", "חן", "עד"),
+    "devanagari": ("कर", "गन", "तर", "दल", "नव", "पल", "मन", "रज", "लव", "वन", "सर", "हर"),
 }
 _GENDER = {t: g for g, titles in (("m", MALE), ("f", FEMALE), ("n", NEUTRAL)) for t in titles}
-_NAME_WORD = r"[^\W\d_][^\W\d_'’-]+"
+# Vowel signs and accents that are characters of their own belong to the letters before them.
+_MARKS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) in ("Mn", "Mc"))
+_LETTERS = rf"[^\W\d_](?:[^\W\d_]|[{_MARKS}])*"
+# Initials, a Chinese or Japanese name, which no space ends, or letters joined by hyphens and apostrophes.
+_NAME_WORD = rf"(?:(?:[^\W\d_]\.-?)+(?!\w)|[\u4e00-\u9fff]{{2,4}}|{_LETTERS}(?:['’-](?![sS]\b){_LETTERS})*)"
+# Words within family names that have no capital.
+PARTICLES = frozenset("al bin da de del della den der di dos du el ibn la le ten ter van von zu".split())
 EMAIL = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+")
 _BYTE = "(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 NUMBER = re.compile(
     rf"(?<![\w.])(?:(?P<ip>(?:{_BYTE}\.){{3}}{_BYTE})(?!\w|\.[0-9])"
     r"|(?P<number>\+?\(?[0-9](?:[ ().-]{0,2}[0-9]){8,18})(?!\w))")
+# Phone numbers too short for the pattern above: by their form, or after a word that announces one.
+_SHORT = r"[0-9](?:[ ().-]{0,2}[0-9])"
+PHONE = re.compile(
+    rf"(?<![\w.+(-])(?![0-9]{{1,2}}[.-][0-9]{{1,2}}[.-][0-9])(?P<number>[0-9]{{3}}-[0-9]{{4}}|(?:\+\(?|\(){_SHORT}{{5,7}}"
+    rf"|0[0-9]{{1,4}}[ -]{_SHORT}{{2,5}})(?![\w-])")
+CALLED = re.compile(
+    r"\b(?:[Tt]el|TEL|[Tt]elephone|[Tt]elefon|[Pp]hone|PHONE|[Cc]all|[Cc]alled|[Ff]ax|FAX|[Mm]obile|[Cc]ell)\b"
+    rf"[.:]{{0,2}}[ ]{{0,2}}(?P<number>\+?\(?{_SHORT}{{5,7}})(?![\w-])")
+IBAN = re.compile(
+    r"\b[A-Z]{2}[0-9]{2}[ ]?[A-Z0-9]{4}(?:[ ]?(?=[A-Z]{0,3}[0-9])[A-Z0-9]{4}){1,6}(?:[ ]?[0-9][A-Z0-9]{0,2})?\b")
+IPV6 = re.compile(r"(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![\w:]|\.[0-9])")
 NAME = re.compile(
-    r"\b(?P<title>" + "|".join(_GENDER) + r")\.?[ ](?P<name>" + _NAME_WORD + r"(?:[ ]" + _NAME_WORD + r"){0,2})")
+    r"\b(?P<title>" + "|".join(_GENDER) + r")(?:\.\s{0,2}|\s{1,2})(?P<name>" + _NAME_WORD + r"(?:[ ]" + _NAME_WORD + r"){0,4})")
 DIGIT = re.compile("[0-9]")
-TITLE_ENDS = tuple(title + end for title in _GENDER for end in " .")
+TITLE_ENDS = tuple(title + end for title in _GENDER for end in " .\n\t\xa0")
 SPANS_TYPE = "array<struct<start: int, end: int, kind: string, entity: string>>"
 
 
@@ -64,15 +87,37 @@ def _script(name: str) -> str:
     return script if script in SYLLABLES else "latin"
 
 
+def _name_words(name: str) -> list[str]:
+    """The words of a name at the start of a text: at most three besides particles."""
+    words, ends = name.split(" "), 0
+    for i, word in enumerate(words):
+        if word[0].islower() and word not in PARTICLES:
+            break
+        # Scripts without capitals do not show where a name ends; two words are taken.
+        if sum(w not in PARTICLES for w in words[:i]) == (3 if word[0].isupper() or word in PARTICLES else 2):
+            break
+        if word not in PARTICLES:
+            ends = i + 1
+    return words[:ends]
+
+
 def _named(m: re.Match) -> tuple[int, int, str, str] | None:
-    """The capitalised words after a title as an entity."""
-    words = list(itertools.takewhile(lambda word: word[0].isupper(), m["name"].split(" ")))
+    """The name after a title as an entity."""
+    words = _name_words(m["name"])
     if not words:
         return None
     name, start = " ".join(words), m.start("name")
     return start, start + len(name), f"name-{_script(name)}-{_GENDER[m['title']]}-{len(words)}", name.casefold()
 
 
+def _ipv6(m: re.Match) -> tuple[int, int, str, str] | None:
+    """An address in its one short form; times and qualified names as in a::b are none."""
+    try:
+        return (*m.span(), "ipv6", str(ipaddress.IPv6Address(m[0]))) if DIGIT.search(m[0]) else None
+    except ValueError:
+        return None
+
+
 def find_entities(text: str | None) -> list[tuple[int, int, str, str]]:
     """Personal data in a text: start, end (exclusive), kind and normalised entity.
 
@@ -86,9 +131,14 @@ def find_entities(text: str | None) -> list[tuple[int, int, str, str]]:
     if DIGIT.search(text):
         found += [(*m.span(), m.lastgroup, re.sub("[^0-9.]" if m["ip"] else "[^0-9]", "", m[0]))
                   for m in NUMBER.finditer(text)]
+        found += [(*m.span("number"), "number", re.sub("[^0-9]", "", m["number"]))
+                  for pattern in (PHONE, CALLED) for m in pattern.finditer(text)]
+        found += [(*m.span(), "iban", m[0].replace(" ", "")) for m in IBAN.finditer(text)]
+    if text.count(":") > 1:
+        found += filter(None, map(_ipv6, IPV6.finditer(text)))
     if any(end in text for end in TITLE_ENDS):
         found += filter(None, map(_named, NAME.finditer(text)))
-    found.sort()
+    found.sort(key=lambda entity: (entity[0], -entity[1]))
     apart, last = [], 0
     for entity in found:
         if entity[0] >= last:
@@ -123,34 +173,47 @@ def _luhn(digits: str) -> int:
     return sum(d - 9 * (d > 9) for d in doubled) % 10
 
 
+def _iban_rest(iban: str) -> int:
+    """The remainder of an account number: 1 if its check digits are valid."""
+    return int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97
+
+
 def surrogate(key: bytes, kind: str, entity: str, attempt: int) -> str:
     """A replacement of the same kind and format as a normalised entity."""
     draws = _Draws(key, kind, entity, attempt)
     if kind == "number":
         digits = str(1 + draws.below(9)) + "".join(str(draws.below(10)) for _ in entity[1:])
+        # Short numbers can run out; later attempts are longer.
+        digits += "".join(str(draws.below(10)) for _ in range(attempt // 8))
         # Numbers with a valid check digit, such as cards, keep one.
         return digits[:-1] + str((10 - _luhn(digits[:-1] + "0")) % 10) if _luhn(entity) == 0 else digits
     if kind == "ip":
         return ".".join(str(1 + draws.below(254)) for _ in range(4))
+    if kind == "ipv6":
+        return str(ipaddress.IPv6Address(":".join(f"{1 + draws.below(65535):x}" for _ in range(8))))
+    if kind == "iban":
+        account = draws.like(entity[4:]).upper()
+        valid = 98 - _iban_rest(f"{entity[:2]}00{account}")
+        return f"{entity[:2]}{valid if _iban_rest(entity) == 1 else draws.below(100):02}{account}"
     if kind == "email":
         local, _, domain = entity.partition("@")
         host, _, top = domain.rpartition(".")
         # One domain stays one domain, whoever the address belongs to.
         return f"{draws.like(local)}@{_Draws(key, 'domain', host).like(host)}.{top}"
     _, script, gender, words = kind.split("-")
-    given = GIVEN[script, gender]
+    given = GIVEN.get((script, gender))
     syllables = SYLLABLES[script]
     family = ["".join(syllables[draws.below(len(syllables))] for _ in range(3 + attempt // 4)) for _ in range(int(words))]
-    if int(words) > 1:
+    if int(words) > 1 and given:
         family[0] = given[draws.below(len(given))]
     return " ".join(family).casefold()
 
 
 def written_like(value: str, kind: str, mention: str) -> str:
     """A surrogate in the punctuation and casing of the mention it replaces."""
-    if kind == "number":
-        digits = iter(value)
-        return "".join(next(digits) if c.isdigit() else c for c in mention)
+    if kind in ("number", "iban"):
+        signs = iter(value)
+        return "".join(next(signs) if c.isalnum() else c for c in mention) + "".join(signs)
     if kind.startswith("name"):
         return value.upper() if mention.isupper() else value.title()
     return value.upper() if mention.isupper() else value
