@@ -5,8 +5,12 @@ names are found in each text. Every distinct entity gets a surrogate derived
 from a secret key: same kind, format, script and, for names, gender. Spark
 checks the surrogates against each other and against all original entities
 and draws anew for those that collide. So two entities never share a
-surrogate, none becomes a real one, and every mention of an entity, however
-it is written, gets the same one.
+surrogate and none becomes a real one.
+
+The names in a text are first resolved to people: 'Mrs Anna Keller', 'Dr A.
+Keller' and a later 'Keller' without title are one, and all get their words
+from that person's surrogate. A name that no title precedes anywhere in its
+text is not found.
 """
 
 from __future__ import annotations
@@ -76,7 +80,9 @@ IBAN = re.compile(
     r"\b[A-Z]{2}[0-9]{2}[ ]?[A-Z0-9]{4}(?:[ ]?(?=[A-Z]{0,3}[0-9])[A-Z0-9]{4}){1,6}(?:[ ]?[0-9][A-Z0-9]{0,2})?\b")
 IPV6 = re.compile(r"(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![\w:]|\.[0-9])")
 NAME = re.compile(
-    r"\b(?P<title>" + "|".join(_GENDER) + r")(?:\.\s{0,2}|\s{1,2})(?P<name>" + _NAME_WORD + r"(?:[ ]" + _NAME_WORD + r"){0,4})")
+    r"\b(?P<title>" + "|".join(_GENDER) + r")(?:\.\s{0,2}|\s{1,2})(?=(?P<name>" + _NAME_WORD + r"(?:[ ]" + _NAME_WORD + r"){0,4}))")
+# An initial with its full stop, or a whole word of a name.
+NAME_PART = re.compile(r"[^\W\d_]\.|[^\s.-][^\s.]*")
 DIGIT = re.compile("[0-9]")
 TITLE_ENDS = tuple(title + end for title in _GENDER for end in " .\n\t\xa0")
 SPANS_TYPE = "array<struct<start: int, end: int, kind: string, entity: string>>"
@@ -91,7 +97,7 @@ def _name_words(name: str) -> list[str]:
     """The words of a name at the start of a text: at most three besides particles."""
     words, ends = name.split(" "), 0
     for i, word in enumerate(words):
-        if word[0].islower() and word not in PARTICLES:
+        if word in _GENDER or word[0].islower() and word not in PARTICLES:
             break
         # Scripts without capitals do not show where a name ends; two words are taken.
         if sum(w not in PARTICLES for w in words[:i]) == (3 if word[0].isupper() or word in PARTICLES else 2):
@@ -101,13 +107,57 @@ def _name_words(name: str) -> list[str]:
     return words[:ends]
 
 
-def _named(m: re.Match) -> tuple[int, int, str, str] | None:
-    """The name after a title as an entity."""
-    words = _name_words(m["name"])
-    if not words:
-        return None
-    name, start = " ".join(words), m.start("name")
-    return start, start + len(name), f"name-{_script(name)}-{_GENDER[m['title']]}-{len(words)}", name.casefold()
+def _parts(name: str) -> list[str]:
+    """The words of a name that tell people apart, in lower case; initials keep a full stop."""
+    return [w.casefold() for w in NAME_PART.findall(name) if w not in PARTICLES]
+
+
+def _fits(parts: list[str], person: list[str]) -> bool:
+    """Whether a name can be a shorter form of a person's: same family name, no other given name."""
+    given = person[:-1]
+    return parts[-1] == person[-1] and (not given or all(
+        any(g == p or (p[-1] == "." or g[-1] == ".") and g[0] == p[0] for g in given) for p in parts[:-1]))
+
+
+def _people(text: str) -> list[tuple[int, int, str, str]]:
+    """Mentions of people who have a title somewhere in the text, each with the whole person."""
+    titled = []
+    for m in NAME.finditer(text):
+        if words := _name_words(m["name"]):
+            name = " ".join(words)
+            titled.append((m.start("name"), m.start("name") + len(name), _GENDER[m["title"]], _parts(name)))
+    # The fullest names come first, so that shorter ones find their person.
+    people, whose = [], {}
+    for start, end, gender, parts in sorted(titled, key=lambda t: (-sum(2 - (p[-1] == ".") for p in t[3]), t[2] == "n", t[0])):
+        fitting = [p for p in people if _fits(parts, p["parts"]) and (gender == "n" or p["gender"] in (gender, "n"))]
+        # Of several people the one named last before this place is meant.
+        person = max(fitting, key=lambda p: max((at for at in p["at"] if at < start), default=-1), default=None)
+        if person is None:
+            people.append(person := {"parts": parts, "gender": gender, "at": []})
+        elif gender != "n":
+            person["gender"] = gender
+        person["at"].append(start)
+        whose[start, end] = person
+    # Other places with a word of these names, in the same or another casing.
+    words = {w for start, end in whose for w in re.findall(r"[^\s.]{2,}", text[start:end]) if w not in PARTICLES}
+    if words:
+        forms = sorted({f for w in words for f in (w, w.upper(), w.title())}, key=lambda f: (-len(f), f))
+        word = "(?:" + "|".join(map(re.escape, forms)) + ")"
+        # 'Mr J. Smith' can be written out as 'John Smith'.
+        initials = "".join({part[0].upper() for p in people for part in p["parts"] if part[-1] == "."})
+        given = f"(?:[{initials}]{_LETTERS}[ ])?" if initials else ""
+        later = re.compile(rf"(?<![\w@.'’-])(?:[^\W\d_a-z]\.[ ]?)*{given}{word}(?:[ ](?:[^\W\d_a-z]\.[ ])?{word})*(?!\w|[\w.+-]*@)")
+        taken = sorted(whose)
+        for m in later.finditer(text):
+            if any(start < m.end() and m.start() < end for start, end in taken):
+                continue
+            parts = _parts(m[0])
+            fitting = ([p for p in people if _fits(parts, p["parts"])]
+                       or [p for p in people if set(parts) & set(p["parts"])])
+            if fitting:
+                whose[m.span()] = max(fitting, key=lambda p: max((at for at in p["at"] if at < m.start()), default=-1))
+    return [(*span, f"name-{_script(p['parts'][-1])}-{p['gender']}-{len(p['parts'])}", " ".join(p["parts"]))
+            for span, p in whose.items()]
 
 
 def _ipv6(m: re.Match) -> tuple[int, int, str, str] | None:
@@ -137,7 +187,7 @@ def find_entities(text: str | None) -> list[tuple[int, int, str, str]]:
     if text.count(":") > 1:
         found += filter(None, map(_ipv6, IPV6.finditer(text)))
     if any(end in text for end in TITLE_ENDS):
-        found += filter(None, map(_named, NAME.finditer(text)))
+        found += _people(text)
     found.sort(key=lambda entity: (entity[0], -entity[1]))
     apart, last = [], 0
     for entity in found:
@@ -201,7 +251,7 @@ def surrogate(key: bytes, kind: str, entity: str, attempt: int) -> str:
         # One domain stays one domain, whoever the address belongs to.
         return f"{draws.like(local)}@{_Draws(key, 'domain', host).like(host)}.{top}"
     _, script, gender, words = kind.split("-")
-    given = GIVEN.get((script, gender))
+    given = [name for name in GIVEN.get((script, gender), ()) if name.casefold() not in entity.split(" ")]
     syllables = SYLLABLES[script]
     family = ["".join(syllables[draws.below(len(syllables))] for _ in range(3 + attempt // 4)) for _ in range(int(words))]
     if int(words) > 1 and given:
@@ -209,13 +259,29 @@ def surrogate(key: bytes, kind: str, entity: str, attempt: int) -> str:
     return " ".join(family).casefold()
 
 
-def written_like(value: str, kind: str, mention: str) -> str:
-    """A surrogate in the punctuation and casing of the mention it replaces."""
+def written_like(value: str, kind: str, mention: str, entity: str) -> str:
+    """A surrogate in the punctuation and casing of the mention it replaces.
+
+    Of a person's surrogate it takes the words that stand for those of the
+    mention; ``entity`` is the person's whole name.
+    """
     if kind in ("number", "iban"):
         signs = iter(value)
         return "".join(next(signs) if c.isalnum() else c for c in mention) + "".join(signs)
     if kind.startswith("name"):
-        return value.upper() if mention.isupper() else value.title()
+        new, old = value.split(" "), entity.split(" ")
+
+        def word(m: re.Match) -> str:
+            if m[0] in PARTICLES:
+                return m[0]
+            part = m[0].casefold()
+            at = next((i for i, o in enumerate(old) if o == part), None)
+            if at is None:
+                at = next((i for i, o in enumerate(old) if o[0] == part[0]), len(new) - 1)
+            if part[-1] == ".":
+                return new[at][0].upper() + "."
+            return new[at].upper() if len(part) > 1 and m[0].isupper() else new[at].title()
+        return NAME_PART.sub(word, mention)
     return value.upper() if mention.isupper() else value
 
 
@@ -267,7 +333,7 @@ def replace_private_data(docs: DataFrame, key: bytes, count_column: str | None =
             pieces, last = [], 0
             for p in places:
                 value = values[p["kind"], p["entity"]]
-                pieces += [text[last:p["start"]], written_like(value, p["kind"], text[p["start"]:p["end"]])]
+                pieces += [text[last:p["start"]], written_like(value, p["kind"], text[p["start"]:p["end"]], p["entity"])]
                 last = p["end"]
             out.append("".join(pieces) + text[last:])
         return pd.Series(out, dtype=object)
