@@ -48,13 +48,18 @@ class Trie(NamedTuple):
     endings: DataFrame
 
 
+def turn_digest(role: Column, text: Column) -> Column:
+    """16 bytes that tell turns of different role or text apart."""
+    named = F.concat_ws(":", F.length(role).cast("string"), role, text)
+    return F.unhex(F.substring(F.sha2(named, 256), 1, 32))
+
+
 def turn_ids(turns: DataFrame) -> DataFrame:
     """Turns without their texts: a digest of role and text, the text's bytes and what turns sort by."""
     role, text = (F.coalesce(c, F.lit("")) for c in ("role", "text"))
-    digest = F.sha2(F.concat_ws(":", F.length(role).cast("string"), role, text), 256)
     return turns.select(
         "conv_id", "turn", role.alias("role"), F.substring(text, 1, OPENING).alias("opening"),
-        F.unhex(F.substring(digest, 1, 32)).alias("turn_id"), F.octet_length(text).cast("long").alias("n_bytes"))
+        turn_digest(role, text).alias("turn_id"), F.octet_length(text).cast("long").alias("n_bytes"))
 
 
 def turn_order() -> list[Column]:
