@@ -21,7 +21,7 @@ FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+")*+)'
 # A quoted segment inside a field; its body keeps doubled quotes until the
 # second step of unquote turns them into single ones.
 QUOTED_SEGMENT = r'"((?:[^"]++|"")*+)"'
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 # A finite decimal or exponent number, white space allowed around it.
 FINITE_NUMBER_TEXT = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
 
@@ -51,11 +51,17 @@ DAY_OF_WEEK = 4
 FLIGHT_DATE = 5
 CARRIER = 6
 TAIL_NUM = 9
+FLIGHT_NUM = 10
 ORIGIN = 11
 DEST = 17
 CRS_DEP_TIME = 23
+DEP_TIME = 24
+DEP_DELAY = 25
+ARR_TIME = 35
+ARR_DELAY = 36
 ARR_DELAY_MINUTES = 37
 CANCELLED = 41
+DIVERTED = 43
 CRS_ELAPSED_TIME = 44
 DISTANCE = 48
 CAUSE_FIELDS = {

@@ -69,11 +69,11 @@ def is_loadable(line_col: str = "line") -> Column:
 
 
 def parses_for_report() -> Column:
-    """Well formed, integer year and month, and an empty or finite delay."""
+    """Well formed, integer year and month (of any length), and an empty or finite delay."""
     return (
         fl.well_formed()
-        & F.col("year").isNotNull()
-        & F.col("month").isNotNull()
+        & fl.is_integer_text(F.col("year_text"))
+        & fl.is_integer_text(F.col("month_text"))
         & (F.col("delay").isNotNull() | ~fl.non_empty(F.col("delay_text")))
     )
 
@@ -118,7 +118,8 @@ def eligible_flights(lines: DataFrame, year: int = 2007) -> DataFrame:
 def typed_flights(lines: DataFrame) -> DataFrame:
     """Parseable lines projected to typed year, month, route and delay.
 
-    Malformed lines are dropped silently.
+    Malformed lines are dropped silently. A year or month too long for an
+    integer column is null.
     """
     return flights(lines).where(F.coalesce(parses_for_report(), F.lit(False))).select(
         "line_id", "year", "month", "flight_date", "carrier", "origin", "dest", "cancelled", "delay"
@@ -130,8 +131,8 @@ def malformed_reason() -> Column:
     return (
         F.when(F.col(fl.OPEN_QUOTE_COL), F.lit("unclosed_quote"))
         .when(F.col(fl.N_FIELDS_COL) < fl.MIN_FIELDS, F.lit("short"))
-        .when(F.col("year").isNull(), F.lit("bad_year"))
-        .when(F.col("month").isNull(), F.lit("bad_month"))
+        .when(~fl.is_integer_text(F.col("year_text")), F.lit("bad_year"))
+        .when(~fl.is_integer_text(F.col("month_text")), F.lit("bad_month"))
         .when(fl.non_empty(F.col("delay_text")) & F.col("delay").isNull(), F.lit("bad_delay"))
     )
 

@@ -21,7 +21,8 @@ FROM p WHERE coalesce(line, '') = '' OR oq OR nf < 42
 QUARANTINE_MALFORMED_LINES_SQL = "WITH " + flights_ctes() + """
 SELECT line_id, file_name, line_no, reason FROM (
   SELECT *, CASE WHEN oq THEN 'unclosed_quote' WHEN nf < 42 THEN 'short'
-                 WHEN year IS NULL THEN 'bad_year' WHEN month IS NULL THEN 'bad_month'
+                 WHEN NOT regexp_full_match(year_text, '[+-]?[0-9]+') THEN 'bad_year'
+                 WHEN NOT regexp_full_match(month_text, '[+-]?[0-9]+') THEN 'bad_month'
                  WHEN coalesce(delay_text, '') <> '' AND delay IS NULL THEN 'bad_delay' END AS reason
   FROM fl) WHERE reason IS NOT NULL
 """

@@ -111,3 +111,16 @@ def test_two_decimals_round_the_exact_value(spark):
     cases = {0.075: "0.07", 1.005: "1.00", 0.125: "0.13", 12.0: "12.00", 99.999: "100.00", -0.125: "-0.13", 0.0: "0.00"}
     rows = spark.createDataFrame([(x,) for x in cases], "x double").select("x", formats.two_decimals(F.col("x")).alias("t"))
     assert {r.x: r.t for r in rows.collect()} == cases
+
+
+def test_integer_fields_are_judged_by_their_text(spark):
+    from flight_lines import flight_line, lines_frame
+
+    from ontrack.operators.cleaning import eligible_flights, quarantine_malformed, typed_flights
+
+    # Made-up years: one ends in a carriage return inside its quotes, one is longer than an integer column holds.
+    lines = lines_frame(spark, [flight_line(year='"2007\r"'), flight_line(year="99999999999"), flight_line(year='"2007\n"'),
+                                flight_line(year="+2007")])
+    assert [(r.line_id, r.reason) for r in quarantine_malformed(lines).collect()] == [(0, "bad_year"), (2, "bad_year")]
+    assert [(r.line_id, r.year) for r in typed_flights(lines).collect()] == [(1, None), (3, 2007)]
+    assert [r.line_id for r in eligible_flights(lines).collect()] == [3]
