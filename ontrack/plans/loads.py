@@ -57,9 +57,9 @@ class LoadOutcome:
 
 def load_flight_table_from_csv(spark: SparkSession, csv_path: str, table_root: str) -> LoadOutcome:
     """Full reload of the keyed table from raw delivered CSV files (a file or folder)."""
-    from ontrack.sources.tables import read_delivered_csv
+    from ontrack.sources.tables import read_csv_lines
 
-    return load_table(spark, read_delivered_csv(spark, csv_path), table_root)
+    return load_table(spark, read_csv_lines(spark, csv_path), table_root)
 
 
 def import_flat_table(spark: SparkSession, cells: DataFrame, table_root: str) -> DataFrame:

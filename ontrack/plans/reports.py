@@ -311,9 +311,9 @@ def report_text_lines(spark: SparkSession, data_dir: str, year: int = DEFAULT_YE
 def monthly_delay_from_csv_files(spark: SparkSession, csv_path: str, output: str, year: int = DEFAULT_YEAR,
                                  shards: int = 6) -> DataFrame:
     """The CSV monthly delay report straight from raw delivered CSV files (a file or folder)."""
-    from ontrack.sources.tables import read_delivered_csv
+    from ontrack.sources.tables import read_csv_lines
 
-    report = csv_report(read_delivered_csv(spark, csv_path), year, shards).cache()
+    report = csv_report(read_csv_lines(spark, csv_path), year, shards).cache()
     write_report(report, output, shards)
     return report
 

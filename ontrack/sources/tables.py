@@ -17,6 +17,8 @@ FLIGHT_CELL_COLUMNS = [
     "arr_delay_minutes", "cancelled", "written_at",
 ]
 
+LANDED_AT = "landed_at"
+
 LINES_TABLE = "ontime_lines"
 MANIFEST_TABLE = "landed_files"
 LOAD_LOG_TABLE = "load_log"
@@ -48,6 +50,33 @@ def read_flight_cells(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*FLIGHT_CELL_COLUMNS)
 
 
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw delivered CSV files (a file or a folder) as delivered-line rows.
+
+    Every physical line becomes one row; nothing is parsed or inferred, and no
+    row leaves its task. Below folders named ``landed_at=<time>`` that time is
+    ``landed_at``; elsewhere it is the file's modification time.
+
+    ``line_no`` grows from line to line of a file but may leave gaps, as a file is
+    read in pieces by tasks that don't know how many lines the others found: it is
+    the byte where the piece starts plus the line's place in the task. A task that
+    reads a full-size piece reads nothing else, and a line takes a byte at least,
+    so a piece never reaches the numbers of the next.
+    """
+    raw = spark.read.option("lineSep", "\n").text(path)
+    landed = F.col(LANDED_AT) if LANDED_AT in raw.columns else F.col("_metadata.file_modification_time")
+    piece = F.col("_metadata.file_block_start")
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    return raw.select(
+        F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_name"),
+        landed.cast("timestamp_ntz").alias(LANDED_AT),
+        # The line that crosses into a piece belongs to the piece before.
+        (piece + place + F.when(piece > 0, 2).otherwise(1)).alias("line_no"),
+    ).select(
+        F.xxhash64("file_name", "line_no").alias("line_id"), F.xxhash64("file_name", LANDED_AT).alias("landing_id"),
+        "file_name", "line_no", LANDED_AT, "line")
+
+
 def read_delivered_csv(spark: SparkSession, path: str) -> DataFrame:
     """Raw delivered CSV files (a file or a folder) as delivered-line rows.
 
@@ -56,7 +85,8 @@ def read_delivered_csv(spark: SparkSession, path: str) -> DataFrame:
     Lines are numbered in file order without one task per file: the scan's
     split offset and the position inside the split order them, a
     range-partitioned numbering gives ``line_id``, and ``line_no`` counts
-    from each file's first line.
+    from each file's first line. That sorts all lines: jobs that only need their
+    order use :func:`read_csv_lines`.
     """
     from ontrack.operators.ordering import with_global_row_number
 
