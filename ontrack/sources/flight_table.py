@@ -74,15 +74,31 @@ def _commit_dir(root: str) -> str:
     return f"{root.rstrip('/')}/commits"
 
 
-def current_commit(spark: SparkSession, root: str) -> tuple[str | None, str | None]:
-    """(path of the current snapshot, note stored with its commit); (None, None) if none."""
+def _commit_path(root: str, number: int) -> str:
+    return f"{_commit_dir(root)}/{number:015d}.commit"
+
+
+def _commit_names(spark: SparkSession, root: str) -> list[str]:
     fs, commits = hadoop_fs(spark, _commit_dir(root))
     if not fs.exists(commits):
-        return None, None
-    names = sorted(s.getPath().getName() for s in fs.listStatus(commits) if s.getPath().getName().endswith(".commit"))
-    if not names:
-        return None, None
-    fs_in = fs.open(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{_commit_dir(root)}/{names[-1]}"))
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(commits) if s.getPath().getName().endswith(".commit"))
+
+
+def versions(spark: SparkSession, root: str) -> list[tuple[int, str, str | None]]:
+    """(number, snapshot path, note) of every version of the table that can be read, oldest first."""
+    return [(int(name.split(".")[0]), *_read_commit(spark, root, name)) for name in _commit_names(spark, root)]
+
+
+def current_commit(spark: SparkSession, root: str) -> tuple[str | None, str | None]:
+    """(path of the current snapshot, note stored with its commit); (None, None) if none."""
+    names = _commit_names(spark, root)
+    return _read_commit(spark, root, names[-1]) if names else (None, None)
+
+
+def _read_commit(spark: SparkSession, root: str, commit: str) -> tuple[str, str | None]:
+    fs, path = hadoop_fs(spark, f"{_commit_dir(root)}/{commit}")
+    fs_in = fs.open(path)
     try:
         reader = spark.sparkContext._jvm.java.io.BufferedReader(
             spark.sparkContext._jvm.java.io.InputStreamReader(fs_in, "UTF-8")
@@ -126,7 +142,7 @@ def replace_table(spark: SparkSession, df: DataFrame, root: str, note: str | Non
     write_table_files(df, snapshot)
     fs, _ = hadoop_fs(spark, root)
     jvm = spark.sparkContext._jvm
-    commit = jvm.org.apache.hadoop.fs.Path(f"{_commit_dir(root)}/{number:015d}.commit")
+    commit = jvm.org.apache.hadoop.fs.Path(_commit_path(root, number))
     out = fs.create(commit, False)
     try:
         text = name if note is None else f"{name}\n{note}"
@@ -136,12 +152,51 @@ def replace_table(spark: SparkSession, df: DataFrame, root: str, note: str | Non
     return snapshot
 
 
+class TableWriter:
+    """Replaces one table again and again and removes the versions no longer kept.
+
+    It removes only versions that it wrote itself; those that were there before,
+    or that others write, stay.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        # Snapshot folder of each version written here, by commit number.
+        self._snapshots: dict[int, str] = {}
+
+    def replace(self, df: DataFrame, note: str | None = None, base: int | None = None) -> int:
+        """Make ``df`` the table's current version and return its number."""
+        base = last_commit_number(self.spark, self.root) if base is None else base
+        self._snapshots[base + 1] = replace_table(self.spark, df, self.root, note, base)
+        return base + 1
+
+    def remove_old(self, keep: int) -> list[int]:
+        """Remove all but the table's ``keep`` newest versions; returns the numbers removed.
+
+        A version's commit goes first, so a version that can be listed can be read.
+        """
+        if keep < 1:
+            raise ValueError("the current version has to be kept")
+        kept = [number for number, _, _ in versions(self.spark, self.root)][-keep:]
+        old = sorted(n for n in self._snapshots if n < min(kept, default=0))
+        for number in old:
+            for path in (_commit_path(self.root, number), self._snapshots[number]):
+                fs, jpath = hadoop_fs(self.spark, path)
+                fs.delete(jpath, True)
+            del self._snapshots[number]
+        return old
+
+
 def read_table(spark: SparkSession, root: str, landing: bool = False) -> DataFrame:
     """The table's current rows, with their key range; empty if it has none.
 
     ``landing`` adds the landing order of rows that a stream wrote.
     """
-    snapshot = current_snapshot(spark, root)
+    return read_snapshot(spark, current_snapshot(spark, root), landing)
+
+
+def read_snapshot(spark: SparkSession, snapshot: str | None, landing: bool = False) -> DataFrame:
+    """The rows of one version of a table, as :func:`read_table` gives those of the current one."""
     extra = [T.StructField(LANDING, T.DataType.fromDDL(LANDING_TYPE))] if landing else []
     schema = T.StructType(TABLE_SCHEMA.fields + extra)
     if snapshot is None:

@@ -69,3 +69,24 @@ def test_second_of_two_writers_fails(spark, data_root, tmp_path):
     with pytest.raises(Exception, match="exist"):
         ft.replace_table(spark, cells.limit(1), root, base=seen)
     assert ft.read_table(spark, root).count() == cells.count()
+
+
+def test_old_versions_go_and_kept_ones_read_back_unchanged(spark, data_root, tmp_path):
+    root = str(tmp_path / "table")
+    cells = read_flight_cells(spark, f"{data_root}/sf0.001/flight_cells.parquet")
+    ft.replace_table(spark, cells.limit(1), root)
+    writer = ft.TableWriter(spark, root)
+    expected = {}
+    for size in (2, 3, 4, 5):
+        number = writer.replace(cells.orderBy("row_key").limit(size), f"size {size}")
+        expected[number] = sorted(r.row_key for r in ft.read_table(spark, root).collect())
+    assert writer.remove_old(2) == [2, 3]
+    # The first version was written by someone else, so it isn't this writer's to remove.
+    kept = {number: path for number, path, _ in ft.versions(spark, root)}
+    assert list(kept) == [1, 4, 5]
+    for number in (4, 5):
+        assert sorted(r.row_key for r in ft.read_snapshot(spark, kept[number]).collect()) == expected[number]
+    assert len(list((tmp_path / "table/snapshots").iterdir())) == 3
+    assert writer.remove_old(2) == [] and ft.read_table(spark, root).count() == 5
+    with pytest.raises(ValueError):
+        writer.remove_old(0)

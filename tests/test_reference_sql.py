@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same_rows
-from ontrack.plans import audits, feed_sql, loads, network, reports, reports_sql, table_reports
+from ontrack.plans import audits, feed_sql, flights, flights_sql, loads, network, reports, reports_sql, retention, table_reports
 
 CASES = {
     "monthly_mean": (reports.monthly_mean, reports_sql.MONTHLY_MEAN_SQL),
@@ -78,3 +78,20 @@ def test_feed_job_matches_reference_sql(spark, data_root, folder, name):
     job, sql = FEED_CASES[name]
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(job(spark, data_dir), data_dir, sql)
+
+
+FLIGHT_CASES = {
+    "flight_table_history": (flights.flight_table_history, flights_sql.FLIGHT_TABLE_HISTORY_SQL),
+    "two_leg_delay": (flights.two_leg_delay, flights_sql.TWO_LEG_DELAY_SQL),
+    "flight_archive": (flights.flight_archive, flights_sql.FLIGHT_ARCHIVE_SQL),
+    "flight_table_retention": (retention.flight_table_retention, flights_sql.FLIGHT_TABLE_RETENTION_SQL),
+    "csv_field_profile": (flights.csv_field_profile, flights_sql.CSV_FIELD_PROFILE_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(FLIGHT_CASES))
+def test_flight_job_matches_reference_sql(spark, data_root, folder, name):
+    job, sql = FLIGHT_CASES[name]
+    data_dir = f"{data_root}/{folder}"
+    assert_same_rows(job(spark, data_dir), data_dir, sql)
