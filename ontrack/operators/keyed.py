@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ontrack.functions import fields as fl
 from ontrack.functions.keys import row_key
 from ontrack.operators.cleaning import is_loadable, parse_lines
+from ontrack.sources.flight_table import LANDING, LANDING_TYPE
 
 CELL_COLUMNS = ["row_key", "entire_row", "carrier", "year", "month", "arr_delay_minutes", "cancelled"]
 # Input order of delivered lines; line_id breaks exact ties.
@@ -88,17 +89,31 @@ def latest_per_key(rows: DataFrame, key: str = "row_key", order: Column | None =
     return out.select(*keep)
 
 
+def table_updates(latest: DataFrame, *also: str) -> DataFrame:
+    """Winning lines as rows to merge: written when they landed, with their place in landing order.
+
+    ``also`` names further columns to keep.
+    """
+    return latest.select(
+        *CELL_COLUMNS, F.col("landed_at").cast("timestamp_ntz").alias("written_at"),
+        F.struct(*INPUT_ORDER).cast(LANDING_TYPE).alias(LANDING), *also)
+
+
 def merge_rows(table: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert: each update replaces the table row with its key or adds one.
+    """Upsert: each update adds a row or replaces the one with its key, unless that row's line landed later.
 
-    ``updates`` must already hold one row per key. Both sides go through one
-    aggregation on row_key, updates ranked above table rows.
+    ``updates`` must already hold one row per key. Rows without a place in
+    landing order, such as those of a flat export, give way to any update.
     """
-    cols = CELL_COLUMNS + ["written_at"]
-    both = table.select(*cols, F.lit(0).alias("_rank")).unionByName(
-        updates.select(*cols, F.lit(1).alias("_rank"))
-    )
-    return latest_per_key(both, "row_key", F.col("_rank")).select(*cols)
+    cols = CELL_COLUMNS + ["written_at", LANDING]
+
+    def ranked(df: DataFrame, rank: int) -> DataFrame:
+        placed = df if LANDING in df.columns else df.withColumn(LANDING, F.lit(None).cast(LANDING_TYPE))
+        return placed.select(*cols, F.lit(rank).alias("_rank"))
+
+    # A struct of nulls ranks lowest.
+    order = F.struct(*[F.col(f"{LANDING}.{c}") for c in INPUT_ORDER], F.col("_rank"))
+    return latest_per_key(ranked(table, 0).unionByName(ranked(updates, 1)), "row_key", order).select(*cols)
 
 
 def upsert_lines(table: DataFrame, lines: DataFrame) -> DataFrame:
@@ -106,9 +121,7 @@ def upsert_lines(table: DataFrame, lines: DataFrame) -> DataFrame:
 
     written_at of a replaced or added row is its line's landed_at.
     """
-    latest = latest_per_key(table_rows(lines))
-    updates = latest.withColumn("written_at", F.col("landed_at").cast("timestamp_ntz"))
-    return merge_rows(table, updates)
+    return merge_rows(table, table_updates(latest_per_key(table_rows(lines))))
 
 
 def table_diff(table: DataFrame, lines: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from ontrack.operators.keyed import (
     refused,
     table_diff,
     table_rows,
+    table_updates,
 )
 from ontrack.operators.ordering import with_global_row_number
 from ontrack.workspace import fresh_dir
@@ -87,9 +88,7 @@ def load_table(spark: SparkSession, lines: DataFrame, table_root: str,
         table = ft.read_table(spark, table_root) if current is None else \
             ft.with_layout_columns(current).drop(ft.YEAR_PART)
         return LoadOutcome(False, table, rejected)
-    latest = latest_per_key(table_rows(lines))
-    fresh = latest.withColumn("written_at", F.col("landed_at").cast("timestamp_ntz"))
-    ft.replace_table(spark, fresh.select(*MERGED_OUTPUT), table_root)
+    ft.replace_table(spark, table_updates(latest_per_key(table_rows(lines))), table_root)
     return LoadOutcome(True, ft.read_table(spark, table_root), rejected)
 
 
@@ -97,6 +96,7 @@ def upsert_table(spark: SparkSession, lines: DataFrame, table_root: str,
                  quarantine_path: str, current: DataFrame | None = None) -> DataFrame:
     """Merge loadable lines into the table, the latest line winning per key.
 
+    A row stays if its own line landed later, as when a stream wrote it meanwhile.
     Unloadable lines go to ``quarantine_path`` with their line_id and reason.
     The merged table becomes current in one commit; a second run with the
     same lines yields the same table. ``current`` stands for the table when
@@ -105,10 +105,8 @@ def upsert_table(spark: SparkSession, lines: DataFrame, table_root: str,
     classified = classified_rows(lines)
     refused(classified).write.mode("errorifexists").parquet(quarantine_path)
     commit = ft.last_commit_number(spark, table_root)
-    current = ft.read_table(spark, table_root) if current is None else current
-    latest = latest_per_key(accepted(classified))
-    updates = latest.withColumn("written_at", F.col("landed_at").cast("timestamp_ntz"))
-    merged = merge_rows(current, updates)
+    current = ft.read_table(spark, table_root, landing=True) if current is None else current
+    merged = merge_rows(current, table_updates(latest_per_key(accepted(classified))))
     ft.replace_table(spark, merged, table_root, base=commit)
     return ft.read_table(spark, table_root)
 
@@ -179,9 +177,8 @@ def resume_load(spark: SparkSession, lines: DataFrame, load_log: DataFrame, tabl
     outcome = "failed"
     try:
         commit = ft.last_commit_number(spark, table_root)
-        current = ft.read_table(spark, table_root) if current is None else current
-        latest = latest_per_key(accepted(classified))
-        updates = latest.withColumn("written_at", F.col("landed_at").cast("timestamp_ntz"))
+        current = ft.read_table(spark, table_root, landing=True) if current is None else current
+        updates = table_updates(latest_per_key(accepted(classified)))
         ft.replace_table(spark, merge_rows(current, updates), table_root, base=commit)
         outcome = "applied"
     finally:

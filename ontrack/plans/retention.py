@@ -7,7 +7,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontrack.operators.keyed import latest_per_key, merge_rows, table_rows
+from ontrack.operators.keyed import latest_per_key, merge_rows, table_rows, table_updates
 from ontrack.plans.reports import lines_of
 from ontrack.plans.table_reports import cells_of
 from ontrack.sources import flight_table as ft
@@ -26,15 +26,14 @@ def merge_by_month(writer: ft.TableWriter, lines: DataFrame, staging: str, keep:
     """
     spark = writer.spark
     rows = table_rows(lines).withColumn(MONTH, F.date_format("landed_at", "yyyy-MM"))
-    keyed = rows.withColumn("_key", F.struct(MONTH, "row_key"))
-    latest = latest_per_key(keyed, "_key").drop("_key").withColumn("written_at", F.col("landed_at").cast("timestamp_ntz"))
-    latest.select(*ft.TABLE_COLUMNS, MONTH).write.partitionBy(MONTH).parquet(staging)
-    schema = f"{', '.join(f'{c} string' for c in ft.CELL_COLUMNS)}, written_at timestamp_ntz, {MONTH} string"
-    staged = spark.read.schema(schema).parquet(staging)
+    latest = latest_per_key(rows.withColumn("_key", F.struct(MONTH, "row_key")), "_key")
+    updates = table_updates(latest).withColumn(MONTH, F.date_format("written_at", "yyyy-MM"))
+    updates.write.partitionBy(MONTH).parquet(staging)
+    staged = spark.read.schema(updates.schema).parquet(staging)
     for month in sorted(r[MONTH] for r in staged.select(MONTH).distinct().collect()):
         updates = staged.where(F.col(MONTH) == month).drop(MONTH)
         base = ft.last_commit_number(spark, writer.root)
-        current = ft.read_table(spark, writer.root)
+        current = ft.read_table(spark, writer.root, landing=True)
         before = current.select("row_key", F.col("entire_row").alias("_before"))
         # Every line is text, so a row that is new differs from the null it had before.
         changed = updates.join(before, "row_key", "left").where(~F.col("entire_row").eqNullSafe(F.col("_before"))).count()

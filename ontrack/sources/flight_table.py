@@ -25,9 +25,9 @@ TABLE_COLUMNS = CELL_COLUMNS + ["written_at"]
 # files, byte for byte) and the key range.
 YEAR_PART = "year_part"
 KEY_RANGE = "key_range"
-# Where a streamed row's line stands in landing order; null for other rows.
+# Where a row's line stands in landing order; null for rows of a flat export.
 LANDING = "landing"
-LANDING_TYPE = "struct<landed_at: timestamp_ntz, file_name: string, line_no: int, line_id: bigint>"
+LANDING_TYPE = "struct<landed_at: timestamp_ntz, file_name: string, line_no: bigint, line_id: bigint>"
 
 TABLE_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in CELL_COLUMNS]
@@ -97,17 +97,28 @@ def current_commit(spark: SparkSession, root: str) -> tuple[str | None, str | No
 
 
 def _read_commit(spark: SparkSession, root: str, commit: str) -> tuple[str, str | None]:
+    name, note, _ = _commit_lines(spark, root, commit)
+    return f"{root.rstrip('/')}/snapshots/{name}", note or None
+
+
+def _commit_lines(spark: SparkSession, root: str, commit: str) -> list[str]:
+    """Snapshot name, note and last streamed batch of a commit; empty where it has none."""
     fs, path = hadoop_fs(spark, f"{_commit_dir(root)}/{commit}")
     fs_in = fs.open(path)
     try:
         reader = spark.sparkContext._jvm.java.io.BufferedReader(
             spark.sparkContext._jvm.java.io.InputStreamReader(fs_in, "UTF-8")
         )
-        name = reader.readLine()
-        note = reader.readLine()
+        return [reader.readLine() or "" for _ in range(3)]
     finally:
         fs_in.close()
-    return f"{root.rstrip('/')}/snapshots/{name}", note
+
+
+def folded_through(spark: SparkSession, root: str) -> int:
+    """Number of the last streamed batch that the current version includes; -1 if none."""
+    names = _commit_names(spark, root)
+    through = _commit_lines(spark, root, names[-1])[2] if names else ""
+    return int(through) if through else -1
 
 
 def current_snapshot(spark: SparkSession, root: str) -> str | None:
@@ -128,15 +139,18 @@ def last_commit_number(spark: SparkSession, root: str) -> int:
 
 
 def replace_table(spark: SparkSession, df: DataFrame, root: str, note: str | None = None,
-                  base: int | None = None) -> str:
+                  base: int | None = None, through: int | None = None) -> str:
     """Write ``df`` as a new snapshot and make it current in one commit.
 
-    The commit is the creation of one new small file (holding the snapshot
-    name and an optional note), numbered one above the commit that was current
+    ``note`` is a line of text kept with it. ``through`` is the last streamed
+    batch that ``df`` includes; by default the one that the table included before.
+
+    The commit is the creation of one new small file, numbered one above the commit that was current
     before the write. If another writer committed meanwhile, that number is
     taken and the replacement fails instead of undoing the other's.
     """
     number = (last_commit_number(spark, root) if base is None else base) + 1
+    through = folded_through(spark, root) if through is None else through
     name = f"{number:015d}-{uuid.uuid4().hex[:12]}"
     snapshot = f"{root.rstrip('/')}/snapshots/{name}"
     write_table_files(df, snapshot)
@@ -145,7 +159,7 @@ def replace_table(spark: SparkSession, df: DataFrame, root: str, note: str | Non
     commit = jvm.org.apache.hadoop.fs.Path(_commit_path(root, number))
     out = fs.create(commit, False)
     try:
-        text = name if note is None else f"{name}\n{note}"
+        text = f"{name}\n{note or ''}\n{through}\n"
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
@@ -190,7 +204,7 @@ class TableWriter:
 def read_table(spark: SparkSession, root: str, landing: bool = False) -> DataFrame:
     """The table's current rows, with their key range; empty if it has none.
 
-    ``landing`` adds the landing order of rows that a stream wrote.
+    ``landing`` adds where each row's line stands in landing order.
     """
     return read_snapshot(spark, current_snapshot(spark, root), landing)
 

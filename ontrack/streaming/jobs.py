@@ -19,7 +19,15 @@ from pyspark.sql import types as T
 from ontrack.functions import fields as fl
 from ontrack.operators import aggregates as agg
 from ontrack.operators.cleaning import eligible, flights, malformed_reason, report_rules
-from ontrack.operators.keyed import INPUT_ORDER, accepted, classified_rows, latest_per_key, refused
+from ontrack.operators.keyed import (
+    INPUT_ORDER,
+    accepted,
+    classified_rows,
+    latest_per_key,
+    refused,
+    table_rows,
+    table_updates,
+)
 from ontrack.sources import flight_table as ft
 
 LINE_SCHEMA = T.StructType([
@@ -32,6 +40,7 @@ LINE_SCHEMA = T.StructType([
 ])
 
 BATCH = "batch_id"
+APPLIED = "lines_applied"
 EPOCH = "1970-01-01 00:00:00"
 
 
@@ -101,19 +110,19 @@ def _updates_dir(table_root: str) -> str:
     return f"{table_root.rstrip('/')}/updates"
 
 
-def _folded_through(spark: SparkSession, table_root: str) -> int:
-    note = ft.current_commit(spark, table_root)[1]
-    return int(note.split("=", 1)[1]) if note and note.startswith("through=") else -1
+def _pending_updates(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """Rows of the streamed batches that the table's current version doesn't include."""
+    fs, path = ft.hadoop_fs(spark, _updates_dir(table_root))
+    if not fs.exists(path):
+        return None
+    return spark.read.parquet(_updates_dir(table_root)).where(F.col(BATCH) > ft.folded_through(spark, table_root))
 
 
 def _merged_table(spark: SparkSession, table_root: str) -> DataFrame:
     base = ft.read_table(spark, table_root, landing=True).drop(ft.KEY_RANGE)
-    through = _folded_through(spark, table_root)
-    fs, path = ft.hadoop_fs(spark, _updates_dir(table_root))
-    if not fs.exists(path):
+    updates = _pending_updates(spark, table_root)
+    if updates is None:
         return base
-    updates = spark.read.parquet(_updates_dir(table_root)).where(F.col(BATCH) > through)
-    # A struct of nulls ranks lowest, so rows that no stream wrote give way.
     order = F.struct(*[F.col(f"{ft.LANDING}.{c}") for c in INPUT_ORDER])
     return latest_per_key(base.unionByName(updates.select(*base.columns)), "row_key", order)
 
@@ -121,17 +130,22 @@ def _merged_table(spark: SparkSession, table_root: str) -> DataFrame:
 def current_flight_table(spark: SparkSession, table_root: str) -> DataFrame:
     """The table as of the newest streamed batch: snapshot plus the batches not folded in yet.
 
-    The line that landed last wins per key, in whatever order lines arrived;
-    any streamed line wins over a row that was in the table before.
+    The line that landed last wins per key, in whatever order lines arrived and
+    whether a stream or a batch load brought them; any line wins over a row of a
+    flat export.
     """
     return ft.with_layout_columns(_merged_table(spark, table_root).drop(ft.LANDING)).drop(ft.YEAR_PART)
 
 
 def fold_updates(spark: SparkSession, table_root: str, through: int) -> None:
-    """Write the current table as a new snapshot that includes batches up to ``through``."""
-    if through <= _folded_through(spark, table_root):
-        return
-    ft.replace_table(spark, _merged_table(spark, table_root), table_root, note=f"through={through}")
+    """Write the current table as a new snapshot that includes batches up to ``through``.
+
+    Fails if another writer replaces the table meanwhile; the batches stay and
+    the next fold takes them in.
+    """
+    base = ft.last_commit_number(spark, table_root)
+    if through > ft.folded_through(spark, table_root):
+        ft.replace_table(spark, _merged_table(spark, table_root), table_root, base=base, through=through)
 
 
 def flight_table_stream(lines: DataFrame, table_root: str, quarantine_path: str, checkpoint: str,
@@ -140,22 +154,19 @@ def flight_table_stream(lines: DataFrame, table_root: str, quarantine_path: str,
 
     A batch costs work in proportion to the batch: its unloadable lines go to
     the quarantine and its latest line per key (written_at = landed_at) to
-    ``updates/batch_id=N``. Every ``fold_every`` batches, and when a run
-    ends, the updates are folded into a new table snapshot. Readers use
-    :func:`current_flight_table`, so the newest batch is visible at once. A
-    rerun of a batch after a crash rewrites the same update, so each line
-    takes effect exactly once.
+    ``updates/batch_id=N``, with the number of lines it stands for. Every
+    ``fold_every`` batches, and when a run ends, the updates are folded into a new
+    table snapshot. Readers use :func:`current_flight_table`, so the newest batch
+    is visible at once. A rerun of a batch after a crash rewrites the same update,
+    so each line takes effect exactly once.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        classified = classified_rows(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = classified_rows(batch)
         _write_batch(refused(classified), quarantine_path, batch_id)
-        latest = latest_per_key(accepted(classified))
-        updates = latest.withColumn("written_at", F.col("landed_at").cast("timestamp_ntz")).withColumn(
-            ft.LANDING, F.struct(*INPUT_ORDER).cast(ft.LANDING_TYPE))
-        _write_batch(updates.select(*ft.TABLE_COLUMNS, ft.LANDING), _updates_dir(table_root), batch_id)
-        classified.unpersist()
+        latest = latest_per_key(accepted(classified), count_as=APPLIED)
+        _write_batch(table_updates(latest, APPLIED), _updates_dir(table_root), batch_id)
         if (batch_id + 1) % fold_every == 0:
             fold_updates(spark, table_root, batch_id)
 
@@ -171,6 +182,28 @@ def flight_table_stream(lines: DataFrame, table_root: str, quarantine_path: str,
     return query
 
 
+def applied_lines(spark: SparkSession, table_root: str) -> DataFrame:
+    """How many loadable lines took effect per row key, over all runs of the streaming load."""
+    return spark.read.parquet(_updates_dir(table_root)).groupBy("row_key").agg(F.sum(APPLIED).alias(APPLIED))
+
+
+class LinesMiscounted(RuntimeError):
+    """Some lines took effect more or less than once; ``keys`` names their row keys."""
+
+    def __init__(self, keys: DataFrame):
+        super().__init__("lines were lost or applied twice")
+        self.keys = keys
+
+
+def check_applied(lines: DataFrame, table_root: str) -> None:
+    """Raise :class:`LinesMiscounted` unless each loadable line took effect exactly once."""
+    expected = table_rows(lines).groupBy("row_key").agg(F.count(F.lit(1)).alias("expected"))
+    counts = expected.join(applied_lines(lines.sparkSession, table_root), "row_key", "full")
+    wrong = counts.where(~F.col("expected").eqNullSafe(F.col(APPLIED)))
+    if not wrong.isEmpty():
+        raise LinesMiscounted(wrong)
+
+
 # --- quarantine --------------------------------------------------------------
 
 def quarantine_stream(lines: DataFrame, quarantine_path: str, good_path: str, checkpoint: str,

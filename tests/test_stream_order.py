@@ -4,6 +4,7 @@ import datetime as dt
 
 from flight_lines import flight_line, lines_frame
 
+from ontrack.plans.loads import upsert_table
 from ontrack.sources.flight_table import read_table
 from ontrack.streaming import jobs
 
@@ -32,3 +33,27 @@ def test_text_repeated_in_three_deliveries_is_written_once(spark, tmp_path):
         jobs.dedup_stream(jobs.read_line_stream(spark, files), out, checkpoint)
     rows = sorted((r.line, r.line_id, r.file_name[-8:-4]) for r in jobs.all_batches(spark, out).collect())
     assert rows == [("only 0", 1, "0000"), ("only 1", 1, "0001"), ("only 2", 1, "0002"), ("same", 0, "0000")]
+
+
+def test_batch_load_and_stream_share_a_table(spark, tmp_path):
+    files, root, side, checkpoint = (str(tmp_path / n) for n in ("files", "table", "side", "checkpoint"))
+
+    def delays():
+        return [[r.arr_delay_minutes for r in read(spark, root).collect()] for read in (jobs.current_flight_table, read_table)]
+
+    def load(day, delay):
+        lines = lines_frame(spark, [flight_line(delay=delay)], f"day{day}.csv", day, dt.datetime(2007, 2, day))
+        upsert_table(spark, lines, root, f"{side}/load{day}")
+
+    deliver(spark, files, 0, 5, [flight_line(delay="5.00")])
+    jobs.flight_table_stream(jobs.read_line_stream(spark, files), root, side, checkpoint)
+    load(9, "9.00")
+    assert delays() == [["9.00"], ["9.00"]]
+    # A line that landed before the loaded one arrives in the stream, and the run ends with a fold.
+    deliver(spark, files, 1, 7, [flight_line(delay="7.00")])
+    jobs.flight_table_stream(jobs.read_line_stream(spark, files), root, side, checkpoint)
+    assert delays() == [["9.00"], ["9.00"]]
+    load(3, "3.00")
+    assert delays() == [["9.00"], ["9.00"]]
+    load(11, "11.00")
+    assert delays() == [["11.00"], ["11.00"]]
