@@ -11,10 +11,13 @@ of the same batch overwrites, which makes every write idempotent.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState
 
 from ontrack.functions import fields as fl
 from ontrack.operators import aggregates as agg
@@ -212,11 +215,9 @@ def quarantine_stream(lines: DataFrame, quarantine_path: str, good_path: str, ch
 
     def route(batch: DataFrame, batch_id: int) -> None:
         judged = flights(batch, extra=()).select(*LINE_SCHEMA.fieldNames(), malformed_reason().alias("reason"))
-        judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
         _write_batch(judged.where(F.col("reason").isNotNull())
                      .select("line_id", "file_name", "line_no", "reason"), quarantine_path, batch_id)
         _write_batch(judged.where(F.col("reason").isNull()).drop("reason"), good_path, batch_id)
-        judged.unpersist()
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(route)
     return _run(writer, once)
@@ -224,46 +225,92 @@ def quarantine_stream(lines: DataFrame, quarantine_path: str, good_path: str, ch
 
 # --- monthly counts with a landing cutoff -------------------------------------
 
+MONTH_KEY = ["carrier", "year", "month"]
+COUNTS_DDL = "carrier string, year int, month int, n bigint, total double, closed boolean"
+LATE_DDL = "line_id bigint, file_name string, line_no int, landed_at timestamp_ntz, carrier string, year int, month int, delay double"
+
+
+def _partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        sums = batch.groupby([*MONTH_KEY, "closes"], dropna=False).agg(
+            n=("delay", "size"), total=("delay", "sum"), landed=("landed", "max"))
+        yield sums.reset_index()
+
+
+def _count_month(key: tuple, sums: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """A month's figures so far; its last ones when its cutoff has passed, after which nothing is remembered."""
+    n, total = state.get if state.exists else (0, 0.0)
+    closed, closes = state.hasTimedOut, None
+    if not closed:
+        for batch in sums:
+            n, total = n + int(batch["n"].sum()), total + float(batch["total"].sum())
+            closes = batch["closes"].iloc[0]
+        closed = not pd.isna(closes) and closes <= state.getCurrentWatermarkMs()
+    if not closed:
+        state.update((n, total))
+        if not pd.isna(closes):
+            state.setTimeoutTimestamp(int(closes))
+    elif state.exists:
+        state.remove()
+    yield pd.DataFrame([(*key, n, total, closed)], columns=[*MONTH_KEY, "n", "total", "closed"])
+
+
 def late_cutoff_stream(lines: DataFrame, counts_path: str, late_path: str, checkpoint: str,
                        cutoff_days: int = 60, once: bool = True):
-    """Counts and mean delay per carrier and flight month, refusing lines that land late.
+    """Counts and delay sums per carrier and flight month, refusing lines that land late.
+
+    A line that lands ``cutoff_days`` or more after its flight's month is late: it
+    goes to ``late_path`` and never into the month's mean. Once the landing clock
+    has passed a month's cutoff, the month is written as closed and leaves the
+    state. Years past 9999 have no cutoff in reach and stay open.
 
-    A month closes at the start of the next month; a line landing
-    ``cutoff_days`` or more after that is late: it is written to the side
-    output and counted apart, never into the month's mean.
+    :func:`monthly_counts` puts the results together.
     """
     counted = flights(lines, extra=()).where(report_rules(None))
-    month_start = F.make_date(F.col("year"), F.col("month"), F.lit(1))
+    month_start = F.when(F.col("year").between(1, 9998), F.make_date(F.col("year"), F.col("month"), F.lit(1)))
     cutoff = F.date_add(F.add_months(month_start, 1), cutoff_days).cast("timestamp_ntz")
-    tagged = counted.select(
-        "line_id", "file_name", "line_no", "landed_at", "carrier", "year", "month", "delay",
-        (F.col("landed_at") >= cutoff).alias("late"),
-    )
-    on_time = ~F.col("late")
-    totals = tagged.groupBy("carrier", "year", "month").agg(
-        F.count(F.when(on_time, 1)).alias("n"),
-        F.sum(F.when(on_time, F.col("delay"))).alias("total"),
-        F.count(F.when(F.col("late"), 1)).alias("late"),
-    )
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select("carrier", "year", "month", "n",
-                           (F.col("total") / F.col("n")).alias("mean"), "late")
-        _write_batch(out, counts_path, batch_id)
-
+    late = F.coalesce(F.col("landed_at") >= cutoff, F.col("year") < 1)
+    tagged = counted.select("line_id", "file_name", "line_no", "landed_at", *MONTH_KEY, "delay", late.alias("late"),
+                            _millis(cutoff).alias("closes"))
     late_writer = (
-        tagged.where(F.col("late")).drop("late").writeStream.format("parquet")
+        tagged.where(F.col("late")).drop("late", "closes").writeStream.format("parquet")
         .option("checkpointLocation", f"{checkpoint}/late")
         .option("path", late_path)
     )
+    # Sums per task first, so that a carrier with a third of all flights is a few rows.
+    sums = tagged.where(~F.col("late")).select(*MONTH_KEY, "delay", "closes", _millis(F.col("landed_at")).alias("landed")).mapInPandas(
+        _partial_sums, "carrier string, year int, month int, closes bigint, n bigint, total double, landed bigint")
+    months = (
+        sums.withColumn("event", F.timestamp_millis("landed")).withWatermark("event", "0 seconds")
+        .groupBy(*MONTH_KEY)
+        .applyInPandasWithState(_count_month, COUNTS_DDL, "n bigint, total double", "update", "EventTimeTimeout")
+    )
     counts_writer = (
-        totals.writeStream.outputMode("complete")
+        months.writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint}/counts")
-        .foreachBatch(publish)
+        .foreachBatch(lambda batch, batch_id: _write_batch(batch, counts_path, batch_id))
     )
     return _run(late_writer, once), _run(counts_writer, once)
 
 
+def _millis(landed: Column) -> Column:
+    """Wall-clock time in milliseconds, read as if it were UTC."""
+    return F.timestamp_diff("MILLISECOND", F.lit(EPOCH).cast("timestamp_ntz"), landed)
+
+
+def monthly_counts(spark: SparkSession, counts_path: str, late_path: str) -> DataFrame:
+    """Per carrier and month: flights on time and their mean delay, late flights, and whether the month is closed."""
+    figures = spark.read.schema(f"{COUNTS_DDL}, {BATCH} bigint").parquet(counts_path).groupBy(*MONTH_KEY).agg(
+        # A delivery that arrives after a month closed, though it landed before, adds a closed row of its own.
+        F.struct(F.sum(F.when(F.col("closed"), F.col("n"))).alias("n"), F.sum(F.when(F.col("closed"), F.col("total"))).alias("total")).alias("_final"),
+        F.max_by(F.struct("n", "total"), BATCH).alias("_open"), F.max("closed").alias("closed"))
+    current = F.when(F.col("closed"), F.col("_final")).otherwise(F.col("_open"))
+    refused_late = spark.read.schema(LATE_DDL).parquet(late_path).groupBy(*MONTH_KEY).agg(F.count(F.lit(1)).alias("late"))
+    return figures.withColumn("_now", current).join(refused_late, MONTH_KEY, "full").select(
+        *MONTH_KEY, F.coalesce("_now.n", F.lit(0)).alias("n"), (F.col("_now.total") / F.col("_now.n")).alias("mean"),
+        F.coalesce("late", F.lit(0)).alias("late"), F.coalesce("closed", F.lit(True)).alias("closed"))
+
+
 # --- landing volume ------------------------------------------------------------
 
 def landing_volume_stream(lines: DataFrame, volume_path: str, checkpoint: str,
