@@ -34,7 +34,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ontrack.llm.components import components
-from ontrack.llm.storage import free_names, likely_members, written
+from ontrack.llm.storage import free_names, likely_members, with_likely_members, written
 from ontrack.llm.words import distinct_shingles, key_runs, mixed
 
 # Chance that a pair exactly at the threshold shares no block.
@@ -282,6 +282,7 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
         labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
 
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of word shingles are similar.
 
@@ -310,16 +311,25 @@ def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     All columns stay as they are. Texts without words are in no group and all
     stay. Of rows that share the smallest doc_id, one stays.
+
+    Which rows go is found by their keys alone. Only texts that may be among
+    them are shuffled; the others stay where they were read.
     """
-    key, count = free_names(docs, "row_key", "copy")
-    grouped = _grouped(docs, words, percent)
-    kept = (grouped.where("component is not null").groupBy("component")
-            .agg(F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias(key))
-            .select(key, F.lit(True).alias(count)))
-    wordless = grouped.where("component is null").select(F.col("row_key").alias(key), F.lit(False).alias(count)).distinct()
-    joined = docs.withColumn(key, F.xxhash64("doc_id", "text")).join(kept.unionByName(wordless), key)
+    key, suspect, stays, copy = free_names(docs, "row_key", "suspect", "stays", "copy")
+    rows = _grouped(docs, words, percent).where("component is not null")
+    kept = (rows.groupBy("component")
+            .agg(F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("row_key"))
+            .select("row_key", F.lit(True).alias(stays)))
+    copies = rows.groupBy("row_key").agg(F.count(F.lit(1)).alias("n")).join(kept, "row_key", "left")
+    verdicts = written(copies.where(F.col(stays).isNull() | (F.col("n") > 1)).select(
+        F.col("row_key").alias(key), F.coalesce(stays, F.lit(False)).alias(stays)), "surplus-rows")
+
+    marked = with_likely_members(docs.withColumn(key, F.xxhash64("doc_id", "text")), key, verdicts.select(key), suspect)
+    judged = marked.where(suspect).join(verdicts, key, "left").where(F.coalesce(stays, F.lit(True)))
+    # A verdict that a row stays is for one of several equal rows; rows without one are no copies.
     first = F.row_number().over(W.partitionBy(key).orderBy(key))
-    return joined.withColumn(count, F.when(F.col(count), first).otherwise(1)).where(F.col(count) == 1).select(*docs.columns)
+    single = judged.withColumn(copy, F.when(F.col(stays), first).otherwise(1)).where(F.col(copy) == 1)
+    return marked.where(~F.col(suspect)).select(*docs.columns).unionByName(single.select(*docs.columns))
 
 
 def _with_set_id(texts: DataFrame, words: int) -> DataFrame:

@@ -24,23 +24,31 @@ def written(df: DataFrame, name: str) -> DataFrame:
 FILTER_BITS = 1 << 24
 
 
-def likely_members(df: DataFrame, column: str, members: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose ``column`` may be in the single column of ``members``.
+def with_likely_members(df: DataFrame, column: str, members: DataFrame, name: str) -> DataFrame:
+    """``df`` with a boolean column ``name``: false where ``column`` is surely not in the single column of ``members``.
 
-    Drops most rows that a later exact join would drop, before they are
-    shuffled. The filter is a bitmap of fixed size, at most 2**18 broadcast
-    rows; when it fills up it only lets more rows through.
+    The filter behind it is a bitmap of fixed size, at most 2**18 broadcast rows;
+    when it fills up it is only true more often.
     """
-    name = members.columns[0]
-    marks = members.select(F.pmod(F.xxhash64(name), F.lit(FILTER_BITS)).alias("_bit")).groupBy(
+    member = members.columns[0]
+    marks = members.select(F.pmod(F.xxhash64(member), F.lit(FILTER_BITS)).alias("_bit")).groupBy(
         F.expr("_bit div 64").alias("_word")).agg(F.expr("bit_or(shiftleft(1L, cast(_bit % 64 as int)))").alias("_bits"))
     return (df.withColumn("_bit", F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)))
             .withColumn("_word", F.expr("_bit div 64"))
-            .join(F.broadcast(marks), "_word")
-            .where("shiftright(_bits, cast(_bit % 64 as int)) & 1 = 1")
+            .join(F.broadcast(marks), "_word", "left")
+            .withColumn(name, F.expr("coalesce(shiftright(_bits, cast(_bit % 64 as int)) & 1 = 1, false)"))
             .drop("_word", "_bit", "_bits"))
 
 
+def likely_members(df: DataFrame, column: str, members: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``column`` may be in the single column of ``members``.
+
+    Drops most rows that a later exact join would drop, before they are shuffled.
+    """
+    (name,) = free_names(df, "likely")
+    return with_likely_members(df, column, members, name).where(name).drop(name)
+
+
 def free_names(df: DataFrame, *wanted: str) -> list[str]:
     """Names like ``wanted`` that no column of ``df`` has in any case."""
     taken, names = {c.lower() for c in df.columns}, []
