@@ -7,7 +7,8 @@ picks that a document holds estimates that containment, however long the
 document is. Items are partitioned by size: each partition has its own number
 of picks, and the smallest items are searched by all their shingles. A
 document that holds any pick of an item is checked against the item's whole
-shingle set.
+shingle set. Items with fewer words than a shingle are searched as whole word
+sequences and marked, as such a phrase may stand in a text by chance.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ SHINGLE_WORDS, CONTAINED = 5, 0.8
 PICKS_BY_SIZE = ((16, 16), (256, 20), (2**62, 24))
 # Characters of benchmark text sent to the tasks at a time.
 CHARS_PER_PASS = 32_000_000
-LEAK_TYPE = "array<struct<item_id: bigint, n_shingles: int, containment: double>>"
+LEAK_TYPE = "array<struct<item_id: bigint, n_shingles: int, containment: double, short: boolean>>"
 
 
 class ItemIndex:
@@ -34,8 +35,14 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, str]]):
         self.ids, sets, picks = [], [], []
+        # For each length below a shingle's, the items of so many words by the hash of all of them.
+        self.phrases: dict[int, dict[int, list[int]]] = {}
         for item_id, text in items:
-            shingles = np.unique(run_hashes(hashed(split_words(text, lower=True)), SHINGLE_WORDS))
+            words = hashed(split_words(text, lower=True))
+            if 0 < len(words) < SHINGLE_WORDS:
+                whole = int(run_hashes(words, len(words))[0])
+                self.phrases.setdefault(len(words), {}).setdefault(whole, []).append(item_id)
+            shingles = np.unique(run_hashes(words, SHINGLE_WORDS))
             if len(shingles):
                 self.ids.append(item_id)
                 sets.append(shingles)
@@ -54,9 +61,14 @@ class ItemIndex:
         salts = mixed(np.arange(1, count + 1, dtype=np.uint64))
         return np.unique([shingles[mixed(shingles ^ salt).argmin()] for salt in salts])
 
-    def found(self, text: str | None) -> list[tuple[int, int, float]]:
-        """Items of which the text holds at least ``CONTAINED`` of the shingles."""
-        here = run_hashes(hashed(split_words(text, lower=True)), SHINGLE_WORDS)
+    def found(self, text: str | None) -> list[tuple[int, int, float, bool]]:
+        """Items of which the text holds at least ``CONTAINED`` of the shingles, and short ones it holds whole."""
+        words = hashed(split_words(text, lower=True))
+        short = [(item, 1, 1.0, True) for length, phrases in self.phrases.items()
+                 for whole in np.unique(run_hashes(words, length)).tolist() for item in phrases.get(whole, ())]
+        return self._contained(run_hashes(words, SHINGLE_WORDS)) + short
+
+    def _contained(self, here: np.ndarray) -> list[tuple[int, int, float, bool]]:
         if len(here) == 0 or len(self.flat) == 0:
             return []
         first = np.searchsorted(self.flat, here)
@@ -66,7 +78,7 @@ class ItemIndex:
         ranges = zip(np.searchsorted(self.flat, hits), np.searchsorted(self.flat, hits, "right"))
         items = np.unique(np.concatenate([self.owners[a:b] for a, b in ranges]))
         shares = ((i, np.isin(self.sets[i], here).mean()) for i in items)
-        return [(self.ids[i], len(self.sets[i]), float(share)) for i, share in shares if share >= CONTAINED]
+        return [(self.ids[i], len(self.sets[i]), float(share), False) for i, share in shares if share >= CONTAINED]
 
 
 def _slices(items: DataFrame) -> list[list[tuple[int, str]]]:
@@ -82,9 +94,9 @@ def leaks(text: str, items: DataFrame) -> Column:
     """Array of the benchmark items a text contains, with the share of each found.
 
     Words are runs of characters other than ASCII white space, A-Z in lower
-    case. Items with fewer than ``SHINGLE_WORDS`` words can't be told from
-    ordinary phrases and are never reported. Null and empty texts contain
-    nothing. Benchmarks larger than ``CHARS_PER_PASS`` are searched in several
+    case. Items with fewer than ``SHINGLE_WORDS`` words must occur whole and have
+    ``short`` set; callers decide whether such a phrase counts. Null and empty
+    texts contain nothing, and items without words are contained in nothing. Benchmarks larger than ``CHARS_PER_PASS`` are searched in several
     lots, one function each.
     """
     context = SparkSession.active().sparkContext
@@ -104,7 +116,7 @@ def leaks(text: str, items: DataFrame) -> Column:
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """One row for each document and benchmark item it contains.
 
-    Returns doc_id, item_id, n_shingles and containment. Rows that repeat in
+    Returns doc_id, item_id, n_shingles, containment and short. Rows that repeat in
     ``docs`` repeat here; documents without an item have no row.
     """
     return docs.select("doc_id", F.explode(leaks("text", items)).alias("leak")).select("doc_id", "leak.*")

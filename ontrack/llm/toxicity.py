@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontrack.llm.labelled import fold, labelled_sample
+from ontrack.llm.words import REMEMBERED_WORDS
 
 # Labelled documents in the index, at most; also terms and neighbours.
 EXAMPLES, TERMS, NEIGHBOURS = 6000, 512, 15
@@ -89,7 +90,7 @@ class BlockMaxIndex:
         for word in text.split():
             at = seen.get(word)
             if at is None:
-                if len(seen) > 500_000:
+                if len(seen) >= REMEMBERED_WORDS:
                     seen.clear()
                 at = seen[word] = self.place.get(_term(word), -1)
             if at >= 0:

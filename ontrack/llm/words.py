@@ -13,7 +13,7 @@ import pandas as pd
 import xxhash
 
 # Words remembered with their hashes in one Python worker before starting over.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 100_000
 MIX_1, MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
