@@ -27,9 +27,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
+    """Documents that contain no benchmark item, apart from items too short to tell from a common phrase."""
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return docs.where(F.size(decontamination.leaks("text", items)) == 0)
+    return docs.where(~F.exists(decontamination.leaks("text", items), lambda leak: ~leak["short"]))
 
 
 def with_surrogates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
