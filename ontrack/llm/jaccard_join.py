@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from ontrack.llm.components import components
 from ontrack.llm.storage import free_names, likely_members, with_likely_members, written
-from ontrack.llm.words import distinct_shingles, key_runs, mixed
+from ontrack.llm.words import distinct_shingles, key_runs, mixed, released
 
 # Chance that a pair exactly at the threshold shares no block.
 MISSED = 1e-7
@@ -85,7 +85,7 @@ def _profiles(docs: DataFrame, words: int, share: float) -> DataFrame:
     factors = _hash_factors(_bands(share))
 
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in released(batches):
             out = []
             for doc_id, row_key, text in zip(batch["doc_id"], batch["row_key"], batch["text"]):
                 s = distinct_shingles(text, words)
@@ -193,7 +193,7 @@ def _search(blocks: DataFrame, find: Callable[[pd.DataFrame], tuple[np.ndarray,
     """Distinct candidate pairs (a, b) of set_ids that ``find`` gives for each block's part."""
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for run in key_runs(batches, ["key", "part"]):
+        for run in key_runs(released(batches), ["key", "part"]):
             if len(run) > 1:
                 x, y = find(run)
                 if len(x):
@@ -233,7 +233,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last, shingles = None, None
-        for batch in batches:
+        for batch in released(batches):
             good = np.zeros(len(batch), bool)
             for i, (a, text_a, text_b) in enumerate(zip(batch["a"], batch["text_a"], batch["text_b"])):
                 if a != last:
@@ -334,7 +334,7 @@ def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
 def _with_set_id(texts: DataFrame, words: int) -> DataFrame:
     def identify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in released(batches):
             sets = [distinct_shingles(text, words).tobytes() for text in batch["text"]]
             yield pd.DataFrame({"set_id": [xxhash.xxh3_128_digest(s) for s in sets], "text": batch["text"]})
 

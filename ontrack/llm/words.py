@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 
 # Words remembered with their hashes in one Python worker before starting over.
@@ -84,6 +85,15 @@ def distinct_shingles(text: str | None, length: int, lower: bool = True) -> np.n
     return np.unique(run_hashes(words, min(length, len(words))))
 
 
+def released(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``batches``; when they end, the worker gives memory that they left unused back to the system.
+
+    Workers live on from task to task, so an executor would keep the largest batches of each of them.
+    """
+    yield from batches
+    pa.default_memory_pool().release_unused()
+
+
 def key_runs(batches: Iterator[pd.DataFrame], key: list[str]) -> Iterator[pd.DataFrame]:
     """Whole runs of equal ``key`` columns from batches sorted by them.
 
