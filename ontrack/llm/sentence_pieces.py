@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Regex, Tokenizer, models, normalizers
 
+from ontrack.llm.words import released
+
 MARK = "▁"
 # Characters encoded at a time: bounds a task's memory however long the texts are.
 BATCH_CHARS = 500_000
@@ -252,7 +254,7 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _worker_encoder(name)
-        for batch in batches:
+        for batch in released(batches):
             at = 0
             for lot in in_lots(value.as_py() for value in batch.column("text")):
                 ids = encoder.encode(lot)

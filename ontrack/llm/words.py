@@ -6,13 +6,17 @@ carriage return, which is what ``bytes.split()`` cuts on.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
+from typing import TypeVar
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
 
+Batch = TypeVar("Batch", pd.DataFrame, pa.RecordBatch)
+
 # Words remembered with their hashes in one Python worker before starting over.
 REMEMBERED_WORDS = 100_000
 MIX_1, MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -85,13 +89,17 @@ def distinct_shingles(text: str | None, length: int, lower: bool = True) -> np.n
     return np.unique(run_hashes(words, min(length, len(words))))
 
 
-def released(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def released(batches: Iterator[Batch]) -> Iterator[Batch]:
     """``batches``; when they end, the worker gives memory that they left unused back to the system.
 
     Workers live on from task to task, so an executor would keep the largest batches of each of them.
     """
     yield from batches
     pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this function; others give memory back by themselves.
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def key_runs(batches: Iterator[pd.DataFrame], key: list[str]) -> Iterator[pd.DataFrame]:
