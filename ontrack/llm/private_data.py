@@ -9,8 +9,10 @@ surrogate and none becomes a real one.
 
 The names in a text are first resolved to people: 'Mrs Anna Keller', 'Dr A.
 Keller' and a later 'Keller' without title are one, and all get their words
-from that person's surrogate. A name that no title precedes anywhere in its
-text is not found.
+from that person's surrogate. A name is found if somewhere in its text a title
+or a phrase such as 'my name is' precedes it, or an email address follows it.
+
+Dates, times and Unix times are no personal data and stay.
 """
 
 from __future__ import annotations
@@ -63,11 +65,25 @@ _LETTERS = rf"[^\W\d_](?:[^\W\d_]|[{_MARKS}])*"
 _NAME_WORD = rf"(?:(?:[^\W\d_]\.-?)+(?!\w)|[\u4e00-\u9fff]{{2,4}}|{_LETTERS}(?:['’-](?![sS]\b){_LETTERS})*)"
 # Words within family names that have no capital.
 PARTICLES = frozenset("al bin da de del della den der di dos du el ibn la le ten ter van von zu".split())
+# Words in capitals that often stand before a name and belong to none.
+OPENERS = frozenset((
+    "A After All Also Although And As At Because Before Both But By Did Does For From Had Has He Her His How However I If In Is It "
+    "Later Meanwhile My No Not Now Of On Or Our President She Since So That The Their Then There They This Though To Today Was We "
+    "What When Where While Who Why Will With Yes Yesterday You Your").split())
 EMAIL = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+")
 _BYTE = "(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 NUMBER = re.compile(
     rf"(?<![\w.])(?:(?P<ip>(?:{_BYTE}\.){{3}}{_BYTE})(?!\w|\.[0-9])"
     r"|(?P<number>\+?\(?[0-9](?:[ ().-]{0,2}[0-9]){8,18})(?!\w))")
+# Dates with a four-digit year, times of day, and both written as one number.
+_DAY, _MONTH, _YEAR = "(?:0?[1-9]|[12][0-9]|3[01])", "(?:0?[1-9]|1[0-2])", "(?:19|20)[0-9]{2}"
+_TIME = r"(?:[01]?[0-9]|2[0-4])(?::[0-5][0-9]){1,2}(?:[.,][0-9]+)?"
+WHEN = re.compile(
+    rf"(?<![\w.+-])(?:(?:{_YEAR}([-./]){_MONTH}\1{_DAY}|{_DAY}([-./]){_MONTH}\2{_YEAR}|{_MONTH}([-./]){_DAY}\3{_YEAR})"
+    rf"(?:[T_ ]{_TIME})?|{_TIME}|{_YEAR}(?:0[1-9]|1[0-2])(?:0[1-9]|[12][0-9]|3[01])[T_ ]?(?:[01][0-9]|2[0-4])[0-5][0-9](?:[0-5][0-9])?)"
+    r"(?![0-9]|[.-][0-9])")
+# Seconds, milli- or microseconds since 1970. No area code and no card number begins with 1.
+UNIX_TIME = re.compile("1[0-9]{9}(?:[0-9]{3}){0,2}")
 # Phone numbers too short for the pattern above: by their form, or after a word that announces one.
 _SHORT = r"[0-9](?:[ ().-]{0,2}[0-9])"
 PHONE = re.compile(
@@ -75,16 +91,22 @@ PHONE = re.compile(
     rf"|0[0-9]{{1,4}}[ -]{_SHORT}{{2,5}})(?![\w-])")
 CALLED = re.compile(
     r"\b(?:[Tt]el|TEL|[Tt]elephone|[Tt]elefon|[Pp]hone|PHONE|[Cc]all|[Cc]alled|[Ff]ax|FAX|[Mm]obile|[Cc]ell)\b"
-    rf"[.:]{{0,2}}[ ]{{0,2}}(?P<number>\+?\(?{_SHORT}{{5,7}})(?![\w-])")
+    rf"[.:]{{0,2}}[ ]{{0,2}}(?P<number>\+?\(?{_SHORT}{{5,18}})(?![\w-])")
 IBAN = re.compile(
     r"\b[A-Z]{2}[0-9]{2}[ ]?[A-Z0-9]{4}(?:[ ]?(?=[A-Z]{0,3}[0-9])[A-Z0-9]{4}){1,6}(?:[ ]?[0-9][A-Z0-9]{0,2})?\b")
 IPV6 = re.compile(r"(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![\w:]|\.[0-9])")
 NAME = re.compile(
     r"\b(?P<title>" + "|".join(_GENDER) + r")(?:\.\s{0,2}|\s{1,2})(?=(?P<name>" + _NAME_WORD + r"(?:[ ]" + _NAME_WORD + r"){0,4}))")
+# Two or three words in capitals after a phrase that introduces a person, or before that person's address.
+_CAPITAL = rf"(?![a-z]){_LETTERS}(?:['’-]{_LETTERS})*"
+_FULL_NAME = rf"(?P<name>{_CAPITAL}(?:[ ](?:[^\W\d_a-z]\.|{_CAPITAL})){{1,2}})(?!\w)"
+INTRODUCTIONS = ("name is ", "Name: ", "name: ", "signed by ", "Signed by ", "Sincerely,", "sincerely,", "egards,")
+INTRODUCED = re.compile(rf"(?:{'|'.join(INTRODUCTIONS)})\s{{0,2}}{_FULL_NAME}")
+ADDRESSED = re.compile(rf"\b{_FULL_NAME}[ ]?[<(](?=[\w.+-]+@[\w-])")
 # An initial with its full stop, or a whole word of a name.
 NAME_PART = re.compile(r"[^\W\d_]\.|[^\s.-][^\s.]*")
 DIGIT = re.compile("[0-9]")
-TITLE_ENDS = tuple(title + end for title in _GENDER for end in " .\n\t\xa0")
+NAME_SIGNS = (*(title + end for title in _GENDER for end in " .\n\t\xa0"), *INTRODUCTIONS)
 SPANS_TYPE = "array<struct<start: int, end: int, kind: string, entity: string>>"
 
 
@@ -119,13 +141,37 @@ def _fits(parts: list[str], person: list[str]) -> bool:
         any(g == p or (p[-1] == "." or g[-1] == ".") and g[0] == p[0] for g in given) for p in parts[:-1]))
 
 
+def _given_names(text: str, titled: list[tuple]) -> list[tuple[int, int, str, list[str]]]:
+    """Further mentions of the family names in ``titled`` that a given name precedes, as in 'Mr Baker met Tom Baker'."""
+    families = {text[start:end].split(" ")[-1] for start, end, *_ in titled}
+    families = sorted((f for f in families if f[0].isupper() and len(f) > 1 and f[-1] != "."), key=lambda f: (-len(f), f))
+    if not families:
+        return []
+    found = []
+    for m in re.finditer(rf"(?<![\w@.'’-]){_CAPITAL}(?:[ ][^\W\d_a-z]\.)?[ ](?:{'|'.join(map(re.escape, families))})(?![\w'’-])", text):
+        first = m[0].split(" ")[0]
+        known = first in _GENDER or first in OPENERS or not first[0].isupper()
+        if not known and all(m.end() <= start or end <= m.start() for start, end, *_ in titled):
+            found.append((*m.span(), "n", _parts(m[0])))
+    return found
+
+
 def _people(text: str) -> list[tuple[int, int, str, str]]:
-    """Mentions of people who have a title somewhere in the text, each with the whole person."""
+    """Mentions of people whom the text names with a title, an introduction or an address, each with the whole person."""
     titled = []
     for m in NAME.finditer(text):
         if words := _name_words(m["name"]):
             name = " ".join(words)
             titled.append((m.start("name"), m.start("name") + len(name), _GENDER[m["title"]], _parts(name)))
+    known = {start for start, *_ in titled}
+    for pattern in (INTRODUCED, ADDRESSED):
+        for m in pattern.finditer(text):
+            words = m["name"].split(" ")
+            # A title within the match means that the name was found above.
+            if m.start("name") not in known and words[0][0].isupper() and not _GENDER.keys() & {w.rstrip(".") for w in words}:
+                known.add(m.start("name"))
+                titled.append((*m.span("name"), "n", _parts(m["name"])))
+    titled += _given_names(text, titled)
     # The fullest names come first, so that shorter ones find their person.
     people, whose = [], {}
     for start, end, gender, parts in sorted(titled, key=lambda t: (-sum(2 - (p[-1] == ".") for p in t[3]), t[2] == "n", t[0])):
@@ -179,14 +225,15 @@ def find_entities(text: str | None) -> list[tuple[int, int, str, str]]:
     if "@" in text:
         found += [(*m.span(), "email", m[0].lower()) for m in EMAIL.finditer(text)]
     if DIGIT.search(text):
+        dateless = WHEN.sub(lambda m: "|" * len(m[0]), text)
         found += [(*m.span(), m.lastgroup, re.sub("[^0-9.]" if m["ip"] else "[^0-9]", "", m[0]))
-                  for m in NUMBER.finditer(text)]
+                  for m in NUMBER.finditer(dateless) if not UNIX_TIME.fullmatch(m[0])]
         found += [(*m.span("number"), "number", re.sub("[^0-9]", "", m["number"]))
-                  for pattern in (PHONE, CALLED) for m in pattern.finditer(text)]
+                  for pattern in (PHONE, CALLED) for m in pattern.finditer(dateless)]
         found += [(*m.span(), "iban", m[0].replace(" ", "")) for m in IBAN.finditer(text)]
     if text.count(":") > 1:
         found += filter(None, map(_ipv6, IPV6.finditer(text)))
-    if any(end in text for end in TITLE_ENDS):
+    if "@" in text or any(sign in text for sign in NAME_SIGNS):
         found += _people(text)
     found.sort(key=lambda entity: (entity[0], -entity[1]))
     apart, last = [], 0
