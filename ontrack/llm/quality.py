@@ -21,6 +21,8 @@ from ontrack.llm.labelled import fold, labelled_sample
 # Labelled documents compared with each text, at most.
 EXAMPLES = 3000
 TERMS, DIMENSIONS, NEIGHBOURS = 2048, 48, 25
+# Cosines that differ by less count as equal.
+ROUNDING = np.float32(1e-5)
 # Documents compared at a time: bounds the block of cosines to a few MB.
 BLOCK = 512
 # Terms kept for the share of words that repeat the word before.
@@ -60,14 +62,19 @@ class LatentNeighbours:
         self.vectors = _scaled(weighted @ self.directions)
 
     def scores(self, counts: np.ndarray) -> np.ndarray:
-        """Similarity-weighted share of label 1 among each row's nearest examples."""
+        """Similarity-weighted share of label 1 among each row's nearest examples.
+
+        Examples as near as the last of them vote too, so the order of examples does
+        not matter. Rows of zeros are near to nothing and get the overall share.
+        """
         if len(self.labels) == 0:
             return np.full(len(counts), self.base)
         cosines = _scaled(_scaled(counts * self.idf) @ self.directions) @ self.vectors.T
         k = min(NEIGHBOURS, len(self.labels))
-        near = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
-        weights = np.maximum(np.take_along_axis(cosines, near, axis=1), 0) ** 8 + 1e-9
-        return np.clip((weights * self.labels[near]).sum(axis=1) / weights.sum(axis=1), 0, 1)
+        least = np.partition(cosines, len(self.labels) - k, axis=1)[:, -k, None] - ROUNDING
+        weights = np.where(cosines >= least, np.square(np.square(np.square(np.maximum(cosines, 0)))) + 1e-9, 0)
+        shares = np.clip(weights @ self.labels / weights.sum(axis=1), 0, 1)
+        return np.where(counts.any(axis=1), shares, self.base)
 
 
 def train_neighbours(docs: DataFrame, labels: DataFrame, label: str = "quality") -> LatentNeighbours:
@@ -83,7 +90,7 @@ def train_neighbours(docs: DataFrame, labels: DataFrame, label: str = "quality")
 
 
 def quality(text: str, model: LatentNeighbours) -> Column:
-    """Score from 0 to 1; null and empty texts are compared as vectors of zeros."""
+    """Score from 0 to 1; null texts and those under three bytes get the labelled documents' overall share."""
     shared = SparkSession.active().sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
