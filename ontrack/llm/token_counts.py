@@ -20,6 +20,8 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ontrack.llm.storage import free_names
+
 # The rank files' pre-token pattern, as published with them.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A place that is a pre-token boundary whatever surrounds it: between a letter,
@@ -163,10 +165,13 @@ def apply_edits(counted: DataFrame, ranks_path: str, edits: str = "edits") -> Da
             rows.append((text if text is None and not now else now, tree.lengths, tree.sums, work))
         return pd.DataFrame(rows, columns=["text", "lengths", "sums", "n_reencoded"])
 
-    kept = [c for c in counted.columns if c not in (edits, "text", "tree", "n_tokens")]
-    after = counted.select(*kept, edited("text", "tree", edits).alias("after"))
-    return after.select(*kept, "after.text", F.struct("after.lengths", "after.sums").alias("tree"),
-                        F.col("after.sums")[1].alias("n_tokens"), "after.n_reencoded")
+    replaced = {edits.lower(), "text", "tree", "n_tokens", "n_reencoded"}
+    kept = [c for c in counted.columns if c.lower() not in replaced]
+    (name_after,) = free_names(counted, "after")
+    after = counted.select(*kept, edited("text", "tree", edits).alias(name_after))
+    new = F.col(name_after)
+    return after.select(*kept, new["text"].alias("text"), F.struct(new["lengths"].alias("lengths"), new["sums"].alias("sums")).alias("tree"),
+                        new["sums"][1].alias("n_tokens"), new["n_reencoded"].alias("n_reencoded"))
 
 
 def default_ranks() -> str:
