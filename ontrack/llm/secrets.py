@@ -4,9 +4,10 @@ The patterns find assignments, access keys and long hexadecimal strings.
 Their values are labelled examples from which the format of each kind is
 inferred: a prefix tree of the examples is folded into a probabilistic
 automaton by merging states whose outgoing frequencies don't differ
-significantly. Every other long token of every text is then scored by its
-likelihood under these automata, and added where it is as likely as real
-examples are.
+significantly. Every other token of every text that is no shorter than the
+shortest example is then scored by its likelihood under these automata. It is
+added where it is as likely as real examples are, and likelier than under an
+automaton of ordinary words.
 """
 
 from __future__ import annotations
@@ -25,17 +26,19 @@ ASSIGN = re.compile(
     r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 ACCESS = re.compile("AKIA[A-Z0-9]{16,}")
 HEX = re.compile("[0-9a-f]{24,}")
-# Any other token that could be a credential: long, with both letters and digits.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+# What other credentials are made of.
+TOKEN = "[A-Za-z0-9+/_=-]"
 HAS_DIGIT = re.compile("[0-9]")
 KINDS = ("assign", "access", "hex")
 SHORTEST_VALUE = 6
-# Examples per kind that a format is learnt from, at most.
+# Examples per kind, and ordinary words, that a format is learnt from, at most.
 EXAMPLES = 300
 # Confidence of the test that keeps two states apart.
 ALPHA = 0.05
 # Share of the examples that a candidate has to be at least as likely as.
 LEAST_SHARE = 0.02
+# Tokens remembered with their verdict in one Python worker before starting over.
+REMEMBERED_TOKENS = 100_000
 SPAN = "struct<kind: string, start: int, end: int, value: string>"
 
 
@@ -48,12 +51,13 @@ def pattern_spans(text: str) -> list[tuple[str, int, int, str]]:
     return [(KINDS[kind], start, end, value) for start, kind, end, value in sorted(found)]
 
 
-def other_tokens(text: str, taken: list[tuple[str, int, int, str]]) -> list[tuple[str, int, int, str]]:
-    """Tokens that no pattern touches but that could be credentials."""
-    if not HAS_DIGIT.search(text):
-        return []
-    return [("other", m.start(), m.end(), m[0]) for m in CANDIDATE.finditer(text)
-            if all(m.end() <= start or end <= m.start() for _, start, end, _ in taken)]
+def token_pattern(shortest: int) -> re.Pattern:
+    """Whole tokens of at least ``shortest`` characters."""
+    return re.compile(f"(?<!{TOKEN}){TOKEN}{{{shortest},}}")
+
+
+def _apart(token: re.Match, taken: list[tuple[str, int, int, str]]) -> bool:
+    return all(token.end() <= start or end <= token.start() for _, start, end, _ in taken)
 
 
 def _symbol(char: str) -> str:
@@ -143,15 +147,54 @@ class FormatAutomaton:
         return total / (len(value) + 1)
 
 
-def learn_formats(spans: DataFrame) -> dict[str, FormatAutomaton]:
-    """One automaton per kind from a bounded sample of its distinct values."""
-    formats = {}
-    for kind in KINDS:
-        values = spans.where(F.col("kind") == kind).select("value").distinct()
-        rows = values.orderBy(F.xxhash64("value"), "value").limit(EXAMPLES).collect()
-        if rows:
-            formats[kind] = FormatAutomaton([r["value"] for r in rows])
-    return formats
+class LearntFormats:
+    """The formats of credentials, told apart from the format of ordinary words."""
+
+    def __init__(self, examples: dict[str, list[str]], words: list[str]):
+        self.formats = [FormatAutomaton(values) for values in examples.values() if values]
+        self.ordinary = FormatAutomaton(words)
+        self.shortest = min((len(v) for values in examples.values() for v in values), default=SHORTEST_VALUE)
+        self._fits: dict[str, bool] = {}
+
+    def fits(self, token: str) -> bool:
+        known = self._fits.get(token)
+        if known is None:
+            if len(self._fits) >= REMEMBERED_TOKENS:
+                self._fits.clear()
+            likely = [f.likelihood(token) for f in self.formats]
+            known = self._fits[token] = any(x >= f.least for x, f in zip(likely, self.formats)) and (
+                max(likely) > self.ordinary.likelihood(token))
+        return known
+
+    def spans(self, text: str, taken: list[tuple[str, int, int, str]], pattern: re.Pattern) -> list[tuple[str, int, int, str]]:
+        """Tokens that fit a format and that no span in ``taken`` touches."""
+        if not any(map(self.fits, set(pattern.findall(text)))):
+            return []
+        return [("format", m.start(), m.end(), m[0]) for m in pattern.finditer(text) if self.fits(m[0]) and _apart(m, taken)]
+
+
+def learn_formats(docs: DataFrame) -> LearntFormats:
+    """Formats from the values that the fixed patterns find in all of ``docs``.
+
+    Each kind is learnt from at most ``EXAMPLES`` distinct values, those with the
+    least hashes, and ordinary words likewise from the first other token of each text.
+    """
+    pattern = token_pattern(SHORTEST_VALUE)
+
+    @F.pandas_udf("array<struct<kind: string, value: string>>")
+    def examples(texts: pd.Series) -> pd.Series:
+        rows = []
+        for text in texts:
+            spans = pattern_spans(text or "")
+            word = next((m[0] for m in pattern.finditer(text or "") if _apart(m, spans)), None)
+            rows.append([(kind, value) for kind, _, _, value in spans] + ([("word", word)] if word else []))
+        return pd.Series(rows, dtype=object)
+
+    values = docs.select(F.explode(examples("text")).alias("e")).select("e.*").distinct()
+    values = written(values, "secret-examples")
+    chosen = {kind: [r["value"] for r in values.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value")
+                     .limit(EXAMPLES).collect()] for kind in (*KINDS, "word")}
+    return LearntFormats({kind: chosen[kind] for kind in KINDS}, chosen["word"])
 
 
 def _listed(spans: str) -> Column:
@@ -166,38 +209,20 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     learnt format. Null and empty texts have no spans; where no pattern
     matches anywhere, there is no format to learn and nothing is added.
     """
-    @F.pandas_udf(f"struct<base: array<{SPAN}>, others: array<{SPAN}>>")
+    learnt = learn_formats(docs)
+    shared, pattern = SparkSession.active().sparkContext.broadcast(learnt), token_pattern(learnt.shortest)
+
+    @F.pandas_udf(f"struct<pattern_spans: array<{SPAN}>, all_spans: array<{SPAN}>>")
     def scanned(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             base = pattern_spans(text or "")
-            rows.append((base, other_tokens(text or "", base)))
-        return pd.DataFrame(rows, columns=["base", "others"])
-
-    scans = written(docs.select("doc_id", scanned("text").alias("s")).select("doc_id", "s.*"), "secret-scans")
-    formats = learn_formats(scans.select(F.explode("base").alias("s")).select("s.*"))
-
-    @F.pandas_udf("double")
-    def surplus(values: pd.Series) -> pd.Series:
-        return values.map(lambda v: max(f.likelihood(v) - f.least for f in formats.values())).astype(float)
-
-    if not formats:
-        return scans.select("doc_id", F.col("base").alias("pattern_spans"), F.col("base").alias("all_spans"))
-    tokens = scans.select(F.explode("others.value").alias("value")).distinct()
-    fitting = written(tokens.where(surplus("value") >= 0), "fitting-tokens")
-    numbered = written(scans.where(F.size("others") > 0).withColumn("row", F.monotonically_increasing_id()), "open-scans")
-    added = (numbered.select("row", F.explode("others").alias("s")).withColumn("value", F.col("s.value"))
-             .join(fitting, "value").groupBy("row")
-             .agg(F.collect_list(F.struct(F.lit("format").alias("kind"), "s.start", "s.end", "s.value")).alias("added")))
-    by_start = F.array_sort(F.concat("base", F.coalesce("added", F.array().cast(f"array<{SPAN}>"))), lambda a, b: (
-        F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(_rank(a) - _rank(b))))
-    rest = scans.where(F.size("others") == 0).select("doc_id", "base", F.col("base").alias("all_spans"))
-    both = numbered.join(added, "row", "left").select("doc_id", "base", by_start.alias("all_spans"))
-    return rest.unionByName(both).withColumnRenamed("base", "pattern_spans")
-
-
-def _rank(span: Column) -> Column:
-    return F.array_position(F.array(*map(F.lit, (*KINDS, "format"))), span["kind"]).cast("int")
+            more = shared.value.spans(text or "", base, pattern)
+            # Added spans touch no other, so the order of kinds at one start stays.
+            rows.append((base, sorted(base + more, key=lambda span: span[1]) if more else base))
+        return pd.DataFrame(rows, columns=["pattern_spans", "all_spans"])
+
+    return docs.select("doc_id", scanned("text").alias("found")).select("doc_id", "found.*")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
