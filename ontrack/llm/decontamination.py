@@ -13,12 +13,14 @@ sequences and marked, as such a phrase may stand in a text by chance.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontrack.llm.words import hashed, mixed, run_hashes, split_words
+from ontrack.llm.words import each_text, hashed, mixed, released, run_hashes, split_words
 
 SHINGLE_WORDS, CONTAINED = 5, 0.8
 # MinHash picks by item size: an item with at most so many shingles gets so
@@ -28,6 +30,8 @@ PICKS_BY_SIZE = ((16, 16), (256, 20), (2**62, 24))
 # Characters of benchmark text sent to the tasks at a time.
 CHARS_PER_PASS = 32_000_000
 LEAK_TYPE = "array<struct<item_id: bigint, n_shingles: int, containment: double, short: boolean>>"
+LEAK_ARROW_TYPE = pa.list_(pa.struct([
+    ("item_id", pa.int64()), ("n_shingles", pa.int32()), ("containment", pa.float64()), ("short", pa.bool_())]))
 
 
 class ItemIndex:
@@ -104,9 +108,10 @@ def leaks(text: str, items: DataFrame) -> Column:
     def search(lot: list[tuple[int, str]]) -> Column:
         index = context.broadcast(ItemIndex(lot))
 
-        @F.pandas_udf(LEAK_TYPE)
-        def found(texts: pd.Series) -> pd.Series:
-            return texts.map(index.value.found, na_action=None)
+        @F.arrow_udf(LEAK_TYPE)
+        def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in released(batches):
+                yield pa.array(map(index.value.found, each_text(texts)), LEAK_ARROW_TYPE)
 
         return found(text)
 

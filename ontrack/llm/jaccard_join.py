@@ -28,6 +28,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
@@ -35,7 +36,7 @@ from pyspark.sql import functions as F
 
 from ontrack.llm.components import components
 from ontrack.llm.storage import free_names, likely_members, with_likely_members, written
-from ontrack.llm.words import distinct_shingles, key_runs, mixed, released
+from ontrack.llm.words import distinct_shingles, each_text, key_runs, mixed, released, slices
 
 # Chance that a pair exactly at the threshold shares no block.
 MISSED = 1e-7
@@ -80,14 +81,18 @@ def _unpacked(counts: bytes) -> np.ndarray:
     return np.frombuffer(counts, np.uint8 if len(counts) == GROUPS else np.uint32).astype(np.int32)
 
 
+PROFILE = pa.schema([("doc_id", pa.int64()), ("row_key", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.binary()),
+                     ("keys", pa.list_(pa.int64())), ("counts", pa.binary())])
+
+
 def _profiles(docs: DataFrame, words: int, share: float) -> DataFrame:
     """Per row: number of shingles, identity of the set, block keys and group counts."""
     factors = _hash_factors(_bands(share))
 
-    def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in released(batches):
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in released(slices(batches)):
             out = []
-            for doc_id, row_key, text in zip(batch["doc_id"], batch["row_key"], batch["text"]):
+            for doc_id, row_key, text in zip(*(part[c].to_pylist() for c in ("doc_id", "row_key", "text"))):
                 s = distinct_shingles(text, words)
                 if len(s) == 0:
                     out.append((doc_id, row_key, 0, None, None, None))
@@ -95,10 +100,9 @@ def _profiles(docs: DataFrame, words: int, share: float) -> DataFrame:
                 counts = np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
                 out.append((doc_id, row_key, len(s), xxhash.xxh3_128_digest(s.tobytes()), _block_keys(s, factors),
                             _packed(counts)))
-            yield pd.DataFrame(out, columns=["doc_id", "row_key", "n_shingles", "set_id", "keys", "counts"]).astype(
-                {"doc_id": "Int64"})
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), PROFILE)], schema=PROFILE)
 
-    return docs.mapInPandas(
+    return docs.mapInArrow(
         profile, "doc_id long, row_key long, n_shingles long, set_id binary, keys array<long>, counts binary")
 
 
@@ -333,12 +337,12 @@ def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
 
 def _with_set_id(texts: DataFrame, words: int) -> DataFrame:
-    def identify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in released(batches):
-            sets = [distinct_shingles(text, words).tobytes() for text in batch["text"]]
-            yield pd.DataFrame({"set_id": [xxhash.xxh3_128_digest(s) for s in sets], "text": batch["text"]})
+    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in released(slices(batches)):
+            sets = (distinct_shingles(text, words).tobytes() for text in each_text(part["text"]))
+            yield pa.RecordBatch.from_arrays([pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()), part["text"]], ["set_id", "text"])
 
-    return texts.select("text").mapInPandas(identify, "set_id binary, text string")
+    return texts.select("text").mapInArrow(identify, "set_id binary, text string")
 
 
 def four_word_classes(spark, data_dir: str) -> DataFrame:

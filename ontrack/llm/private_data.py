@@ -22,13 +22,16 @@ import ipaddress
 import re
 import sys
 import unicodedata
+from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ontrack.llm.storage import free_names, written
+from ontrack.llm.words import each_text, released
 
 # Titles that come before a name, by the gender they tell.
 MALE = ("Mr", "Mister", "Herr", "Monsieur", "Señor", "Sr", "Don")
@@ -108,6 +111,7 @@ NAME_PART = re.compile(r"[^\W\d_]\.|[^\s.-][^\s.]*")
 DIGIT = re.compile("[0-9]")
 NAME_SIGNS = (*(title + end for title in _GENDER for end in " .\n\t\xa0"), *INTRODUCTIONS)
 SPANS_TYPE = "array<struct<start: int, end: int, kind: string, entity: string>>"
+SPANS_ARROW_TYPE = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string()), ("entity", pa.string())]))
 
 
 def _script(name: str) -> str:
@@ -368,9 +372,10 @@ def replace_private_data(docs: DataFrame, key: bytes, count_column: str | None =
     row, spans, names = free_names(docs, "row_number", "spans", "surrogates")
     columns = docs.columns
 
-    @F.pandas_udf(SPANS_TYPE)
-    def found(texts: pd.Series) -> pd.Series:
-        return texts.map(find_entities, na_action=None)
+    @F.arrow_udf(SPANS_TYPE)
+    def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in released(batches):
+            yield pa.array(map(find_entities, each_text(texts)), SPANS_ARROW_TYPE)
 
     @F.pandas_udf("string")
     def replaced(texts: pd.Series, marks: pd.Series, chosen: pd.Series) -> pd.Series:

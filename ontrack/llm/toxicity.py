@@ -12,14 +12,16 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontrack.llm.labelled import fold, labelled_sample
-from ontrack.llm.words import REMEMBERED_WORDS
+from ontrack.llm.words import REMEMBERED_WORDS, each_text, released
 
 # Labelled documents in the index, at most; also terms and neighbours.
 EXAMPLES, TERMS, NEIGHBOURS = 6000, 512, 15
@@ -32,6 +34,8 @@ PRIOR_WEIGHT = 0.5
 ASSOCIATION = 25.0
 PUNCTUATION = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
 SCORE_TYPE = "score double, neighbours array<struct<doc_id: bigint, similarity: double, label: int>>"
+SCORE_ARROW_TYPE = pa.struct([("score", pa.float64()), ("neighbours", pa.list_(pa.struct([
+    ("doc_id", pa.int64()), ("similarity", pa.float64()), ("label", pa.int32())])))])
 
 
 def _term(word: str) -> str:
@@ -147,9 +151,10 @@ def toxicity(text: str, index: BlockMaxIndex) -> Column:
     """
     shared = SparkSession.active().sparkContext.broadcast(index)
 
-    @F.pandas_udf(SCORE_TYPE)
-    def scored(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.score(t) for t in texts], columns=["score", "neighbours"])
+    @F.arrow_udf(SCORE_TYPE)
+    def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in released(batches):
+            yield pa.array(map(shared.value.score, each_text(texts)), SCORE_ARROW_TYPE)
 
     return scored(text)
 

@@ -15,10 +15,11 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 
-Batch = TypeVar("Batch", pd.DataFrame, pa.RecordBatch)
+Batch = TypeVar("Batch", pd.DataFrame, pa.RecordBatch, pa.Array)
 
 # Words remembered with their hashes in one Python worker before starting over.
 REMEMBERED_WORDS = 100_000
+SLICE_ROWS = 500
 MIX_1, MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -89,6 +90,17 @@ def distinct_shingles(text: str | None, length: int, lower: bool = True) -> np.n
     return np.unique(run_hashes(words, min(length, len(words))))
 
 
+def each_text(texts: pa.Array) -> Iterator[str | None]:
+    """The texts of an Arrow column one by one, so that a worker never holds a whole batch of them as Python strings."""
+    return (text.as_py() for text in texts)
+
+
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of texts in parts of at most ``SLICE_ROWS`` rows, for work that holds a whole part as Python objects."""
+    for batch in batches:
+        yield from (batch.slice(start, SLICE_ROWS) for start in range(0, len(batch), SLICE_ROWS))
+
+
 def released(batches: Iterator[Batch]) -> Iterator[Batch]:
     """``batches``; when they end, the worker gives memory that they left unused back to the system.
 
