@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,27 +100,22 @@ def alert_on_problems(result: DataFrame) -> int:
     return sum(row["count"] for row in problems)
 
 
-def split_malformed(lines: DataFrame, quarantine_path: str, good_path: str) -> None:
-    """Write malformed lines (line_id, file_name, line_no, reason) and pass the rest on unchanged.
+def split_malformed(lines: DataFrame, path: str) -> None:
+    """Write all lines below ``path`` in one pass: malformed ones under ``malformed=true``, the rest under ``malformed=false``.
 
-    Each line is parsed once; the judged lines are kept on the executors
-    while both tables are written.
+    Malformed lines carry the ``reason``; it is null for the others.
     """
-    judged = (
-        flights(lines, extra=()).select(*lines.columns, malformed_reason().alias("reason"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    judged.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "reason") \
-        .write.mode("errorifexists").parquet(quarantine_path)
-    judged.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(good_path)
-    judged.unpersist()
+    judged = flights(lines, extra=()).select(*lines.columns, malformed_reason().alias("reason"))
+    judged.withColumn("malformed", F.col("reason").isNotNull()).write.mode("errorifexists").partitionBy("malformed").parquet(path)
 
 
 def quarantine_malformed_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Set malformed lines aside as their own table (good lines go to a sibling folder)."""
-    root = output or fresh_dir(spark, "quarantine")
-    split_malformed(_lines(spark, data_dir), f"{root}/quarantine", f"{root}/good")
-    return spark.read.parquet(f"{root}/quarantine")
+    """Set malformed lines aside from the good ones, below ``output``, and return where each is from and its reason."""
+    root = output or fresh_dir(spark, "judged-lines")
+    lines = _lines(spark, data_dir)
+    split_malformed(lines, root)
+    schema = lines.schema.add("reason", "string").add("malformed", "boolean")
+    return spark.read.schema(schema).parquet(root).where("malformed").select("line_id", "file_name", "line_no", "reason")
 
 
 def load_log_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,9 +42,10 @@ def test_quarantine_and_good_lines_split_the_input(spark, data_root, tmp_path):
 
     folder = f"{data_root}/odd"
     lines = loads._lines(spark, folder)
-    audits.split_malformed(lines, str(tmp_path / "q"), str(tmp_path / "good"))
-    bad = {r.line_id for r in spark.read.parquet(str(tmp_path / "q")).collect()}
-    good = spark.read.parquet(str(tmp_path / "good"))
+    audits.split_malformed(lines, str(tmp_path / "judged"))
+    bad_rows = spark.read.parquet(str(tmp_path / "judged/malformed=true"))
+    bad = {r.line_id for r in bad_rows.where("reason is not null").collect()}
+    good = spark.read.parquet(str(tmp_path / "judged/malformed=false")).drop("reason")
     assert good.columns == lines.columns
     good_rows = {tuple(r) for r in good.collect()}
     all_rows = {tuple(r) for r in lines.collect()}

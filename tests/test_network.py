@@ -6,7 +6,8 @@ import graph_brute_force as nx
 import pytest
 from pyspark.sql import functions as F
 
-from ontrack.operators.cleaning import eligible
+from ontrack.functions import fields as fl
+from ontrack.operators.cleaning import eligible, flights
 from ontrack.operators import graph
 from ontrack.plans import network
 from ontrack.plans.reports import lines_of
@@ -48,6 +49,17 @@ def test_distinct_routes_within_error(spark, small):
         assert abs(g.routes - count) <= (1 if count < 20 else 0.05 * count)
 
 
+def test_distinct_tails_within_error(spark, small):
+    exact = {}
+    rows = flights(lines_of(spark, small)).where(fl.well_formed()).where(
+        "year = 2007 and month between 1 and 12 and tail <> ''")
+    for r in rows.select("carrier", "month", "tail").collect():
+        exact.setdefault((r.carrier, r.month), set()).add(r.tail)
+    for g in network.approx_distinct_tails(spark, small).collect():
+        count = len(exact.get((g.carrier, g.month), ()))
+        assert abs(g.tails - count) <= (1 if count < 20 else 0.05 * count)
+
+
 def test_heavy_hitters_exact_thresholds(spark, small):
     counts = {}
     rows = eligible_rows(spark, small)
