@@ -67,7 +67,7 @@ def cheapest_by_states(letters: str) -> tuple[int, str]:
     """Least (cost, edits) by trying every edit at every turn, for the role that has to come next."""
     @functools.cache
     def best(i: int, state: str, inserted: int) -> tuple[int, str]:
-        options = [(0, "")] if i == len(letters) and state != "a" else []
+        options = [(0, "")] if i == len(letters) and state not in ("a", "first u") else []
         follow = "u" if state == "a" else "a"
         if inserted < 3:
             cost, edits = best(i, follow, inserted + 1)
@@ -78,7 +78,7 @@ def cheapest_by_states(letters: str) -> tuple[int, str]:
             options.append((cost + 4, "D" + edits))
             if letter != "-":
                 if state == "start" and letter == "s":
-                    cost, edits = best(i + 1, "u", 0)
+                    cost, edits = best(i + 1, "first u", 0)
                     options.append((cost + cut, "K" + edits))
                 cost, edits = best(i + 1, follow, 0)
                 kept = letter == ("a" if state == "a" else "u")
@@ -95,6 +95,15 @@ def test_cheapest_edits_match_brute_force():
             assert turn_repair.cheapest_edits(letters) == cheapest_by_states(letters), letters
 
 
+def test_system_turn_never_stays_alone():
+    assert turn_repair.cheapest_edits("s") == (4, "D")
+    assert turn_repair.cheapest_edits("su") == (3, "KKI")
+    assert turn_repair.cheapest_edits("sU") == (6, "KKI")
+    assert turn_repair.cheapest_edits("s" + "-" * 40) == (164, "D" * 41)
+    # Cut-off turns cost more to keep than to delete, but a pair has to follow.
+    assert turn_repair.cheapest_edits("sUU") == (9, "KKR")
+
+
 def audit_by_hand(turns: list[tuple]) -> tuple:
     letters, counts, seen = "", {"blank": 0, "duplicate": 0, "truncated": 0}, set()
     for _, role, text in turns:
