@@ -56,6 +56,16 @@ def read_line_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -
     )
 
 
+def backlog_batch(spark: SparkSession, path: str, batches: int = 6) -> int:
+    """Files per batch with which a stream catches up on ``path`` (a pattern, one match per file) in ``batches`` batches.
+
+    A batch has a fixed cost, for its plan, its checkpoint and the state of every
+    partition. One batch per file would make many small deliveries cost that each.
+    """
+    fs, pattern = ft.hadoop_fs(spark, path)
+    return max(1, -(-len(fs.globStatus(pattern)) // batches))
+
+
 def _run(writer, once: bool = True):
     query = (writer.trigger(availableNow=True) if once else writer).start()
     if once:

@@ -57,3 +57,14 @@ def test_batch_load_and_stream_share_a_table(spark, tmp_path):
     assert delays() == [["9.00"], ["9.00"]]
     load(11, "11.00")
     assert delays() == [["11.00"], ["11.00"]]
+
+
+def test_backlog_of_many_deliveries_takes_few_batches(spark, tmp_path):
+    files, out, checkpoint = (str(tmp_path / n) for n in ("files", "out", "checkpoint"))
+    for number in range(13):
+        deliver(spark, files, number, 1 + number, ["same", f"only {number}"])
+    pattern = f"{files}/*.parquet"
+    lines = jobs.read_line_stream(spark, pattern, jobs.backlog_batch(spark, pattern))
+    jobs.dedup_stream(lines, out, checkpoint)
+    assert jobs.all_batches(spark, out).count() == 14
+    assert len(list((tmp_path / "out").glob("batch_id=*"))) == 5
