@@ -5,6 +5,9 @@ carrier, origin, destination, scheduled departure hour, scheduled elapsed
 time and distance. Actual times, delays, cancellation and diversion fields
 are never used. Categorical fields are indexed and one-hot encoded; unseen
 categories get their own slot, so scoring never fails on a new airport.
+
+Fitting and scoring read their rows many times, so these are stored once in the
+session's checkpoint folder; no pass parses a delivered line again.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ontrack.functions import fields as fl
+from ontrack.workspace import fresh_dir
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +33,12 @@ CATEGORICAL = ["carrier", "origin", "dest", "dep_hour_cat", "month_cat", "dow_ca
 NUMERIC = ["day_of_month", "crs_elapsed", "distance", "dep_minutes"]
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def schedule_features(eligible: DataFrame) -> DataFrame:
     """Pre-departure features of eligible flights (parsed frame with named fields)."""
     dep = F.col("crs_dep")
@@ -48,13 +58,14 @@ def schedule_features(eligible: DataFrame) -> DataFrame:
 
 
 def _feature_stages():
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    # One indexer for all columns counts their values in one pass.
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     numeric = VectorAssembler(inputCols=NUMERIC, outputCol="numeric_raw")
     scaler = StandardScaler(inputCol="numeric_raw", outputCol="numeric", withMean=True, withStd=True)
     features = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + ["numeric"], outputCol="features")
-    return [*indexers, encoder, numeric, scaler, features]
+    return [indexer, encoder, numeric, scaler, features]
 
 
 def late_arrival_model(features: DataFrame, train_months=range(1, 10), score_months=range(10, 13),
@@ -82,12 +93,13 @@ def late_arrival_model(features: DataFrame, train_months=range(1, 10), score_mon
 
 def delay_regression(features: DataFrame, train_months=range(1, 10), score_months=range(10, 13)):
     """Linear model of arrival delay minutes; returns (scored rows, RMSE on scored months)."""
+    features = _stored(features, "delay-features")
     train = features.where(F.col("month").isin(list(train_months)))
     test = features.where(F.col("month").isin(list(score_months)))
     lr = LinearRegression(labelCol="delay", maxIter=60, regParam=0.01)
     model = Pipeline(stages=[*_feature_stages(), lr]).fit(train)
-    scored = model.transform(test).select("line_id", "month", F.col("delay").alias("actual"),
-                                          F.col("prediction").alias("predicted"))
+    scored = _stored(model.transform(test).select("line_id", "month", F.col("delay").alias("actual"),
+                                                  F.col("prediction").alias("predicted")), "delay-predictions")
     rmse = None
     if not scored.isEmpty():
         rmse = RegressionEvaluator(labelCol="actual", predictionCol="predicted", metricName="rmse").evaluate(scored)
