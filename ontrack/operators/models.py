@@ -75,14 +75,14 @@ def late_arrival_model(features: DataFrame, train_months=range(1, 10), score_mon
     Returns (scored rows with line_id, p_late and label, area under ROC).
     Scored months never reach the fit.
     """
-    labelled = features.withColumn("label", (F.col("delay") >= late_minutes).cast("double"))
+    labelled = _stored(features, "late-arrival-features").withColumn("label", (F.col("delay") >= late_minutes).cast("double"))
     train = labelled.where(F.col("month").isin(list(train_months)))
     test = labelled.where(F.col("month").isin(list(score_months)))
     lr = LogisticRegression(maxIter=60, regParam=0.001, elasticNetParam=0.0)
     model = Pipeline(stages=[*_feature_stages(), lr]).fit(train)
-    scored = model.transform(test).select(
+    scored = _stored(model.transform(test).select(
         "line_id", vector_to_array(F.col("probability"))[1].alias("p_late"), "label"
-    )
+    ), "late-arrival-scores")
     auc = None
     if not scored.isEmpty():
         auc = BinaryClassificationEvaluator(rawPredictionCol="p_late", labelCol="label",

@@ -14,3 +14,8 @@ def features(spark):
 def test_delay_predictions_are_stored(spark):
     scored, rmse = models.delay_regression(features(spark))
     assert scored.inputFiles() and scored.count() == 9 and rmse > 0
+
+
+def test_late_arrival_scores_are_stored(spark):
+    scored, auc = models.late_arrival_model(features(spark))
+    assert scored.inputFiles() and scored.count() == 9 and auc is not None
