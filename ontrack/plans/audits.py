@@ -166,15 +166,20 @@ def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     blank = F.coalesce(F.col("line"), F.lit("")).rlike(r"^\s*$")
     unloadable = ~is_loadable()
     malformed = unloadable | malformed_reason().isNotNull()
-    return parsed.groupBy("landing_id").agg(
-        F.min("file_name").alias("file_name"),
-        F.min("landed_at").cast("timestamp_ntz").alias("landed_at"),
+    # Counts alone are kept by hash; the least of texts would sort every line first.
+    counts = parsed.groupBy("landing_id", "file_name").agg(
+        F.min("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(blank, 1)).alias("blank"),
         F.count(F.when(is_header(), 1)).alias("headers"),
         F.count(F.when(unloadable, 1)).alias("unloadable"),
         F.count(F.when(malformed, 1)).alias("malformed"),
     )
+    return counts.groupBy("landing_id").agg(
+        F.min("file_name").alias("file_name"),
+        F.min("landed_at").cast("timestamp_ntz").alias("landed_at"),
+        *[F.sum(c).alias(c) for c in ("lines", "blank", "headers", "unloadable", "malformed")],
+    )
 
 
 def late_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,13 +194,18 @@ def late_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
     considered = rows.where(fl.well_formed() & F.col("flight_date").isNotNull())
     days_late = F.datediff(F.col("period_start"), F.col("flight_date"))
     late = F.col("flight_date") < F.col("period_start")
-    return considered.groupBy("landing_id").agg(
-        F.min("file_name").alias("file_name"),
-        F.min("period").alias("period"),
+    counts = considered.groupBy("landing_id", "file_name", "period").agg(
         F.count(F.lit(1)).alias("dated"),
         F.count(F.when(late, 1)).alias("late"),
         F.max(F.when(late, days_late)).cast("int").alias("max_days_late"),
     )
+    return counts.groupBy("landing_id").agg(
+        F.min("file_name").alias("file_name"),
+        F.min("period").alias("period"),
+        F.sum("dated").alias("dated"),
+        F.sum("late").alias("late"),
+        F.max("max_days_late").alias("max_days_late"),
+    )
 
 
 def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
