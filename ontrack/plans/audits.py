@@ -56,13 +56,13 @@ def is_header() -> Column:
 
 def validate_landed(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     """Deliveries against the manifest: missing, unlisted, undeclared, mismatched or ok."""
+    # Counts alone are kept by hash; the least of texts would sort every line first.
     counted = (
         parse_lines(lines)
+        .groupBy("landing_id", "file_name")
+        .agg(F.count(F.when(~is_header(), 1)).alias("actual_lines"))
         .groupBy("landing_id")
-        .agg(
-            F.count(F.when(~is_header(), 1)).alias("actual_lines"),
-            F.min("file_name").alias("line_file"),
-        )
+        .agg(F.sum("actual_lines").alias("actual_lines"), F.min("file_name").alias("line_file"))
         .withColumn("_landed", F.lit(True))
     )
     listed = manifest.select("landing_id", "file_name", "declared_lines", F.lit(True).alias("_listed"))

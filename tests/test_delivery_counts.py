@@ -30,3 +30,10 @@ def test_late_lines_are_counted_by_hash(spark, folder):
     report = audits.late_lines_report(spark, folder)
     assert first_aggregate(report) == "HashAggregate"
     assert [tuple(r)[2:] for r in report.collect()] == [("2007-01", 1, 0, None)]
+
+
+def test_landed_lines_are_counted_by_hash(spark, folder):
+    manifest = spark.createDataFrame([(0, "t.csv", 3)], "landing_id long, file_name string, declared_lines int")
+    report = audits.validate_landed(manifest, audits._lines(spark, folder))
+    assert first_aggregate(report) == "HashAggregate"
+    assert [tuple(r) for r in report.collect()] == [(0, "t.csv", 3, 3, "ok")]
