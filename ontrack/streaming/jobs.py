@@ -43,6 +43,8 @@ LINE_SCHEMA = T.StructType([
 ])
 
 BATCH = "batch_id"
+# In so many batches a stream catches up on the files that wait for it.
+BACKLOG_BATCHES = 6
 APPLIED = "lines_applied"
 EPOCH = "1970-01-01 00:00:00"
 
@@ -56,7 +58,7 @@ def read_line_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -
     )
 
 
-def backlog_batch(spark: SparkSession, path: str, batches: int = 6) -> int:
+def backlog_batch(spark: SparkSession, path: str, batches: int = BACKLOG_BATCHES) -> int:
     """Files per batch with which a stream catches up on ``path`` (a pattern, one match per file) in ``batches`` batches.
 
     A batch has a fixed cost, for its plan, its checkpoint and the state of every
