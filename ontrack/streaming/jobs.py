@@ -12,6 +12,7 @@ of the same batch overwrites, which makes every write idempotent.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,6 +48,8 @@ BATCH = "batch_id"
 BACKLOG_BATCHES = 6
 APPLIED = "lines_applied"
 EPOCH = "1970-01-01 00:00:00"
+# Partitions of a state that holds one row per month or hour.
+SUMMARY_PARTITIONS = 8
 
 
 def read_line_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
@@ -68,8 +71,27 @@ def backlog_batch(spark: SparkSession, path: str, batches: int = BACKLOG_BATCHES
     return max(1, -(-len(fs.globStatus(pattern)) // batches))
 
 
-def _run(writer, once: bool = True):
-    query = (writer.trigger(availableNow=True) if once else writer).start()
+@contextmanager
+def _small_state(spark: SparkSession):
+    """Queries started inside keep their state in few partitions.
+
+    Each partition of the state costs every batch a task and a commit. A state
+    of one row per month or hour needs few; a restarted query keeps the number
+    that its checkpoint has.
+    """
+    key = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(key)
+    spark.conf.set(key, str(min(int(usual), SUMMARY_PARTITIONS)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, usual)
+
+
+def _run(writer, once: bool = True, summary_of: DataFrame | None = None):
+    """Start a query; ``summary_of`` names its lines if its state is a small summary of them."""
+    with nullcontext() if summary_of is None else _small_state(summary_of.sparkSession):
+        query = (writer.trigger(availableNow=True) if once else writer).start()
     if once:
         query.awaitTermination()
     return query
@@ -349,7 +371,7 @@ def landing_volume_stream(lines: DataFrame, volume_path: str, checkpoint: str,
         _write_batch(batch, volume_path, batch_id)
 
     writer = volume.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    return _run(writer, once)
+    return _run(writer, once, summary_of=lines)
 
 
 def current_versions(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
