@@ -324,7 +324,7 @@ def late_cutoff_stream(lines: DataFrame, counts_path: str, late_path: str, check
         .option("checkpointLocation", f"{checkpoint}/counts")
         .foreachBatch(lambda batch, batch_id: _write_batch(batch, counts_path, batch_id))
     )
-    return _run(late_writer, once), _run(counts_writer, once)
+    return _run(late_writer, once), _run(counts_writer, once, summary_of=lines)
 
 
 def _millis(landed: Column) -> Column:

@@ -7,7 +7,7 @@ from test_stream_order import deliver
 from ontrack.streaming import jobs
 
 
-@pytest.mark.parametrize("job", ["volume", "report"])
+@pytest.mark.parametrize("job", ["volume", "report", "months"])
 def test_summary_state_has_few_partitions(spark, tmp_path, job):
     files, out, late, checkpoint = (str(tmp_path / n) for n in ("files", "out", "late", "checkpoint"))
     deliver(spark, files, 0, 1, [flight_line(month="1"), flight_line(month="2")])
