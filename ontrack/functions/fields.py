@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 # and an empty first field is not skipped. Possessive quantifiers keep the
 # match linear and free of deep recursion even for fields thousands of
 # characters long.
-FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+")*+)'
+FIELD_PATTERN = r',([^,"]*+(?:"[^"]*+"[^,"]*+)*+)'
 # A quoted segment inside a field; its body keeps doubled quotes until the
 # second step of unquote turns them into single ones.
 QUOTED_SEGMENT = r'"((?:[^"]++|"")*+)"'
@@ -121,6 +121,15 @@ def field(index: int) -> Column:
     return unquote(F.get(F.col(FIELDS_COL), index))
 
 
+def all_fields() -> Column:
+    """Unquoted texts of all fields of a line, as an array.
+
+    For jobs that read most fields: unquoting each in an expression of its own
+    makes a method so long that the JVM never compiles it.
+    """
+    return F.transform(F.col(FIELDS_COL), unquote)
+
+
 def well_formed() -> Column:
     """No unclosed quote and at least 42 fields."""
     return (~F.col(OPEN_QUOTE_COL)) & (F.col(N_FIELDS_COL) >= MIN_FIELDS)

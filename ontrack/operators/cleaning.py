@@ -170,6 +170,6 @@ def read_flight_csv(lines: DataFrame) -> DataFrame:
     Values are unquoted but otherwise exact; fields a short line lacks are
     null and fields past the 56th are dropped.
     """
-    parsed = parse_lines(lines)
-    named = [fl.field(i).alias(name) for i, name in enumerate(fl.FIELD_NAMES)]
-    return parsed.where(fl.well_formed()).select("line_id", "file_name", "line_no", *named)
+    texts = fl.materialize(parse_lines(lines).where(fl.well_formed()), [fl.all_fields().alias("texts")])
+    named = [F.get("texts", F.lit(i)).alias(name) for i, name in enumerate(fl.FIELD_NAMES)]
+    return texts.select("line_id", "file_name", "line_no", *named)
