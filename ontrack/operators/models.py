@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ontrack.functions import fields as fl
-from ontrack.workspace import fresh_dir
+from ontrack.workspace import checkpoint_root, fresh_dir
 
 log = logging.getLogger(__name__)
 
@@ -124,7 +124,12 @@ def route_profiles(eligible: DataFrame) -> DataFrame:
 
 
 def cluster_routes(profiles: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
-    """K-means clusters of route delay profiles."""
+    """K-means clusters of route delay profiles.
+
+    The profiles are checkpointed, so that fitting and assigning don't each compute them.
+    """
+    checkpoint_root(profiles.sparkSession)
+    profiles = profiles.checkpoint()
     assembled = VectorAssembler(inputCols=[f"m{i}" for i in range(1, 13)], outputCol="features").transform(profiles)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(assembled)
     return model.transform(assembled).select("origin", "dest", "flights", "mean_delay", "cluster")
