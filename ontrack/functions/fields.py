@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 # and an empty first field is not skipped. Possessive quantifiers keep the
 # match linear and free of deep recursion even for fields thousands of
 # characters long.
-FIELD_PATTERN = r',([^,"]*+(?:"[^"]*+"[^,"]*+)*+)'
+RAW_FIELD = r'[^,"]*+(?:"[^"]*+"[^,"]*+)*+'
+FIELD_PATTERN = f",({RAW_FIELD})"
 # A quoted segment inside a field; its body keeps doubled quotes until the
 # second step of unquote turns them into single ones.
 QUOTED_SEGMENT = r'"((?:[^"]++|"")*+)"'
@@ -72,6 +73,9 @@ CAUSE_FIELDS = {
     "late_aircraft_min": 54,
 }
 
+# A whole line with at least that many fields and no open quote.
+WELL_FORMED_LINE = rf'\A(?:{RAW_FIELD},){{{MIN_FIELDS - 1}}}[^"]*+(?:"[^"]*+"[^"]*+)*+\z'
+
 FIELDS_COL = "fields"
 N_FIELDS_COL = "n_fields"
 OPEN_QUOTE_COL = "open_quote"
@@ -135,6 +139,11 @@ def well_formed() -> Column:
     return (~F.col(OPEN_QUOTE_COL)) & (F.col(N_FIELDS_COL) >= MIN_FIELDS)
 
 
+def is_well_formed_line(line: Column) -> Column:
+    """:func:`well_formed` for lines that need not be split; false for a null line."""
+    return F.coalesce(line.rlike(WELL_FORMED_LINE), F.lit(False))
+
+
 def is_integer_text(text: Column) -> Column:
     """An optional sign then ASCII digits, nothing else."""
     return F.coalesce(text.rlike(INTEGER_TEXT), F.lit(False))

@@ -156,9 +156,12 @@ def quarantine_malformed(lines: DataFrame) -> DataFrame:
 
 
 def unloadable_lines(lines: DataFrame) -> DataFrame:
-    """Lines the keyed-table load cannot accept, with the reason."""
+    """Lines the keyed-table load cannot accept, with the reason.
+
+    Only these are split into fields, to tell the reason; the others are just matched.
+    """
     return (
-        parse_lines(lines)
+        parse_lines(lines.where(~fl.is_well_formed_line(F.col("line"))))
         .select("line_id", "file_name", "line_no", unloadable_reason().alias("reason"))
         .where(F.col("reason").isNotNull())
     )

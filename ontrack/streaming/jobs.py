@@ -22,13 +22,10 @@ from pyspark.sql.streaming.state import GroupState
 
 from ontrack.functions import fields as fl
 from ontrack.operators import aggregates as agg
-from ontrack.operators.cleaning import eligible, flights, malformed_reason, report_rules
+from ontrack.operators.cleaning import eligible, flights, malformed_reason, report_rules, unloadable_lines
 from ontrack.operators.keyed import (
     INPUT_ORDER,
-    accepted,
-    classified_rows,
     latest_per_key,
-    refused,
     table_rows,
     table_updates,
 )
@@ -147,12 +144,19 @@ def _updates_dir(table_root: str) -> str:
     return f"{table_root.rstrip('/')}/updates"
 
 
-def _pending_updates(spark: SparkSession, table_root: str) -> DataFrame | None:
-    """Rows of the streamed batches that the table's current version doesn't include."""
+def _newest_batch(spark: SparkSession, table_root: str) -> int:
+    """Number of the last streamed batch; -1 if there is none."""
     fs, path = ft.hadoop_fs(spark, _updates_dir(table_root))
-    if not fs.exists(path):
+    names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+    return max((int(n.removeprefix(f"{BATCH}=")) for n in names if n.startswith(f"{BATCH}=")), default=-1)
+
+
+def _pending_updates(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """Rows of the streamed batches that the table's current version doesn't include; None if it has them all."""
+    folded = ft.folded_through(spark, table_root)
+    if _newest_batch(spark, table_root) <= folded:
         return None
-    return spark.read.parquet(_updates_dir(table_root)).where(F.col(BATCH) > ft.folded_through(spark, table_root))
+    return spark.read.parquet(_updates_dir(table_root)).where(F.col(BATCH) > folded)
 
 
 def _merged_table(spark: SparkSession, table_root: str) -> DataFrame:
@@ -200,9 +204,8 @@ def flight_table_stream(lines: DataFrame, table_root: str, quarantine_path: str,
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        classified = classified_rows(batch)
-        _write_batch(refused(classified), quarantine_path, batch_id)
-        latest = latest_per_key(accepted(classified), count_as=APPLIED)
+        _write_batch(unloadable_lines(batch), quarantine_path, batch_id)
+        latest = latest_per_key(table_rows(batch), count_as=APPLIED)
         _write_batch(table_updates(latest, APPLIED), _updates_dir(table_root), batch_id)
         if (batch_id + 1) % fold_every == 0:
             fold_updates(spark, table_root, batch_id)
@@ -211,11 +214,7 @@ def flight_table_stream(lines: DataFrame, table_root: str, quarantine_path: str,
     query = _run(writer, once)
     if once:
         spark = lines.sparkSession
-        fs, path = ft.hadoop_fs(spark, _updates_dir(table_root))
-        if fs.exists(path):
-            newest = spark.read.parquet(_updates_dir(table_root)).agg(F.max(BATCH)).first()[0]
-            if newest is not None:
-                fold_updates(spark, table_root, int(newest))
+        fold_updates(spark, table_root, _newest_batch(spark, table_root))
     return query
 
 

@@ -1,9 +1,11 @@
-"""Lines are judged once."""
+"""Lines are judged once, and only split into fields where the fields are needed."""
 
-from flight_lines import flight_line
+from flight_lines import HEADER, flight_line, lines_frame
 from pyspark.sql import functions as F
 from test_stream_order import deliver
 
+from ontrack.functions import fields as fl
+from ontrack.operators.cleaning import parse_lines
 from ontrack.streaming import jobs
 
 # Made-up lines, some of them broken on purpose.
@@ -24,3 +26,21 @@ def test_quarantine_judges_each_line_once(spark, tmp_path, monkeypatch):
     assert sorted(r.reason for r in jobs.all_batches(spark, out).collect()) == ["bad_year", "short", "unclosed_quote"]
     assert sorted(r.line for r in jobs.all_batches(spark, good).collect()) == sorted(GOOD)
     assert judged.value == len(GOOD + BAD)
+
+
+def test_table_with_all_batches_folded_is_read_without_a_shuffle(spark, tmp_path):
+    files, root, side, checkpoint = (str(tmp_path / n) for n in ("files", "table", "side", "checkpoint"))
+    deliver(spark, files, 0, 1, GOOD + BAD)
+    jobs.flight_table_stream(jobs.read_line_stream(spark, files), root, side, checkpoint)
+    table = jobs.current_flight_table(spark, root)
+    assert table.count() == 3 and "Exchange" not in table._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.reason for r in jobs.all_batches(spark, side).collect()) == ["short", "unclosed_quote"]
+
+
+def test_matching_a_line_agrees_with_splitting_it(spark):
+    enough, quoted = "," * 41, '"' + "," * 50 + '"'
+    lines = [*GOOD, *BAD, HEADER, "", None, enough, enough[1:], quoted, quoted + enough, '"' + enough, enough + '"a""b"',
+             enough + '"a""b', enough + "\n", '"a\nb"' + enough + "\r", "a\nb" + enough[1:]]
+    parsed = parse_lines(lines_frame(spark, lines)).select(fl.well_formed().alias("split"), fl.is_well_formed_line(F.col("line")).alias("matched"))
+    rows = parsed.collect()
+    assert [r.matched for r in rows] == [r.split for r in rows] and {r.split for r in rows} == {True, False}
