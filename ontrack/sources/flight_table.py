@@ -7,6 +7,10 @@ single key range. A table folder holds immutable snapshots under
 the newest commit names the current snapshot. Writing a new snapshot never
 touches the one being read, so a job can read the table, merge into it and
 replace it, and a failed job leaves the previous snapshot current.
+
+A snapshot may hold only the rows that a merge brought. It then lists the older
+snapshots that it changes, and readers take the latest row per key of them all, so
+versions share what they have in common.
 """
 
 from __future__ import annotations
@@ -29,6 +33,9 @@ KEY_RANGE = "key_range"
 LANDING = "landing"
 LANDING_TYPE = "struct<landed_at: timestamp_ntz, file_name: string, line_no: bigint, line_id: bigint>"
 
+# File of a snapshot that lists the older snapshots it changes, oldest first.
+BELOW = "_below"
+
 TABLE_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in CELL_COLUMNS]
     + [
@@ -103,17 +110,39 @@ def _read_commit(spark: SparkSession, root: str, commit: str) -> tuple[str, str
 
 def _commit_lines(spark: SparkSession, root: str, commit: str) -> list[str]:
     """Snapshot name, note and last streamed batch of a commit; empty where it has none."""
-    fs, path = hadoop_fs(spark, f"{_commit_dir(root)}/{commit}")
-    fs_in = fs.open(path)
+    return [*_read_lines(spark, f"{_commit_dir(root)}/{commit}"), "", "", ""][:3]
+
+
+def _read_lines(spark: SparkSession, path: str) -> list[str]:
+    """The lines of a small text file."""
+    fs, jpath = hadoop_fs(spark, path)
+    fs_in = fs.open(jpath)
     try:
         reader = spark.sparkContext._jvm.java.io.BufferedReader(
             spark.sparkContext._jvm.java.io.InputStreamReader(fs_in, "UTF-8")
         )
-        return [reader.readLine() or "" for _ in range(3)]
+        return list(iter(reader.readLine, None))
     finally:
         fs_in.close()
 
 
+def _write_lines(spark: SparkSession, path: str, lines: list[str]) -> None:
+    """Create a small text file; fails if it exists."""
+    fs, jpath = hadoop_fs(spark, path)
+    out = fs.create(jpath, False)
+    try:
+        out.write(bytearray("".join(f"{line}\n" for line in lines).encode("utf-8")))
+    finally:
+        out.close()
+
+
+def layers(spark: SparkSession, snapshot: str) -> list[str]:
+    """The snapshots whose rows make up a version, oldest first and itself last."""
+    fs, below = hadoop_fs(spark, f"{snapshot}/{BELOW}")
+    folder = snapshot.rpartition("/")[0]
+    return [*(f"{folder}/{name}" for name in (_read_lines(spark, f"{snapshot}/{BELOW}") if fs.exists(below) else [])), snapshot]
+
+
 def folded_through(spark: SparkSession, root: str) -> int:
     """Number of the last streamed batch that the current version includes; -1 if none."""
     names = _commit_names(spark, root)
@@ -139,11 +168,12 @@ def last_commit_number(spark: SparkSession, root: str) -> int:
 
 
 def replace_table(spark: SparkSession, df: DataFrame, root: str, note: str | None = None,
-                  base: int | None = None, through: int | None = None) -> str:
+                  base: int | None = None, through: int | None = None, below: list[str] | None = None) -> str:
     """Write ``df`` as a new snapshot and make it current in one commit.
 
     ``note`` is a line of text kept with it. ``through`` is the last streamed
     batch that ``df`` includes; by default the one that the table included before.
+    ``below`` holds the snapshots that ``df`` changes, if it isn't the whole table.
 
     The commit is the creation of one new small file, numbered one above the commit that was current
     before the write. If another writer committed meanwhile, that number is
@@ -154,15 +184,9 @@ def replace_table(spark: SparkSession, df: DataFrame, root: str, note: str | Non
     name = f"{number:015d}-{uuid.uuid4().hex[:12]}"
     snapshot = f"{root.rstrip('/')}/snapshots/{name}"
     write_table_files(df, snapshot)
-    fs, _ = hadoop_fs(spark, root)
-    jvm = spark.sparkContext._jvm
-    commit = jvm.org.apache.hadoop.fs.Path(_commit_path(root, number))
-    out = fs.create(commit, False)
-    try:
-        text = f"{name}\n{note or ''}\n{through}\n"
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
+    if below:
+        _write_lines(spark, f"{snapshot}/{BELOW}", [path.rpartition("/")[2] for path in below])
+    _write_lines(spark, _commit_path(root, number), [name, note or "", str(through)])
     return snapshot
 
 
@@ -177,6 +201,8 @@ class TableWriter:
         self.spark, self.root = spark, root
         # Snapshot folder of each version written here, by commit number.
         self._snapshots: dict[int, str] = {}
+        # Snapshots of removed versions that later ones still need.
+        self._removed: set[str] = set()
 
     def replace(self, df: DataFrame, note: str | None = None, base: int | None = None) -> int:
         """Make ``df`` the table's current version and return its number."""
@@ -184,22 +210,40 @@ class TableWriter:
         self._snapshots[base + 1] = replace_table(self.spark, df, self.root, note, base)
         return base + 1
 
+    def change(self, updates: DataFrame, note: str | None = None, base: int | None = None) -> int:
+        """Merge rows, one per key, into the table's current version and return the new one's number.
+
+        Only these rows are written. A row of the table whose line landed later stays.
+        """
+        base = last_commit_number(self.spark, self.root) if base is None else base
+        current = current_snapshot(self.spark, self.root)
+        below = layers(self.spark, current) if current else None
+        self._snapshots[base + 1] = replace_table(self.spark, updates, self.root, note, base, below=below)
+        return base + 1
+
     def remove_old(self, keep: int) -> list[int]:
         """Remove all but the table's ``keep`` newest versions; returns the numbers removed.
 
         A version's commit goes first, so a version that can be listed can be read.
+        Its snapshot goes when no version that is left needs it.
         """
         if keep < 1:
             raise ValueError("the current version has to be kept")
         kept = [number for number, _, _ in versions(self.spark, self.root)][-keep:]
         old = sorted(n for n in self._snapshots if n < min(kept, default=0))
         for number in old:
-            for path in (_commit_path(self.root, number), self._snapshots[number]):
-                fs, jpath = hadoop_fs(self.spark, path)
-                fs.delete(jpath, True)
-            del self._snapshots[number]
+            self._delete(_commit_path(self.root, number))
+            self._removed.add(self._snapshots.pop(number))
+        needed = {path for _, snapshot, _ in versions(self.spark, self.root) for path in layers(self.spark, snapshot)}
+        for snapshot in self._removed - needed:
+            self._delete(snapshot)
+        self._removed &= needed
         return old
 
+    def _delete(self, path: str) -> None:
+        fs, jpath = hadoop_fs(self.spark, path)
+        fs.delete(jpath, True)
+
 
 def read_table(spark: SparkSession, root: str, landing: bool = False) -> DataFrame:
     """The table's current rows, with their key range; empty if it has none.
@@ -211,16 +255,29 @@ def read_table(spark: SparkSession, root: str, landing: bool = False) -> DataFra
 
 def read_snapshot(spark: SparkSession, snapshot: str | None, landing: bool = False) -> DataFrame:
     """The rows of one version of a table, as :func:`read_table` gives those of the current one."""
-    extra = [T.StructField(LANDING, T.DataType.fromDDL(LANDING_TYPE))] if landing else []
-    schema = T.StructType(TABLE_SCHEMA.fields + extra)
+    placed = T.StructType([*TABLE_SCHEMA.fields, T.StructField(LANDING, T.DataType.fromDDL(LANDING_TYPE))])
     if snapshot is None:
-        return spark.createDataFrame([], schema).drop(YEAR_PART)
-    return (
-        spark.read.schema(schema)
-        .option("basePath", snapshot)
-        .parquet(snapshot)
-        .drop(YEAR_PART)
-    )
+        return spark.createDataFrame([], placed if landing else TABLE_SCHEMA).drop(YEAR_PART)
+    parts = layers(spark, snapshot)
+    schema = placed if landing or len(parts) > 1 else TABLE_SCHEMA
+    rows = [spark.read.schema(schema).option("basePath", part).parquet(part).drop(YEAR_PART) for part in parts]
+    if len(rows) == 1:
+        return rows[0]
+    merged = _latest_of(rows)
+    return merged if landing else merged.drop(LANDING)
+
+
+def _latest_of(layers_rows: list[DataFrame]) -> DataFrame:
+    """Per key the row whose line landed last; of equal ones that of the last layer."""
+    columns = layers_rows[0].columns
+    rows = layers_rows[0].withColumn("_layer", F.lit(0))
+    for number, layer in enumerate(layers_rows[1:], 1):
+        rows = rows.unionByName(layer.withColumn("_layer", F.lit(number)))
+    # A struct of nulls ranks lowest.
+    order = F.struct(f"{LANDING}.*", "_layer")
+    payload = F.struct(*[c for c in columns if c != "row_key"])
+    latest = rows.groupBy("row_key").agg(F.max_by(payload, order).alias("_row"))
+    return latest.select("row_key", "_row.*").select(*columns)
 
 
 def scan_year(spark: SparkSession, root: str, year: int) -> DataFrame:
@@ -229,5 +286,7 @@ def scan_year(spark: SparkSession, root: str, year: int) -> DataFrame:
     text = str(year)
     if snapshot is None:
         return read_table(spark, root)
+    if len(layers(spark, snapshot)) > 1:
+        return read_snapshot(spark, snapshot).where(F.col("year") == text)
     df = spark.read.schema(TABLE_SCHEMA).option("basePath", snapshot).parquet(snapshot)
     return df.where((F.col(YEAR_PART) == text) & (F.col("year") == text)).drop(YEAR_PART)
