@@ -8,6 +8,8 @@ the executors and never passes through Python.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -92,6 +94,22 @@ def has_open_quote(line: Column) -> Column:
     return (quotes % 2) == 1
 
 
+def with_kept_fields(df, keep: Sequence[int], line_col: str = "line"):
+    """Add the raw texts of the fields ``keep`` (ascending) as the field array; null for a line that isn't well formed.
+
+    For jobs that need few fields and no reason for refusing a line: one match
+    tests the line and cuts it down to those fields, so only they are split.
+    :func:`field` takes their places in ``keep``.
+    """
+    parts = [f"({RAW_FIELD})" if i in keep else RAW_FIELD for i in range(MIN_FIELDS)]
+    whole = r"\A" + ",".join(parts) + r'(?:,[^"]*+(?:"[^"]*+"[^"]*+)*+)?+\z'
+    cut = F.regexp_replace(F.col(line_col), whole, ",".join(f"${n}" for n in range(1, len(keep) + 1)))
+    # A line that doesn't match stays as it is; one that does loses fields.
+    short = materialize(df, [cut.alias("_cut")])
+    fields = F.when(F.col("_cut") != F.col(line_col), split_fields(F.col("_cut")))
+    return materialize(short, [fields.alias(FIELDS_COL)]).drop("_cut")
+
+
 def unquote(raw: Column) -> Column:
     """Field text with its quotes removed and doubled quotes made single."""
     stripped = F.replace(F.regexp_replace(raw, QUOTED_SEGMENT, "$1"), F.lit('""'), F.lit('"'))

@@ -41,10 +41,19 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def flight_fields(parsed: DataFrame, extra=ALL_EXTRAS) -> DataFrame:
     """Parsed lines plus the named text fields (rule fields and ``extra``) and typed year, month, delay."""
     fields = {**RULE_FIELDS, **{name: EXTRA_FIELDS[name] for name in extra}}
-    named = [fl.field(i).alias(name) for name, i in fields.items()]
-    out = fl.materialize(parsed, named)
+    return _with_typed(fl.materialize(parsed, [fl.field(i).alias(name) for name, i in fields.items()]))
+
+
+def well_formed_flights(lines: DataFrame) -> DataFrame:
+    """The well-formed lines with the rule fields and typed year, month and delay, but no other field."""
+    keep = sorted(RULE_FIELDS.values())
+    parsed = fl.with_kept_fields(lines, keep).where(F.col(fl.FIELDS_COL).isNotNull())
+    return _with_typed(fl.materialize(parsed, [fl.field(keep.index(i)).alias(name) for name, i in RULE_FIELDS.items()]))
+
+
+def _with_typed(named: DataFrame) -> DataFrame:
     return fl.materialize(
-        out,
+        named,
         [
             fl.integer_value(F.col("year_text")).alias("year"),
             fl.integer_value(F.col("month_text")).alias("month"),

@@ -13,10 +13,15 @@ from pyspark.sql import functions as F
 
 from ontrack.functions import fields as fl
 from ontrack.functions.keys import row_key
-from ontrack.operators.cleaning import is_loadable, parse_lines
+from ontrack.operators.cleaning import parse_lines
 from ontrack.sources.flight_table import LANDING, LANDING_TYPE
 
 CELL_COLUMNS = ["row_key", "entire_row", "carrier", "year", "month", "arr_delay_minutes", "cancelled"]
+# Fields that make up a row's key and cells, in the order of the line.
+CELL_FIELDS = {
+    "year": fl.YEAR, "month": fl.MONTH, "flight_date": fl.FLIGHT_DATE, "carrier": fl.CARRIER, "origin": fl.ORIGIN,
+    "arr_delay_minutes": fl.ARR_DELAY_MINUTES, "cancelled": fl.CANCELLED,
+}
 # Input order of delivered lines; line_id breaks exact ties.
 INPUT_ORDER = ["landed_at", "file_name", "line_no", "line_id"]
 
@@ -40,15 +45,22 @@ def promoted_cells() -> list[Column]:
     ]
 
 
-def table_rows(lines: DataFrame) -> DataFrame:
-    """Every loadable line as a keyed-table row, before deduplication.
+def checked_rows(lines: DataFrame) -> DataFrame:
+    """Every line as a keyed-table row, before deduplication; ``row_key`` is null if it can't be loaded.
 
     Keeps line_id and the input-order columns so later steps can pick winners.
     """
-    parsed = parse_lines(lines)
-    return parsed.where(is_loadable()).select(
-        "line_id", *promoted_cells(), "landed_at", "file_name", "line_no"
-    )
+    parsed = fl.with_kept_fields(lines, list(CELL_FIELDS.values()))
+    cells = fl.materialize(parsed, [fl.field(place).alias(name) for place, name in enumerate(CELL_FIELDS)])
+    key = row_key(*[F.col(c) for c in ("carrier", "year", "month", "flight_date", "origin")])
+    return cells.select(
+        "line_id", F.when(F.col(fl.FIELDS_COL).isNotNull(), key).alias("row_key"), F.col("line").alias("entire_row"),
+        "carrier", "year", "month", "arr_delay_minutes", "cancelled", "landed_at", "file_name", "line_no")
+
+
+def table_rows(lines: DataFrame) -> DataFrame:
+    """Every loadable line as a keyed-table row, as :func:`checked_rows` gives them."""
+    return checked_rows(lines).where(F.col("row_key").isNotNull())
 
 
 def classified_rows(lines: DataFrame) -> DataFrame:
@@ -77,9 +89,13 @@ def accepted(classified: DataFrame) -> DataFrame:
 def latest_per_key(rows: DataFrame, key: str = "row_key", order: Column | None = None,
                    count_as: str | None = None) -> DataFrame:
     """One row per key: the row with the greatest ``order`` (last in input order)."""
-    order = input_order() if order is None else order
     payload = [c for c in rows.columns if c != key]
-    aggs = [F.max_by(F.struct(*[F.col(c) for c in payload]), order).alias("_winner")]
+    if order is None:
+        # The order's columns come first in the row itself: file names are long, and a second copy would be shuffled too.
+        winner = F.max(F.struct(*INPUT_ORDER, *[c for c in payload if c not in INPUT_ORDER]))
+    else:
+        winner = F.max_by(F.struct(*payload), order)
+    aggs = [winner.alias("_winner")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
     out = rows.groupBy(key).agg(*aggs)

@@ -20,6 +20,7 @@ from ontrack.operators.cleaning import unloadable_lines
 from ontrack.operators.keyed import (
     INPUT_ORDER,
     accepted,
+    checked_rows,
     classified_rows,
     latest_per_key,
     merge_rows,
@@ -73,23 +74,27 @@ def load_table(spark: SparkSession, lines: DataFrame, table_root: str,
                refused_path: str | None = None, current: DataFrame | None = None) -> LoadOutcome:
     """Replace the table with the latest row per key of ``lines``, or refuse the load.
 
-    Every line is checked before the table is touched; if any is blank,
+    Every line is checked before the table is replaced; if any is blank,
     short or ends in an open quote, the current table stays and the refused
-    lines are returned. With ``refused_path`` the check writes the refused
-    lines there in the same pass. ``current`` stands for the table when the
-    folder holds no snapshot yet (a flat export of it).
+    lines are returned. The pass that makes the rows also checks the lines. With
+    ``refused_path`` a pass before it writes the refused lines there. ``current``
+    stands for the table when the folder holds no snapshot yet (a flat export of it).
     """
     rejected = unloadable_lines(lines)
     if refused_path is not None:
         rejected.write.mode("errorifexists").parquet(refused_path)
         rejected = spark.read.parquet(refused_path)
-    if not rejected.isEmpty():
-        log.warning("load refused: delivered lines cannot be loaded; table left unchanged")
-        table = ft.read_table(spark, table_root) if current is None else \
-            ft.with_layout_columns(current).drop(ft.YEAR_PART)
-        return LoadOutcome(False, table, rejected)
-    ft.replace_table(spark, table_updates(latest_per_key(table_rows(lines))), table_root)
-    return LoadOutcome(True, ft.read_table(spark, table_root), rejected)
+    if refused_path is None or rejected.isEmpty():
+        try:
+            # Refused lines have no key, so they end up as one row, which the table doesn't take.
+            ft.replace_table(spark, table_updates(latest_per_key(checked_rows(lines))), table_root, need_keys=True)
+            return LoadOutcome(True, ft.read_table(spark, table_root), rejected)
+        except ft.MissingKey:
+            pass
+    log.warning("load refused: delivered lines cannot be loaded; table left unchanged")
+    table = ft.read_table(spark, table_root) if current is None else \
+        ft.with_layout_columns(current).drop(ft.YEAR_PART)
+    return LoadOutcome(False, table, rejected)
 
 
 def upsert_table(spark: SparkSession, lines: DataFrame, table_root: str,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ontrack.functions import fields as fl
 from ontrack.functions.keys import KEY_RANGE_SPLITS, key_part, key_range, row_key
 from ontrack.operators import aggregates as agg
-from ontrack.operators.cleaning import flights, parse_lines
+from ontrack.operators.cleaning import parse_lines, well_formed_flights
 from ontrack.workspace import fresh_dir
 from ontrack.sources import flight_table as ft
 from ontrack.sources.reports import write_report
@@ -40,10 +40,9 @@ def stored_flights(cells: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     rejects a flag of exactly ``1``; the stored cell already had to be ``0.00``.
     """
     scanned = scan_cells(cells, year).select("row_key", F.col("entire_row").alias("line"))
-    parsed = flights(scanned, extra=())
+    parsed = well_formed_flights(scanned)
     rules = (
-        fl.well_formed()
-        & F.coalesce(F.col("year") == year, F.lit(False))
+        F.coalesce(F.col("year") == year, F.lit(False))
         & F.coalesce(F.col("month").between(1, 12), F.lit(False))
         & ~F.coalesce(F.col("cancelled") == "1", F.lit(False))
         & fl.non_empty(F.col("flight_date"))

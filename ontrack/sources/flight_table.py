@@ -167,13 +167,19 @@ def last_commit_number(spark: SparkSession, root: str) -> int:
     return max((int(n.split(".")[0].split("-")[0]) for n in names if n.endswith(".commit")), default=0)
 
 
+class MissingKey(ValueError):
+    """Rows for the table hold one without a row key."""
+
+
 def replace_table(spark: SparkSession, df: DataFrame, root: str, note: str | None = None,
-                  base: int | None = None, through: int | None = None, below: list[str] | None = None) -> str:
+                  base: int | None = None, through: int | None = None, below: list[str] | None = None,
+                  need_keys: bool = False) -> str:
     """Write ``df`` as a new snapshot and make it current in one commit.
 
     ``note`` is a line of text kept with it. ``through`` is the last streamed
     batch that ``df`` includes; by default the one that the table included before.
     ``below`` holds the snapshots that ``df`` changes, if it isn't the whole table.
+    With ``need_keys`` a row without key and year raises :class:`MissingKey`, and the table stays as it was.
 
     The commit is the creation of one new small file, numbered one above the commit that was current
     before the write. If another writer committed meanwhile, that number is
@@ -184,6 +190,13 @@ def replace_table(spark: SparkSession, df: DataFrame, root: str, note: str | Non
     name = f"{number:015d}-{uuid.uuid4().hex[:12]}"
     snapshot = f"{root.rstrip('/')}/snapshots/{name}"
     write_table_files(df, snapshot)
+    if need_keys:
+        written = spark.read.schema(TABLE_SCHEMA).option("basePath", snapshot).parquet(snapshot)
+        # Only the folder of rows without a year is read.
+        if not written.where(F.col(YEAR_PART).isNull() & F.col("row_key").isNull()).isEmpty():
+            fs, jpath = hadoop_fs(spark, snapshot)
+            fs.delete(jpath, True)
+            raise MissingKey("a row has no key; the table is unchanged")
     if below:
         _write_lines(spark, f"{snapshot}/{BELOW}", [path.rpartition("/")[2] for path in below])
     _write_lines(spark, _commit_path(root, number), [name, note or "", str(through)])

@@ -6,6 +6,8 @@ from test_stream_order import deliver
 
 from ontrack.functions import fields as fl
 from ontrack.operators.cleaning import parse_lines
+from ontrack.plans import loads
+from ontrack.sources import flight_table as ft
 from ontrack.streaming import jobs
 
 # Made-up lines, some of them broken on purpose.
@@ -37,10 +39,38 @@ def test_table_with_all_batches_folded_is_read_without_a_shuffle(spark, tmp_path
     assert sorted(r.reason for r in jobs.all_batches(spark, side).collect()) == ["short", "unclosed_quote"]
 
 
+ENOUGH, QUOTED = "," * 41, '"' + "," * 50 + '"'
+ODD = [*GOOD, *BAD, HEADER, "", None, ENOUGH, ENOUGH[1:], QUOTED, QUOTED + ENOUGH, '"' + ENOUGH, ENOUGH + '"a""b"',
+       ENOUGH + '"a""b', ENOUGH + "\n", '"a\nb"' + ENOUGH + "\r", "a\nb" + ENOUGH[1:]]
+
+
 def test_matching_a_line_agrees_with_splitting_it(spark):
-    enough, quoted = "," * 41, '"' + "," * 50 + '"'
-    lines = [*GOOD, *BAD, HEADER, "", None, enough, enough[1:], quoted, quoted + enough, '"' + enough, enough + '"a""b"',
-             enough + '"a""b', enough + "\n", '"a\nb"' + enough + "\r", "a\nb" + enough[1:]]
-    parsed = parse_lines(lines_frame(spark, lines)).select(fl.well_formed().alias("split"), fl.is_well_formed_line(F.col("line")).alias("matched"))
+    parsed = parse_lines(lines_frame(spark, ODD)).select(fl.well_formed().alias("split"), fl.is_well_formed_line(F.col("line")).alias("matched"))
     rows = parsed.collect()
     assert [r.matched for r in rows] == [r.split for r in rows] and {r.split for r in rows} == {True, False}
+
+
+def test_kept_fields_are_those_of_the_split_line(spark):
+    lines, keep = lines_frame(spark, [*ODD, 'a"b,""c"$1\\,d' + ENOUGH + '"x,y",z', ENOUGH + '"l,""a""st"']), [0, 1, 12, 41]
+    split = parse_lines(lines).select("line_id", F.when(fl.well_formed(), F.array(*[F.get(fl.FIELDS_COL, i) for i in map(F.lit, keep)])).alias("f"))
+    kept = fl.with_kept_fields(lines, keep).select("line_id", F.col(fl.FIELDS_COL).alias("f"))
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, split.collect()))
+
+
+def test_load_checks_lines_in_the_pass_that_stores_them(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        read.add(1)
+        return text
+
+    def load(texts):
+        lines = lines_frame(spark, texts).withColumn("line", F.udf(counted, "string").asNondeterministic()("line"))
+        return loads.load_table(spark, lines, str(tmp_path / "table"))
+
+    assert load(GOOD).applied and read.value == len(GOOD)
+    before = ft.current_snapshot(spark, str(tmp_path / "table"))
+    refused = load(GOOD + BAD)
+    assert not refused.applied and sorted(r.reason for r in refused.rejected.collect()) == ["short", "unclosed_quote"]
+    # Nothing is left of the refused rows.
+    assert [p.name for p in (tmp_path / "table" / "snapshots").iterdir() if p.is_dir()] == [before.rpartition("/")[2]]
